@@ -184,3 +184,34 @@ def county_display_names(boundaries: DataFrame) -> DataFrame:
 def tribal_area_names(boundaries: DataFrame) -> DataFrame:
     return (boundaries.filter(F.col("layer") == "tribal")
             .select("tribal_utm", "name", X.clean_area_name(F.col("tribal_area")).alias("tribal")))
+
+
+# Custom layers profiled by area weighting from tracts, with their published
+# ids and display names; labels are the staged layer names.
+INTERPOLATED_LAYERS: tuple[LayerSpec, ...] = (
+    LayerSpec("council", "council", _c("district_code"),
+              lambda s: F.concat(F.lit("City Council District "), F.col("district_code"))),
+    LayerSpec("school", "school", _c("district_code"),
+              lambda s: F.concat(F.col("name"), F.lit(" Public Schools"))),
+    LayerSpec("congress", "congress", _c("geoid"), _c("namelsad"),
+              keep=lambda s: F.col("name").isin(list(s.congress_profiled))),
+    LayerSpec("state_house", "state_house", _c("geoid"), _c("namelsad")),
+    LayerSpec("state_senate", "state_senate", _c("geoid"), _c("namelsad")),
+    LayerSpec("judicial", "judicial", _c("district_code"),
+              lambda s: F.concat(F.lit("Judicial District "), F.col("district_code"))),
+    LayerSpec("precinct", "precinct", _c("geoid"),
+              lambda s: F.concat(F.lit("Precinct "), F.col("name")),
+              keep=lambda s: F.col("countyfp") == F.lit(s.county_fp)),
+    LayerSpec("tribal", "tribal", lambda s: X.integer_text(F.col("tribal_utm")),
+              lambda s: F.concat(F.col("name"), F.lit(" Reservation")),
+              keep=lambda s: F.col("name").isNotNull()),
+)
+
+# The tracts that interpolation starts from.
+SOURCE_TRACTS = LayerSpec("tract", "tract", _c("geoid"), _c("namelsad"),
+                          keep=lambda s: F.col("vintage") == F.lit(s.tract_vintage_profiled))
+
+# Census geographies published directly, and the staged layer each one's
+# outlines come from.
+DIRECT_LAYERS: tuple[tuple[str, str], ...] = (
+    ("county", "county"), ("tract", "tract"), ("place", "place"), ("zcta", "zcta"))

@@ -15,7 +15,10 @@ from docketgeo.operators import filings as FL
 from docketgeo.operators import layers as LY
 from docketgeo.operators import rollups as RU
 from docketgeo.operators import spatial as SP
+from docketgeo.operators import census as CE
+from docketgeo.operators import interpolate as IP
 from docketgeo.plans import locate as LC
+from docketgeo.plans import profile as PF
 from docketgeo.sources.tables import load_tables
 
 
@@ -154,3 +157,52 @@ def approx_distinct_cases_by_zone_month(spark: SparkSession, tables_dir: str) ->
 def unmatched_filings_by_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return RU.unmatched_by_layer(loc.rows, loc.matches)
+
+
+# -- stage three: census profile ----------------------------------------------------
+
+def acs_wide_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.acs_wide(load_tables(spark, tables_dir), DEFAULT)
+
+
+def direct_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CE.direct_indicators(PF.acs_wide(load_tables(spark, tables_dir), DEFAULT))
+
+
+def clean_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return CE.clean_zone_names(t.census, DEFAULT.acs_year, DEFAULT.tract_name_suffix)
+
+
+def zones_touching_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.county_touching(load_tables(spark, tables_dir), DEFAULT).select(
+        F.when(F.col("layer") == "zcta", "zcta").otherwise(F.col("layer")).alias("layer"),
+        F.col("id").alias("geoid"), F.col("name").alias("namelsad"))
+
+
+def area_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.area_weights(load_tables(spark, tables_dir), DEFAULT)
+
+
+def apportioned_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.apportioned(load_tables(spark, tables_dir), DEFAULT).select(
+        "layer", "target_id", "tract_id", "tot_pop", "pop_bp", "pop_u18", "bp_u18", "rohh",
+        "thh", "rcb", "as_pop", "bl_pop", "wh_pop", "his_pop")
+
+
+def interpolate_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.interpolated(load_tables(spark, tables_dir), DEFAULT)
+
+
+def interpolate_demographics_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.interpolated(load_tables(spark, tables_dir), DEFAULT, compat=True).select(
+        "layer", "target_id", "pop", "rb", "pca")
+
+
+def interpolation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return IP.coverage(PF.interpolated(t, DEFAULT), PF.tract_estimates(t, DEFAULT))
+
+
+def profile_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.profile_zones(load_tables(spark, tables_dir), DEFAULT)
