@@ -176,3 +176,30 @@ def unmatched_by_layer(rows: DataFrame, matches: DataFrame, specs=LOCATED_LAYERS
     return labels.join(agg, "layer", "left").select(
         "Geography", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce("n_null", F.lit(0)).cast("long").alias("n_null"))
+
+
+def preview(wide: DataFrame, n: int, specs=LOCATED_LAYERS) -> DataFrame:
+    """The first ``n`` located rows in a fixed order: a top-n report that
+    keeps ``n`` rows per task and merges them."""
+    keys = [F.asc_nulls_last(c) for c in ("date", "case_number", "lat", "lon")]
+    keys += [F.asc_nulls_last(s.id_col) for s in specs if s.id_col]
+    return wide.orderBy(*keys).limit(n)
+
+
+def multi_matches(points: DataFrame, matches: DataFrame, specs=LOCATED_LAYERS) -> DataFrame:
+    """Per layer: point rows, those with no zone and those with several.
+
+    Points are the rows of ``points`` whose location lies inside the study
+    area (it has matches); the count of zones is taken once per location and
+    weighted by the number of rows there."""
+    per_point = points.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("n"))
+    k = matches.groupBy("lon", "lat", "layer").agg(F.count(F.lit(1)).alias("k"))
+    inside = per_point.join(matches.select("lon", "lat").distinct(), ["lon", "lat"], "left_semi")
+    labels = F.broadcast(layer_frame(points.sparkSession, specs).select("layer"))
+    grid = inside.crossJoin(labels)
+    joined = grid.join(k, ["lon", "lat", "layer"], "left").withColumn(
+        "k", F.coalesce(F.col("k"), F.lit(0)))
+    return joined.groupBy("layer").agg(
+        F.sum("n").cast("long").alias("n_points"),
+        F.sum(F.when(F.col("k") == 0, F.col("n")).otherwise(0)).cast("long").alias("n_none"),
+        F.sum(F.when(F.col("k") >= 2, F.col("n")).otherwise(0)).cast("long").alias("n_multi"))

@@ -7,6 +7,8 @@ a lazy DataFrame.  They are the entry points a scheduler or a notebook calls.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from docketgeo.operators import rollups as RU
 from docketgeo.operators import spatial as SP
 from docketgeo.operators import census as CE
 from docketgeo.operators import interpolate as IP
+from docketgeo.operators import metrics as MT
 from docketgeo.plans import locate as LC
 from docketgeo.plans import profile as PF
 from docketgeo.sources.tables import load_tables
@@ -206,3 +209,91 @@ def interpolation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PF.profile_zones(load_tables(spark, tables_dir), DEFAULT)
+
+
+# -- dashboard measures ------------------------------------------------------------
+
+def _zip_rate(t, loc) -> DataFrame:
+    profile = PF.profile_zones(t, DEFAULT).filter(F.col("layer") == "zcta")
+    filings = MT.filings_by_zone(loc.rows, loc.weights(), "zip_id", DEFAULT.start)
+    return MT.filing_rate(profile, filings)
+
+
+def monthly_filings_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
+    counts = RU.monthly_counts_all_layers(loc.rows, loc.weights())
+    return counts.filter(F.col("layer_rank") == 2).select("NAME", "year", "month", "tot_evic")
+
+
+def filings_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
+    return MT.filings_by_zone(loc.rows, loc.weights(), "council_id", dt.date(2023, 1, 1))
+
+
+def filing_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return _zip_rate(t, LC.locate(t, DEFAULT))
+
+
+def highest_filing_rate_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return MT.top_rates(_zip_rate(t, LC.locate(t, DEFAULT)), 10)
+
+
+def zone_dashboard_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    profile = PF.profile_zones(t, DEFAULT).filter(F.col("layer") == "zcta")
+    rate = _zip_rate(t, LC.locate(t, DEFAULT)).drop("rhh")
+    return profile.join(rate, "id", "left").select(
+        "id", "name", "pop", "pvr", "prh", "rhh", "mgr", "rb",
+        F.coalesce(F.col("ef"), F.lit(0)).cast("long").alias("ef"), "efr")
+
+
+def rolling_daily_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
+    return MT.rolling_daily_average(MT.daily_counts(loc.rows, loc.weights(), "zip_id"),
+                                    DEFAULT.cutoff)
+
+
+def choropleth_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    long = MT.unpivot_metrics(PF.profile_zones(load_tables(spark, tables_dir), DEFAULT))
+    return MT.choropleth_classes(long, MT.class_bounds(long))
+
+
+def approx_choropleth_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    long = MT.unpivot_metrics(PF.profile_zones(load_tables(spark, tables_dir), DEFAULT))
+    return MT.class_bounds(long, exact=False)
+
+
+def zone_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return MT.zone_metrics(PF.profile_zones(t, DEFAULT), _zip_rate(t, LC.locate(t, DEFAULT)), "zcta")
+
+
+def zone_filing_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
+    return MT.hotspots(loc.rows, loc.weights(), "tract_id", 50)
+
+
+def preview_located_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RU.preview(LC.locate(load_tables(spark, tables_dir), DEFAULT).wide(), 5000).select(
+        "case_number", "date", "lat", "lon", "tract_id")
+
+
+def multi_zone_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    pts = FL.filter_geocodes(t.geocodes, DEFAULT.min_accuracy).filter(F.col("lon").isNotNull())
+    matches = LC.point_matches(SP.distinct_points(pts), LC.zones_in_degrees(t, DEFAULT), DEFAULT)
+    return RU.multi_matches(pts, matches)
+
+
+def zone_counts_by_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    joined = LY.normalize_boundary_layers(t.boundaries, DEFAULT).groupBy("layer").agg(
+        F.count(F.lit(1)).alias("n_joined"))
+    profiled = PF.profile_zones(t, DEFAULT).groupBy(F.col("layer").alias("profile_layer")).agg(
+        F.count(F.lit(1)).alias("n_profiled"))
+    pairs = spark.createDataFrame(list(PF.PROFILE_LAYER_OF.items()), "layer string, profile_layer string")
+    return (pairs.join(joined, "layer", "left").join(profiled, "profile_layer", "left")
+            .select("layer", F.coalesce("n_joined", F.lit(0)).cast("long").alias("n_joined"),
+                    F.coalesce("n_profiled", F.lit(0)).cast("long").alias("n_profiled")))

@@ -20,6 +20,15 @@ from docketgeo.session import keep_small
 from docketgeo.sources.tables import Tables
 
 
+# Profile layer that matches each located layer.
+PROFILE_LAYER_OF: dict[str, str] = {
+    "county": "county", "precinct": "precinct", "tract": "tract", "zip": "zcta",
+    "city": "place", "council": "council", "school": "school", "federal_house": "congress",
+    "state_house": "state_house", "state_senate": "state_senate", "judicial": "judicial",
+    "tribal": "tribal",
+}
+
+
 def acs_wide(tables: Tables, settings: Settings) -> DataFrame:
     return CE.acs_wide(tables.census, settings.acs_year, settings.acs_survey)
 
