@@ -139,9 +139,15 @@ def normalize_boundary_layers(boundaries: DataFrame, settings: Settings,
 
 def in_degrees(zones: DataFrame) -> DataFrame:
     """Zones with geometry in degrees, rings closed, deduplicated and oriented,
-    and the bounding box recomputed in degrees."""
+    the bounding box recomputed in degrees, and a ``zkey`` per feature.
+
+    Ids may repeat within a layer (two features under one id); the spatial
+    index keys each feature's rings by ``zkey`` so that such features are
+    tested separately and each contributes its own match.
+    """
     g = G.clean_geometry(G.to_degrees(F.col("geometry"), F.col("srid")))
-    out = zones.withColumn("geometry", g).withColumn("srid", F.lit(4269))
+    out = (zones.withColumn("geometry", g).withColumn("srid", F.lit(4269))
+           .withColumn("zkey", F.monotonically_increasing_id()))
     return out.withColumns(G.bbox(F.col("geometry")))
 
 

@@ -20,8 +20,8 @@ from docketgeo.operators.layers import EXTRA_COLUMNS, LOCATED_LAYERS, zone_key
 
 def zone_matches(classified: DataFrame, zones: DataFrame) -> DataFrame:
     """Matches of points with the zone attributes attached (closed test)."""
-    attrs = zones.select("layer", "id", "name", *EXTRA_COLUMNS)
-    return classified.select("lon", "lat", "layer", "id").join(attrs, ["layer", "id"], "inner")
+    attrs = zones.select("layer", "zkey", "name", *EXTRA_COLUMNS)
+    return classified.select("lon", "lat", "layer", "id", "zkey").join(attrs, ["layer", "zkey"], "inner")
 
 
 def _layer_is(label: str):
@@ -158,17 +158,27 @@ def point_profile(matches: DataFrame) -> DataFrame:
 def unmatched_by_layer(rows: DataFrame, matches: DataFrame, specs=LOCATED_LAYERS) -> DataFrame:
     """Per layer, wide located rows and those with a null key in that layer.
 
-    A filing row at a point stands for ``prod`` wide rows; they are all null
-    in a layer where the point has no match.
+    A filing row at a point stands for ``prod`` wide rows.  In a layer where
+    the point has no match all of them are null; where it has ``k`` matches,
+    each match stands for ``prod / k`` of them, null when the zone's key is.
     """
     per_point = rows.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("n"))
-    joined = (per_point.join(point_profile(matches), ["lon", "lat"], "left")
-              .select((F.col("n") * F.coalesce(F.col("prod"), F.lit(1))).alias("wide"),
-                      F.coalesce(F.col("present"), F.array().cast("array<string>")).alias("present")))
+    keyed = keyed_matches(matches, specs)
+    per_layer = keyed.groupBy("lon", "lat", "layer").agg(
+        F.count(F.lit(1)).alias("k"), F.count_if(F.col("key").isNull()).alias("k_null"))
+    profile = per_layer.groupBy("lon", "lat").agg(
+        F.aggregate(F.collect_list("k"), F.lit(1).cast("long"), lambda a, k: a * k).alias("prod"),
+        F.map_from_entries(F.collect_list(F.struct("layer", F.struct("k", "k_null")))).alias("by_layer"))
+    joined = (per_point.join(profile, ["lon", "lat"], "left")
+              .select(F.col("n"), F.coalesce(F.col("prod"), F.lit(1)).alias("prod"), "by_layer"))
+    wide = F.col("n") * F.col("prod")
+
+    def nulls(label: str):
+        hit = F.col("by_layer")[label]
+        return F.when(hit.isNull(), wide).otherwise(wide / hit["k"] * hit["k_null"]).cast("long")
+
     per = joined.select(F.explode(F.array(*[
-        F.struct(F.lit(s.label).alias("layer"), F.col("wide").alias("nr"),
-                 F.when(F.array_contains("present", s.label), F.lit(0).cast("long"))
-                 .otherwise(F.col("wide")).alias("nn"))
+        F.struct(F.lit(s.label).alias("layer"), wide.cast("long").alias("nr"), nulls(s.label).alias("nn"))
         for s in specs])).alias("r"))
     agg = per.groupBy(F.col("r.layer").alias("layer")).agg(
         F.sum("r.nr").alias("n_rows"), F.sum("r.nn").alias("n_null"))
@@ -191,15 +201,19 @@ def multi_matches(points: DataFrame, matches: DataFrame, specs=LOCATED_LAYERS) -
 
     Points are the rows of ``points`` whose location lies inside the study
     area (it has matches); the count of zones is taken once per location and
-    weighted by the number of rows there."""
+    weighted by the number of rows there.  Rows with no zone in a layer are
+    the inside rows less those with at least one, so no point is paired with
+    a layer it does not touch.
+    """
     per_point = points.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("n"))
     k = matches.groupBy("lon", "lat", "layer").agg(F.count(F.lit(1)).alias("k"))
     inside = per_point.join(matches.select("lon", "lat").distinct(), ["lon", "lat"], "left_semi")
+    total = inside.select(F.coalesce(F.sum("n"), F.lit(0)).cast("long")).scalar()
+    per_layer = (inside.join(k, ["lon", "lat"]).groupBy("layer")
+                 .agg(F.sum("n").alias("n_any"),
+                      F.sum(F.when(F.col("k") >= 2, F.col("n")).otherwise(0)).alias("n_multi")))
     labels = F.broadcast(layer_frame(points.sparkSession, specs).select("layer"))
-    grid = inside.crossJoin(labels)
-    joined = grid.join(k, ["lon", "lat", "layer"], "left").withColumn(
-        "k", F.coalesce(F.col("k"), F.lit(0)))
-    return joined.groupBy("layer").agg(
-        F.sum("n").cast("long").alias("n_points"),
-        F.sum(F.when(F.col("k") == 0, F.col("n")).otherwise(0)).cast("long").alias("n_none"),
-        F.sum(F.when(F.col("k") >= 2, F.col("n")).otherwise(0)).cast("long").alias("n_multi"))
+    return (labels.join(per_layer, "layer", "left")
+            .select("layer", total.alias("n_points"),
+                    (total - F.coalesce(F.col("n_any"), F.lit(0))).cast("long").alias("n_none"),
+                    F.coalesce(F.col("n_multi"), F.lit(0)).cast("long").alias("n_multi")))

@@ -30,32 +30,32 @@ from docketgeo.session import checked_broadcast
 def zone_index(zones: DataFrame, cell: float) -> DataFrame:
     """Grid-cell index of zones whose geometry is in degrees and cleaned.
 
-    Columns: layer, id, cx, cy, full, edges.
+    Columns: layer, id, zkey, cx, cy, full, edges.
     """
-    edge_rows = (zones.select("layer", "id", F.explode(G.edges(F.col("geometry"))).alias("e"))
+    edge_rows = (zones.select("layer", "zkey", F.explode(G.edges(F.col("geometry"))).alias("e"))
                  .filter(~((F.col("e.x1") == F.col("e.x2")) & (F.col("e.y1") == F.col("e.y2")))))
     banded = edge_rows.withColumn("cy", F.explode(F.sequence(
         G.cell_of(F.least("e.y1", "e.y2"), cell), G.cell_of(F.greatest("e.y1", "e.y2"), cell))))
-    bands = banded.groupBy("layer", "id", "cy").agg(F.collect_list("e").alias("band"))
-    cells = (zones.select("layer", "id",
+    bands = banded.groupBy("layer", "zkey", "cy").agg(F.collect_list("e").alias("band"))
+    cells = (zones.select("layer", "id", "zkey",
                           F.explode(F.sequence(G.cell_of(F.col("xmin"), cell),
                                                G.cell_of(F.col("xmax"), cell))).alias("cx"),
                           G.cell_of(F.col("ymin"), cell).alias("cy0"),
                           G.cell_of(F.col("ymax"), cell).alias("cy1"))
-             .select("layer", "id", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy")))
+             .select("layer", "id", "zkey", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy")))
     cx = F.col("cx")
     touching = F.filter("band", lambda e: (G.cell_of(F.least(e["x1"], e["x2"]), cell) <= cx)
                         & (G.cell_of(F.greatest(e["x1"], e["x2"]), cell) >= cx))
     ray = F.filter("band", lambda e: G.cell_of(F.greatest(e["x1"], e["x2"]), cell) >= cx)
     centre_x = (cx.cast("double") + F.lit(0.5)) * F.lit(cell)
     centre_y = (F.col("cy").cast("double") + F.lit(0.5)) * F.lit(cell)
-    indexed = (cells.join(bands, ["layer", "id", "cy"], "inner")
+    indexed = (cells.join(bands, ["layer", "zkey", "cy"], "inner")
                .withColumn("n_touch", F.size(touching))
                .withColumn("full", (F.col("n_touch") == 0)
                            & G.inside_by_parity(centre_x, centre_y, F.col("band")))
                .filter((F.col("n_touch") > 0) | F.col("full"))
                .withColumn("edges", F.when(F.col("full"), F.array().cast(G.EDGES)).otherwise(ray)))
-    return indexed.select("layer", "id", "cx", "cy", "full", "edges")
+    return indexed.select("layer", "id", "zkey", "cx", "cy", "full", "edges")
 
 
 def classify_points(points: DataFrame, index: DataFrame, cell: float,
@@ -179,7 +179,7 @@ def zones_intersecting(zones_deg: DataFrame, areas_deg: DataFrame, cell: float,
     the other with the point index.  Zones come back whole.
     """
     def edge_cells(df: DataFrame, tag: str) -> DataFrame:
-        e = df.select(F.col("layer").alias(f"{tag}_layer"), F.col("id").alias(f"{tag}_id"),
+        e = df.select(F.col("layer").alias(f"{tag}_layer"), F.col("zkey").alias(f"{tag}_zkey"),
                       F.explode(G.edges(F.col("geometry"))).alias(f"{tag}_e"))
         ex = F.col(f"{tag}_e")
         return (e.withColumn("cx", F.explode(F.sequence(G.cell_of(F.least(ex["x1"], ex["x2"]), cell),
@@ -191,18 +191,18 @@ def zones_intersecting(zones_deg: DataFrame, areas_deg: DataFrame, cell: float,
     ae = checked_broadcast(edge_cells(areas_deg, "a"), max_broadcast_bytes)
     by_edges = (ze.join(ae, ["cx", "cy"], "inner")
                 .filter(segments_intersect(F.col("z_e"), F.col("a_e")))
-                .select(F.col("z_layer").alias("layer"), F.col("z_id").alias("id")).distinct())
+                .select(F.col("z_layer").alias("layer"), F.col("z_zkey").alias("zkey")).distinct())
 
     def first_vertex(df: DataFrame) -> DataFrame:
         v = F.element_at(F.element_at(F.element_at(F.col("geometry"), 1), 1), 1)
-        return df.select("layer", "id", v["x"].alias("lon"), v["y"].alias("lat"))
+        return df.select("layer", "zkey", v["x"].alias("lon"), v["y"].alias("lat"))
 
     zone_in_area = (classify_points(first_vertex(zones_deg).select("lon", "lat").distinct(),
                                     zone_index(areas_deg, cell), cell, max_broadcast_bytes)
                     .select("lon", "lat").distinct()
-                    .join(first_vertex(zones_deg), ["lon", "lat"]).select("layer", "id"))
+                    .join(first_vertex(zones_deg), ["lon", "lat"]).select("layer", "zkey"))
     area_in_zone = (classify_points(first_vertex(areas_deg).select("lon", "lat").distinct(),
                                     zone_index(zones_deg, cell), cell, max_broadcast_bytes)
-                    .select("layer", "id"))
+                    .select("layer", "zkey"))
     hits = by_edges.unionByName(zone_in_area).unionByName(area_in_zone).distinct()
-    return zones_deg.join(hits, ["layer", "id"], "left_semi")
+    return zones_deg.join(hits, ["layer", "zkey"], "left_semi")

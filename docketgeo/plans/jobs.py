@@ -22,6 +22,8 @@ from docketgeo.operators import interpolate as IP
 from docketgeo.operators import metrics as MT
 from docketgeo.plans import locate as LC
 from docketgeo.plans import profile as PF
+from docketgeo.plans import statements as ST
+from docketgeo.session import keep_small
 from docketgeo.sources.tables import load_tables
 
 
@@ -33,42 +35,105 @@ def small_claims_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.filter_cases(t.cases, s.district, s.case_type, s.start, s.as_of)
 
 
+SMALL_CLAIMS_IN_PERIOD_SQL = """
+SELECT case_id, district, date_filed, date_closed, status FROM court_cases
+WHERE district = 'LARKSPUR' AND case_type = 'SC'
+  AND date_filed BETWEEN DATE '2018-01-01' AND DATE '2024-06-30'
+"""
+
+
 def eviction_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return FL.filter_eviction_issues(t.issues).select(
         "issue_id", "case_id", "seq", "description", "disposition")
 
 
+EVICTION_ISSUES_SQL = """
+SELECT issue_id, case_id, seq, description, disposition FROM case_issues
+WHERE regexp_matches(description, 'RENT|FORCI|EVICT|DETAIN')
+"""
+
+
 def extract_eviction_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LC.extract_filings(load_tables(spark, tables_dir), DEFAULT)
 
 
+EXTRACT_EVICTION_FILINGS_SQL = "WITH " + ST.EXTRACT_CTE + " SELECT * FROM extract"
+
+
 def usable_geocodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return FL.filter_geocodes(t.geocodes, DEFAULT.min_accuracy).select(
         "case_ref", "lat", "lon", "geo_accuracy", "geocoder", "geocoded_at")
 
 
+USABLE_GEOCODES_SQL = """
+SELECT case_ref, lat, lon, geo_accuracy, geocoder, geocoded_at FROM address_geocodes
+WHERE lat IS NOT NULL AND NOT isnan(lat) AND geo_accuracy >= 0.85 AND NOT isnan(geo_accuracy)
+"""
+
+
 def filings_with_geocodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LC.filings_with_geocodes(load_tables(spark, tables_dir), DEFAULT)
 
 
+FILINGS_WITH_GEOCODES_SQL = "WITH " + ST.JOINED_CTE + """
+SELECT case_number, date, issue_id, description, lat, lon, geo_accuracy FROM joined
+"""
+
+
 def geocode_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     joined = FL.join_geocodes(LC.extract_filings(t, DEFAULT), t.geocodes)
     return FL.geocode_quality(joined, DEFAULT.min_accuracy)
 
 
+GEOCODE_QUALITY_REPORT_SQL = "WITH " + ST.JOINED_CTE + """,
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE lat IS NULL) AS na,
+             count(*) FILTER (WHERE geo_accuracy < 0.85) AS bad FROM joined)
+SELECT na AS count_NA, 100.0 * na / nullif(n, 0) AS percent_NA,
+       bad AS count_badAccuracy, 100.0 * bad / nullif(n, 0) AS percent_badAccuracy,
+       na + bad AS count_combined, 100.0 * (na + bad) / nullif(n, 0) AS percent_combined
+FROM c
+"""
+
+
 def accuracy_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return FL.accuracy_histogram(t.geocodes, 30, DEFAULT.min_accuracy)
 
 
+ACCURACY_HISTOGRAM_SQL = """
+WITH v AS (SELECT geo_accuracy AS x FROM address_geocodes
+           WHERE geo_accuracy IS NOT NULL AND NOT isnan(geo_accuracy)),
+r AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+b AS (SELECT CAST(range AS INTEGER) AS bin,
+             CASE WHEN r.hi = r.lo THEN r.lo ELSE r.lo + (range - 1) * (r.hi - r.lo) / 30 END AS lo,
+             CASE WHEN r.hi = r.lo OR range = 30 THEN r.hi
+                  ELSE r.lo + range * (r.hi - r.lo) / 30 END AS hi
+      FROM range(1, 31), r WHERE r.lo IS NOT NULL AND (r.hi > r.lo OR range = 1))
+SELECT b.bin, b.lo, b.hi,
+       (SELECT count(*) FROM v WHERE v.x >= b.lo AND (v.x < b.hi OR (v.x = b.hi AND b.hi = (SELECT hi FROM r))))
+         AS n,
+       b.hi <= 0.85 AS below_cutoff
+FROM b
+"""
+
+
 def geocode_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = LC.filings_with_geocodes(load_tables(spark, tables_dir), DEFAULT)
     return FL.geocode_coverage_by_month(rows, DEFAULT.min_accuracy)
 
 
+GEOCODE_COVERAGE_BY_MONTH_SQL = "WITH " + ST.JOINED_CTE + """
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE lat IS NOT NULL AND geo_accuracy >= 0.85) AS n_usable,
+       count(*) FILTER (WHERE lat IS NOT NULL AND geo_accuracy >= 0.85) / count(*) AS share
+FROM joined GROUP BY ALL
+"""
+
+
 def approx_accuracy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.accuracy_quantiles(load_tables(spark, tables_dir).geocodes)
 
@@ -81,26 +146,77 @@ def normalize_boundary_layers(spark: SparkSession, tables_dir: str) -> DataFrame
         "layer", "id", "name", "srid", "xmin", "ymin", "xmax", "ymax")
 
 
+NORMALIZE_BOUNDARY_LAYERS_SQL = "WITH " + ST.ZONES_CTE + """
+SELECT layer, id, name, srid,
+       list_min(list_transform(flatten(flatten(geometry)), lambda v: v.x)) AS xmin,
+       list_min(list_transform(flatten(flatten(geometry)), lambda v: v.y)) AS ymin,
+       list_max(list_transform(flatten(flatten(geometry)), lambda v: v.x)) AS xmax,
+       list_max(list_transform(flatten(flatten(geometry)), lambda v: v.y)) AS ymax
+FROM zones
+"""
+
+
 def incorporated_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LY.incorporated_places(load_tables(spark, tables_dir).boundaries)
 
 
+INCORPORATED_PLACES_SQL = """
+SELECT geoid, name, namelsad FROM boundary_zones
+WHERE layer = 'place' AND NOT contains(namelsad, 'CDP')
+"""
+
+
 def place_designations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LY.place_designations(load_tables(spark, tables_dir).boundaries)
 
 
+PLACE_DESIGNATIONS_SQL = """
+SELECT geoid, namelsad, nullif(regexp_extract(namelsad, 'city|town'), '') AS municipal_designation
+FROM boundary_zones WHERE layer = 'place'
+"""
+
+
 def county_display_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LY.county_display_names(load_tables(spark, tables_dir).boundaries)
 
 
+COUNTY_DISPLAY_NAMES_SQL = """
+WITH t AS (
+  SELECT geoid, array_to_string(list_transform(string_split(name, ' '),
+           lambda w: upper(w[1]) || lower(w[2:])), ' ') AS tc
+  FROM boundary_zones WHERE layer = 'county')
+SELECT geoid, CASE WHEN tc LIKE '%County' THEN tc ELSE tc || ' County' END AS display_name FROM t
+"""
+
+
 def tribal_area_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LY.tribal_area_names(load_tables(spark, tables_dir).boundaries)
 
 
+TRIBAL_AREA_NAMES_SQL = "SELECT tribal_utm, name, " + ST.TRIBAL_NAME_SQL + """ AS tribal
+FROM boundary_zones WHERE layer = 'tribal'
+"""
+
+
 def zones_in_common_crs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LY.zones_in_common_crs(load_tables(spark, tables_dir).boundaries)
 
 
+ZONES_IN_COMMON_CRS_SQL = """
+WITH z AS (
+  SELECT layer, coalesce(geoid, district_code, CAST(CAST(tribal_utm AS BIGINT) AS VARCHAR)) AS zone,
+         srid, geometry FROM boundary_zones),
+p AS (SELECT layer, zone, srid, unnest(geometry) AS part, generate_subscripts(geometry, 1) - 1 AS pn FROM z),
+r AS (SELECT layer, zone, srid, pn, unnest(part) AS ring, generate_subscripts(part, 1) - 1 AS rn FROM p),
+v AS (SELECT layer, zone, srid, pn, rn, unnest(ring) AS v, generate_subscripts(ring, 1) - 1 AS vn FROM r)
+SELECT layer, zone, CAST(pn AS INTEGER) AS part, CAST(rn AS INTEGER) AS ring, CAST(vn AS INTEGER) AS idx,
+       CASE WHEN srid = 3857 THEN degrees(v.x / 6378137.0) ELSE v.x END AS x,
+       CASE WHEN srid = 3857 THEN degrees(2 * atan(exp(v.y / 6378137.0)) - pi() / 2) ELSE v.y END AS y,
+       4269 AS srid
+FROM v
+"""
+
+
 def zone_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LY.zone_areas(load_tables(spark, tables_dir).boundaries)
 
@@ -115,6 +231,12 @@ def filings_in_county(spark: SparkSession, tables_dir: str) -> DataFrame:
         "case_number", "date", "lat", "lon")
 
 
+FILINGS_IN_COUNTY_SQL = "WITH " + ST.SCREENED_CTE + ", zones AS (SELECT * FROM (" + "WITH " + ST.ZONES_CTE + " SELECT * FROM zones) WHERE layer = 'county'), " + ST.EDGES_CTE + "," + ST.pip_cte("SELECT DISTINCT lon AS px, lat AS py FROM screened") + """
+SELECT s.case_number, s.date, s.lat, s.lon FROM screened s
+JOIN matches m ON m.px = s.lon AND m.py = s.lat AND m.interior
+"""
+
+
 def filings_outside_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     rows = LC.screened(LC.filings_with_geocodes(t, DEFAULT), DEFAULT)
@@ -122,36 +244,73 @@ def filings_outside_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SP.county_screen_counts(rows, area, DEFAULT.cell_deg, DEFAULT.broadcast_max_bytes)
 
 
+FILINGS_OUTSIDE_COUNTY_SQL = "WITH " + ST.SCREENED_CTE + ", zones AS (SELECT * FROM (" + "WITH " + ST.ZONES_CTE + " SELECT * FROM zones) WHERE layer = 'county'), " + ST.EDGES_CTE + "," + ST.pip_cte("SELECT DISTINCT lon AS px, lat AS py FROM screened") + """
+SELECT count(*) FILTER (WHERE m.interior) AS n_inside,
+       count(*) FILTER (WHERE m.px IS NOT NULL AND NOT m.interior) AS n_boundary,
+       count(*) FILTER (WHERE m.px IS NULL) AS n_outside
+FROM screened s LEFT JOIN matches m ON m.px = s.lon AND m.py = s.lat
+"""
+
+
 def point_zone_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     pts = t.geocodes.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "case_ref", "lat", "lon")
-    tracts = LY.in_degrees(LY.normalize_layer(t.boundaries, LY.LOCATED_LAYERS[2], DEFAULT))
+    tracts = keep_small(LY.in_degrees(LY.normalize_layer(t.boundaries, LY.LOCATED_LAYERS[2], DEFAULT)))
     return SP.point_in_polygon_join(pts, tracts, DEFAULT.cell_deg,
                                     DEFAULT.broadcast_max_bytes).select(
         "case_ref", "lat", "lon", "zone_id")
 
 
+POINT_ZONE_MATCHES_SQL = "WITH zones AS (SELECT * FROM (WITH " + ST.ZONES_CTE + " SELECT * FROM zones) WHERE layer = 'tract'), " + ST.EDGES_CTE + ", g AS (SELECT case_ref, lat, lon FROM address_geocodes WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon))," + ST.pip_cte("SELECT DISTINCT lon AS px, lat AS py FROM g") + """
+SELECT g.case_ref, g.lat, g.lon, m.id AS zone_id FROM g
+LEFT JOIN matches m ON m.px = g.lon AND m.py = g.lat
+"""
+
+
 def locate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LC.locate(load_tables(spark, tables_dir), DEFAULT).wide()
 
 
+LOCATE_FILINGS_SQL = ST.LOCATED_CTE + " SELECT * FROM wide"
+
+
 def monthly_filings_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return RU.order_download(RU.monthly_counts_all_layers(loc.rows, loc.weights()))
 
 
+MONTHLY_FILINGS_ALL_LAYERS_SQL = ST.LOCATED_CTE + ", d AS (" + ST.download_rows() + """)
+SELECT NAME, Geography, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) AS tot_evic
+FROM d WHERE NAME IS NOT NULL GROUP BY ALL
+"""
+
+
 def yearly_filings_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     counts = RU.monthly_counts_all_layers(loc.rows, loc.weights(), by_month=False)
     return RU.order_download(counts, by_month=False)
 
 
+YEARLY_FILINGS_ALL_LAYERS_SQL = ST.LOCATED_CTE + ", d AS (" + ST.download_rows() + """)
+SELECT NAME, Geography, CAST(year(date) AS INTEGER) AS year, count(*) AS tot_evic
+FROM d WHERE NAME IS NOT NULL GROUP BY ALL
+"""
+
+
 def monthly_distinct_cases_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return RU.monthly_distinct_cases(loc.rows, loc.matches)
 
 
+MONTHLY_DISTINCT_CASES_ALL_LAYERS_SQL = ST.LOCATED_CTE + ", d AS (" + ST.download_rows() + """)
+SELECT NAME, Geography, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(DISTINCT case_number) AS n_cases
+FROM d WHERE NAME IS NOT NULL GROUP BY ALL
+"""
+
+
 def approx_distinct_cases_by_zone_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return RU.approx_distinct_cases(loc.rows, loc.matches)
@@ -162,27 +321,57 @@ def unmatched_filings_by_layer(spark: SparkSession, tables_dir: str) -> DataFram
     return RU.unmatched_by_layer(loc.rows, loc.matches)
 
 
+UNMATCHED_FILINGS_BY_LAYER_SQL = ST.LOCATED_CTE + ", d AS (" + ST.download_rows() + """),
+labels AS (SELECT DISTINCT Geography FROM d)
+SELECT l.Geography, count(d.Geography) AS n_rows,
+       count(d.Geography) FILTER (WHERE d.NAME IS NULL) AS n_null
+FROM labels l LEFT JOIN d ON d.Geography = l.Geography GROUP BY l.Geography
+"""
+
+
 # -- stage three: census profile ----------------------------------------------------
 
 def acs_wide_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PF.acs_wide(load_tables(spark, tables_dir), DEFAULT)
 
 
+ACS_WIDE_BY_ZONE_SQL = "WITH " + ST.ACS_WIDE_CTE + " SELECT * FROM acs"
+
+
 def direct_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CE.direct_indicators(PF.acs_wide(load_tables(spark, tables_dir), DEFAULT))
 
 
+DIRECT_INDICATORS_SQL = "WITH " + ST.DIRECT_CTE + " SELECT * FROM direct"
+
+
 def clean_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return CE.clean_zone_names(t.census, DEFAULT.acs_year, DEFAULT.tract_name_suffix)
 
 
+CLEAN_ZONE_NAMES_SQL = """
+SELECT DISTINCT geography, geoid,
+  CASE geography
+    WHEN 'place' THEN regexp_replace(name, ' city| town', '')
+    WHEN 'tract' THEN regexp_replace(name, ', Larkspur County, Westmark', '')
+    WHEN 'zcta' THEN regexp_replace(name, '^ZCTA5 ', '')
+    ELSE name END AS name
+FROM census_estimates WHERE year = 2019
+"""
+
+
 def zones_touching_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PF.county_touching(load_tables(spark, tables_dir), DEFAULT).select(
         F.when(F.col("layer") == "zcta", "zcta").otherwise(F.col("layer")).alias("layer"),
         F.col("id").alias("geoid"), F.col("name").alias("namelsad"))
 
 
+ZONES_TOUCHING_COUNTY_SQL = "WITH " + ST.TOUCHING_CTE + """
+SELECT layer, id AS geoid, name AS namelsad FROM touching_zones
+"""
+
+
 def area_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PF.area_weights(load_tables(spark, tables_dir), DEFAULT)
 
@@ -225,21 +414,59 @@ def monthly_filings_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.filter(F.col("layer_rank") == 2).select("NAME", "year", "month", "tot_evic")
 
 
+MONTHLY_FILINGS_BY_ZONE_SQL = ST.LOCATED_CTE + """
+SELECT tract_id AS NAME, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) AS tot_evic
+FROM wide WHERE tract_id IS NOT NULL GROUP BY ALL
+"""
+
+
 def filings_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return MT.filings_by_zone(loc.rows, loc.weights(), "council_id", dt.date(2023, 1, 1))
 
 
+FILINGS_BY_ZONE_SQL = ST.LOCATED_CTE + """
+SELECT council_id AS id, count(*) AS ef FROM wide
+WHERE council_id IS NOT NULL AND date >= DATE '2023-01-01' GROUP BY ALL
+"""
+
+
 def filing_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return _zip_rate(t, LC.locate(t, DEFAULT))
 
 
+FILING_RATE_SQL = ST.LOCATED_CTE + "," + ST.DIRECT_CTE + "," + ST.TOUCHING_CTE + """,
+zprof AS (SELECT d.id, regexp_replace(d.name, '^ZCTA5 ', '') AS name, d.pop, d.pvr, d.prh, d.rhh, d.mgr, d.rb FROM direct d
+          JOIN (SELECT DISTINCT layer, id FROM touching_zones) t ON t.layer = 'zcta' AND t.id = d.id
+          WHERE d.geography = 'zcta'),
+ef AS (SELECT zip_id AS id, count(*) AS ef FROM wide
+       WHERE zip_id IS NOT NULL AND date >= DATE '2018-01-01' GROUP BY ALL),
+rate AS (SELECT p.id, coalesce(e.ef, 0) AS ef, p.rhh, 1000.0 * coalesce(e.ef, 0) / nullif(p.rhh, 0) AS efr
+         FROM zprof p LEFT JOIN ef e ON e.id = p.id)
+""" + "SELECT * FROM rate"
+
+
 def highest_filing_rate_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return MT.top_rates(_zip_rate(t, LC.locate(t, DEFAULT)), 10)
 
 
+HIGHEST_FILING_RATE_ZONES_SQL = ST.LOCATED_CTE + "," + ST.DIRECT_CTE + "," + ST.TOUCHING_CTE + """,
+zprof AS (SELECT d.id, regexp_replace(d.name, '^ZCTA5 ', '') AS name, d.pop, d.pvr, d.prh, d.rhh, d.mgr, d.rb FROM direct d
+          JOIN (SELECT DISTINCT layer, id FROM touching_zones) t ON t.layer = 'zcta' AND t.id = d.id
+          WHERE d.geography = 'zcta'),
+ef AS (SELECT zip_id AS id, count(*) AS ef FROM wide
+       WHERE zip_id IS NOT NULL AND date >= DATE '2018-01-01' GROUP BY ALL),
+rate AS (SELECT p.id, coalesce(e.ef, 0) AS ef, p.rhh, 1000.0 * coalesce(e.ef, 0) / nullif(p.rhh, 0) AS efr
+         FROM zprof p LEFT JOIN ef e ON e.id = p.id)
+""" + """
+SELECT CAST(row_number() OVER (ORDER BY efr DESC, ef DESC, id) AS INTEGER) AS rank, id, ef, efr
+FROM rate WHERE efr IS NOT NULL ORDER BY rank LIMIT 10
+"""
+
+
 def zone_dashboard_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     profile = PF.profile_zones(t, DEFAULT).filter(F.col("layer") == "zcta")
@@ -249,12 +476,38 @@ def zone_dashboard_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("ef"), F.lit(0)).cast("long").alias("ef"), "efr")
 
 
+ZONE_DASHBOARD_TABLE_SQL = ST.LOCATED_CTE + "," + ST.DIRECT_CTE + "," + ST.TOUCHING_CTE + """,
+zprof AS (SELECT d.id, regexp_replace(d.name, '^ZCTA5 ', '') AS name, d.pop, d.pvr, d.prh, d.rhh, d.mgr, d.rb FROM direct d
+          JOIN (SELECT DISTINCT layer, id FROM touching_zones) t ON t.layer = 'zcta' AND t.id = d.id
+          WHERE d.geography = 'zcta'),
+ef AS (SELECT zip_id AS id, count(*) AS ef FROM wide
+       WHERE zip_id IS NOT NULL AND date >= DATE '2018-01-01' GROUP BY ALL),
+rate AS (SELECT p.id, coalesce(e.ef, 0) AS ef, p.rhh, 1000.0 * coalesce(e.ef, 0) / nullif(p.rhh, 0) AS efr
+         FROM zprof p LEFT JOIN ef e ON e.id = p.id)
+""" + """
+SELECT p.id, p.name, p.pop, p.pvr, p.prh, p.rhh, p.mgr, p.rb, r.ef, r.efr
+FROM zprof p JOIN rate r ON r.id = p.id
+"""
+
+
 def rolling_daily_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return MT.rolling_daily_average(MT.daily_counts(loc.rows, loc.weights(), "zip_id"),
                                     DEFAULT.cutoff)
 
 
+ROLLING_DAILY_AVERAGE_SQL = ST.LOCATED_CTE + """,
+daily AS (SELECT zip_id AS id, date AS day, count(*) AS c FROM wide WHERE zip_id IS NOT NULL GROUP BY ALL),
+spine AS (SELECT id, CAST(unnest(generate_series(min(day), DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day
+          FROM daily GROUP BY id),
+filled AS (SELECT s.id, s.day, coalesce(d.c, 0) AS c FROM spine s LEFT JOIN daily d USING (id, day))
+SELECT id, day,
+  sum(c) OVER (PARTITION BY id ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0 AS avg7,
+  sum(c) OVER (PARTITION BY id ORDER BY day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) / 30.0 AS avg30
+FROM filled
+"""
+
+
 def choropleth_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = MT.unpivot_metrics(PF.profile_zones(load_tables(spark, tables_dir), DEFAULT))
     return MT.choropleth_classes(long, MT.class_bounds(long))
@@ -275,11 +528,25 @@ def zone_filing_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MT.hotspots(loc.rows, loc.weights(), "tract_id", 50)
 
 
+ZONE_FILING_HOTSPOTS_SQL = ST.LOCATED_CTE + """
+SELECT tract_id AS id, lat, lon, count(*) AS n, count(DISTINCT case_number) AS n_cases
+FROM wide WHERE tract_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT case_number) >= 50
+"""
+
+
 def preview_located_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RU.preview(LC.locate(load_tables(spark, tables_dir), DEFAULT).wide(), 5000).select(
         "case_number", "date", "lat", "lon", "tract_id")
 
 
+PREVIEW_LOCATED_POINTS_SQL = ST.LOCATED_CTE + """
+SELECT case_number, date, lat, lon, tract_id FROM wide
+ORDER BY date, case_number, lat, lon, county_id, precinct_id, tract_id, zip_id, city_id, council_id,
+         school_id, federal_house_id, state_house_id, state_senate_id, judicial_id, tribal_id NULLS LAST
+LIMIT 5000
+"""
+
+
 def multi_zone_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     pts = FL.filter_geocodes(t.geocodes, DEFAULT.min_accuracy).filter(F.col("lon").isNotNull())
@@ -287,6 +554,23 @@ def multi_zone_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RU.multi_matches(pts, matches)
 
 
+MULTI_ZONE_MATCHES_SQL = "WITH " + ST.ZONES_CTE + "," + ST.EDGES_CTE + """,
+u AS (SELECT lat, lon FROM address_geocodes
+      WHERE lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)
+        AND geo_accuracy >= 0.85 AND NOT isnan(geo_accuracy)),""" + ST.pip_cte("SELECT DISTINCT lon AS px, lat AS py FROM u") + """,
+inside AS (SELECT px, py FROM matches WHERE layer = 'county' AND interior),
+layers AS (SELECT DISTINCT layer FROM zones),
+k AS (SELECT m.px, m.py, m.layer, count(*) AS k FROM matches m
+      JOIN inside i ON i.px = m.px AND i.py = m.py GROUP BY ALL),
+r AS (SELECT u.lon AS px, u.lat AS py FROM u JOIN inside i ON i.px = u.lon AND i.py = u.lat),
+per AS (SELECT k.layer, count(*) AS n_any, count(*) FILTER (WHERE k.k >= 2) AS n_multi
+        FROM r JOIN k ON k.px = r.px AND k.py = r.py GROUP BY k.layer)
+SELECT l.layer, (SELECT count(*) FROM r) AS n_points,
+       (SELECT count(*) FROM r) - coalesce(per.n_any, 0) AS n_none, coalesce(per.n_multi, 0) AS n_multi
+FROM layers l LEFT JOIN per ON per.layer = l.layer
+"""
+
+
 def zone_counts_by_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     joined = LY.normalize_boundary_layers(t.boundaries, DEFAULT).groupBy("layer").agg(

@@ -39,7 +39,9 @@ def screened(rows: DataFrame, settings: Settings) -> DataFrame:
 
 
 def zones_in_degrees(tables: Tables, settings: Settings, specs=LY.LOCATED_LAYERS) -> DataFrame:
-    return LY.in_degrees(LY.normalize_boundary_layers(tables.boundaries, settings, specs))
+    """The located layers in degrees, persisted: the index and the zone
+    attributes read the same rows, so each feature keeps one ``zkey``."""
+    return keep_small(LY.in_degrees(LY.normalize_boundary_layers(tables.boundaries, settings, specs)))
 
 
 def study_area(zones_deg: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def point_matches(points: DataFrame, zones_deg: DataFrame, settings: Settings) -
 def locate(tables: Tables, settings: Settings, materialize: bool = True) -> Location:
     """Stage two up to the zone assignment."""
     rows = screened(filings_with_geocodes(tables, settings), settings)
-    zones_deg = keep_small(zones_in_degrees(tables, settings))
+    zones_deg = zones_in_degrees(tables, settings)
     matches = point_matches(SP.distinct_points(rows), zones_deg, settings)
     if materialize:
         matches = cut_lineage(matches)

@@ -63,14 +63,14 @@ def interpolated(tables: Tables, settings: Settings, compat: bool = False) -> Da
 
 def _zones_of(tables: Tables, settings: Settings, source: str) -> DataFrame:
     spec = LY.LayerSpec(source, source, lambda s: F.col("geoid"), lambda s: F.col("namelsad"))
-    return LY.in_degrees(LY.normalize_layer(tables.boundaries, spec, settings))
+    return keep_small(LY.in_degrees(LY.normalize_layer(tables.boundaries, spec, settings)))
 
 
 def county_touching(tables: Tables, settings: Settings) -> DataFrame:
     """Place and zip zones sharing at least one point with the study county."""
     county = _zones_of(tables, settings, "county").filter(F.col("id") == settings.county_geoid)
     zones = _zones_of(tables, settings, "place").unionByName(_zones_of(tables, settings, "zcta"))
-    return SP.zones_intersecting(keep_small(zones), keep_small(county), settings.cell_deg,
+    return SP.zones_intersecting(keep_small(zones), county, settings.cell_deg,
                                  settings.broadcast_max_bytes)
 
 
