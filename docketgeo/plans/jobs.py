@@ -23,7 +23,8 @@ from docketgeo.operators import metrics as MT
 from docketgeo.plans import locate as LC
 from docketgeo.plans import profile as PF
 from docketgeo.plans import statements as ST
-from docketgeo.session import keep_small
+from docketgeo.plans import refresh as RF
+from docketgeo.session import keep_small, work_dir
 from docketgeo.sources.tables import load_tables
 
 
@@ -581,3 +582,32 @@ def zone_counts_by_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (pairs.join(joined, "layer", "left").join(profiled, "profile_layer", "left")
             .select("layer", F.coalesce("n_joined", F.lit(0)).cast("long").alias("n_joined"),
                     F.coalesce("n_profiled", F.lit(0)).cast("long").alias("n_profiled")))
+
+
+# -- outlines and publication -------------------------------------------------------
+
+def zone_bubbles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.zone_bubbles(load_tables(spark, tables_dir), DEFAULT)
+
+
+def publish_zone_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write both collections of every layer to a fresh folder below the
+    output root and list the published files with their feature counts."""
+    folder = work_dir(spark, "published")
+    RF.publish_zone_files(load_tables(spark, tables_dir), DEFAULT, folder)
+    zones = RF.published_zones(spark, folder)
+    return zones.groupBy("kind", "layer").agg(F.count(F.lit(1)).alias("features"))
+
+
+def read_published_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the collections, then load them back as a zones table."""
+    folder = work_dir(spark, "published")
+    RF.publish_zone_files(load_tables(spark, tables_dir), DEFAULT, folder)
+    return RF.published_zones(spark, folder).select(
+        "layer", "kind", "id", "name", "geometry_type", "geometry", "lon", "lat")
+
+
+def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run all three stages into a fresh folder below the output root; the
+    outputs are listed with their row counts as read back from storage."""
+    return RF.refresh_all(spark, load_tables(spark, tables_dir), DEFAULT, work_dir(spark, "refresh"))

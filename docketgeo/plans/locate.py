@@ -79,7 +79,13 @@ def point_matches(points: DataFrame, zones_deg: DataFrame, settings: Settings) -
 def locate(tables: Tables, settings: Settings, materialize: bool = True) -> Location:
     """Stage two up to the zone assignment."""
     rows = screened(filings_with_geocodes(tables, settings), settings)
-    zones_deg = zones_in_degrees(tables, settings)
+    return locate_rows(rows, zones_in_degrees(tables, settings), settings, materialize)
+
+
+def locate_rows(rows: DataFrame, zones_deg: DataFrame, settings: Settings,
+                materialize: bool = True) -> Location:
+    """Zone assignment of screened filing rows (``case_number, date, lat,
+    lon``): the spatial work runs once per distinct point."""
     matches = point_matches(SP.distinct_points(rows), zones_deg, settings)
     if materialize:
         matches = cut_lineage(matches)

@@ -15,6 +15,7 @@ from docketgeo.functions.text import clean_census_name
 from docketgeo.operators import census as CE
 from docketgeo.operators import interpolate as IP
 from docketgeo.operators import layers as LY
+from docketgeo.operators import outlines as OL
 from docketgeo.operators import spatial as SP
 from docketgeo.session import keep_small
 from docketgeo.sources.tables import Tables
@@ -106,3 +107,33 @@ def profile_zones(tables: Tables, settings: Settings, compat: bool = False) -> D
     """Indicators for every zone of the twelve profiled layers."""
     return direct_profile(tables, settings).unionByName(
         interpolated_profile(tables, settings, compat))
+
+
+def profile_outlines(tables: Tables, settings: Settings) -> DataFrame:
+    """Outline in degrees of every profiled zone, one row per layer and id.
+
+    Direct layers take their census outlines (tracts of the profiled
+    vintage); interpolated layers take the target zones.  Features repeated
+    under one id are merged into one multipolygon.
+    """
+    direct = None
+    for layer, source in LY.DIRECT_LAYERS:
+        rows = tables.boundaries.filter(F.col("layer") == source)
+        if layer == "tract":
+            rows = rows.filter(F.col("vintage") == settings.tract_vintage_profiled)
+        part = rows.select(F.lit(layer).alias("layer"), F.col("geoid").alias("id"),
+                           "geometry", "srid")
+        direct = part if direct is None else direct.unionByName(part)
+    custom = LY.normalize_boundary_layers(tables.boundaries, settings, LY.INTERPOLATED_LAYERS)
+    both = direct.unionByName(custom.select("layer", "id", "geometry", "srid"))
+    deg = LY.in_degrees(both.filter(F.col("id").isNotNull()))
+    return OL.merge_features(deg)
+
+
+def zone_bubbles(tables: Tables, settings: Settings, profile: DataFrame | None = None) -> DataFrame:
+    """Label point of every profiled zone with its population and renter
+    households."""
+    prof = profile if profile is not None else profile_zones(tables, settings)
+    outlines = profile_outlines(tables, settings)
+    return OL.generate_bubbles(prof.select("layer", "id", "name", "pop", "rhh")
+                               .join(outlines, ["layer", "id"], "inner"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -45,12 +46,29 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared checkpoint folder for one job's files."""
+def output_root(spark: SparkSession) -> str:
+    """Folder below which jobs write their tables and state.
+
+    ``spark.docketgeo.output.dir`` when set, else the shared checkpoint
+    folder.  A single-machine session with neither gets a fresh local
+    folder; on a cluster one of the two must name shared storage.
+    """
+    conf = spark.conf.get("spark.docketgeo.output.dir", None)
+    if conf:
+        return conf
     root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    if root is not None:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        local = tempfile.mkdtemp(prefix="docketgeo-")
+        spark.sparkContext.setCheckpointDir(f"{local}/checkpoints")
+        return local
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output and state")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder below the output root for one run of one job."""
+    return f"{output_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
