@@ -24,7 +24,10 @@ from docketgeo.plans import locate as LC
 from docketgeo.plans import profile as PF
 from docketgeo.plans import statements as ST
 from docketgeo.plans import refresh as RF
+from docketgeo.session import cut_lineage as keep_small_or_cut
 from docketgeo.session import keep_small, work_dir
+from docketgeo.streaming import continuous as SC
+from docketgeo.streaming import incremental as IR
 from docketgeo.sources.tables import load_tables
 
 
@@ -611,3 +614,57 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all three stages into a fresh folder below the output root; the
     outputs are listed with their row counts as read back from storage."""
     return RF.refresh_all(spark, load_tables(spark, tables_dir), DEFAULT, work_dir(spark, "refresh"))
+
+
+# -- streams and incremental refresh -------------------------------------------------
+
+def streaming_eviction_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The claims table read as a stream to completion into a fresh sink."""
+    t = load_tables(spark, tables_dir)
+    run = work_dir(spark, "stream-extract")
+    return SC.stream_eviction_extract(spark, tables_dir, t, DEFAULT, f"{run}/sink",
+                                      f"{run}/checkpoint", glob="case_issues.parquet")
+
+
+def streaming_geocode_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The geocodes table read as a stream to completion; the report over
+    everything that arrived."""
+    t = load_tables(spark, tables_dir)
+    run = work_dir(spark, "stream-quality")
+    extract = keep_small_or_cut(LC.extract_filings(t, DEFAULT))
+    SC.stream_partials(spark, tables_dir, "address_geocodes",
+                       SC.quality_partial(extract.select("id").distinct(), DEFAULT.min_accuracy),
+                       f"{run}/state", f"{run}/checkpoint", glob="address_geocodes.parquet")
+    return SC.current_quality(spark, extract, f"{run}/state")
+
+
+def streaming_monthly_filings_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The geocodes table read as a stream to completion; the monthly
+    counts of every layer over everything that arrived."""
+    t = load_tables(spark, tables_dir)
+    run = work_dir(spark, "stream-monthly")
+    filings = keep_small_or_cut(LC.extract_filings(t, DEFAULT))
+    zones = LC.zones_in_degrees(t, DEFAULT)
+    SC.stream_partials(spark, tables_dir, "address_geocodes",
+                       SC.monthly_partial(filings, zones, DEFAULT),
+                       f"{run}/state", f"{run}/checkpoint", glob="address_geocodes.parquet")
+    return SC.current_monthly_counts(spark, f"{run}/state")
+
+
+def incremental_refresh_located_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the located table as of the median case update time, then
+    refresh it incrementally to the current tables."""
+    t = load_tables(spark, tables_dir)
+    store = work_dir(spark, "located-store")
+    snapshot = t.cases.select(F.percentile_approx("updated_at", 0.5)).first()[0]
+    IR.refresh(spark, t, DEFAULT, store, snapshot=snapshot)
+    return IR.refresh(spark, t, DEFAULT, store)
+
+
+# Streams and the incremental refresh end equal to the batch results.
+STREAMING_EVICTION_EXTRACT_SQL = EXTRACT_EVICTION_FILINGS_SQL
+STREAMING_GEOCODE_QUALITY_SQL = GEOCODE_QUALITY_REPORT_SQL
+STREAMING_MONTHLY_FILINGS_ALL_LAYERS_SQL = MONTHLY_FILINGS_ALL_LAYERS_SQL
+INCREMENTAL_REFRESH_LOCATED_FILINGS_SQL = ST.LOCATED_CTE + """
+SELECT case_number, date, lat, lon, tract_id, zip_id, council_id FROM wide
+"""

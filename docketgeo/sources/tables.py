@@ -74,6 +74,17 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def table_path(tables_dir: str, table: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{table}.parquet"
+
+
+def clean_geocodes(df: DataFrame) -> DataFrame:
+    """NaN coordinates and accuracies become null, so that a comparison such
+    as ``accuracy >= 0.85`` never accepts them."""
+    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double"))
+                           for c in ("lat", "lon", "geo_accuracy")})
+
+
 def scan_table(spark: SparkSession, tables_dir: str, table: str,
                columns: list[str] | None = None) -> DataFrame:
     """Read one table of ``tables_dir`` with its declared schema.
@@ -82,10 +93,9 @@ def scan_table(spark: SparkSession, tables_dir: str, table: str,
     comparison such as ``accuracy >= 0.85`` never accepts them.
     """
     schema = SCHEMAS[table]
-    df = spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
+    df = spark.read.schema(schema).parquet(table_path(tables_dir, table))
     if table == "address_geocodes":
-        df = df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double"))
-                             for c in ("lat", "lon", "geo_accuracy")})
+        df = clean_geocodes(df)
     if columns is not None:
         df = df.select(*columns)
     return df
