@@ -668,3 +668,11 @@ STREAMING_MONTHLY_FILINGS_ALL_LAYERS_SQL = MONTHLY_FILINGS_ALL_LAYERS_SQL
 INCREMENTAL_REFRESH_LOCATED_FILINGS_SQL = ST.LOCATED_CTE + """
 SELECT case_number, date, lat, lon, tract_id, zip_id, council_id FROM wide
 """
+
+
+def tract_target_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.tract_target_overlay(load_tables(spark, tables_dir), DEFAULT)
+
+
+def dissolve_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.dissolved_targets(load_tables(spark, tables_dir), DEFAULT)

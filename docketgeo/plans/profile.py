@@ -16,8 +16,10 @@ from docketgeo.operators import census as CE
 from docketgeo.operators import interpolate as IP
 from docketgeo.operators import layers as LY
 from docketgeo.operators import outlines as OL
+from docketgeo.operators import overlay as OV
+from docketgeo.functions import geometry as G
 from docketgeo.operators import spatial as SP
-from docketgeo.session import keep_small
+from docketgeo.session import cut_lineage, keep_small
 from docketgeo.sources.tables import Tables
 
 
@@ -35,12 +37,15 @@ def acs_wide(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def source_tracts(tables: Tables, settings: Settings) -> DataFrame:
-    return LY.in_degrees(LY.normalize_layer(tables.boundaries, LY.SOURCE_TRACTS, settings))
+    """Tracts of the profiled vintage in degrees, persisted (small, reused)."""
+    return keep_small(LY.in_degrees(LY.normalize_layer(tables.boundaries, LY.SOURCE_TRACTS,
+                                                       settings)))
 
 
 def interpolation_targets(tables: Tables, settings: Settings) -> DataFrame:
-    return LY.in_degrees(LY.normalize_boundary_layers(
-        tables.boundaries, settings, LY.INTERPOLATED_LAYERS))
+    """The eight interpolated layers in degrees, persisted."""
+    return keep_small(LY.in_degrees(LY.normalize_boundary_layers(
+        tables.boundaries, settings, LY.INTERPOLATED_LAYERS)))
 
 
 def area_weights(tables: Tables, settings: Settings) -> DataFrame:
@@ -137,3 +142,37 @@ def zone_bubbles(tables: Tables, settings: Settings, profile: DataFrame | None =
     outlines = profile_outlines(tables, settings)
     return OL.generate_bubbles(prof.select("layer", "id", "name", "pop", "rhh")
                                .join(outlines, ["layer", "id"], "inner"))
+
+
+def overlay_fragments(tables: Tables, settings: Settings) -> DataFrame:
+    """Kept boundary fragments of every tract and target intersection."""
+    tracts = source_tracts(tables, settings)
+    targets = interpolation_targets(tables, settings)
+    pairs = IP.bbox_pairs(tracts, targets, settings.cell_deg)
+    return OV.overlay_fragments(tracts, targets, pairs, settings.cell_deg,
+                                settings.broadcast_max_bytes)
+
+
+def tract_target_overlay(tables: Tables, settings: Settings) -> DataFrame:
+    """Intersection pieces with both sides' ids and names, the shared
+    geometry in degrees and its spherical area."""
+    frags = cut_lineage(overlay_fragments(tables, settings))
+    tracts = source_tracts(tables, settings).select(F.col("id").alias("tract_id"),
+                                                    F.col("name").alias("tract_name"))
+    targets = interpolation_targets(tables, settings).select(
+        "layer", F.col("id").alias("target_id"), F.col("name").alias("target_name"))
+    return (OV.pieces(frags).join(tracts.dropDuplicates(["tract_id"]), "tract_id")
+            .join(targets.dropDuplicates(["layer", "target_id"]), ["layer", "target_id"])
+            .select("layer", "target_id", "target_name", "tract_id", "tract_name", "geometry",
+                    G.area_m2(F.col("geometry")).alias("area_m2")))
+
+
+def dissolved_targets(tables: Tables, settings: Settings) -> DataFrame:
+    """Each target's pieces unioned: its outline clipped to the tracts."""
+    frags = cut_lineage(overlay_fragments(tables, settings))
+    targets = interpolation_targets(tables, settings).select(
+        "layer", F.col("id").alias("target_id"), "name")
+    return (OV.dissolve(frags).join(targets.dropDuplicates(["layer", "target_id"]),
+                                    ["layer", "target_id"])
+            .select("layer", "target_id", "name", "geometry",
+                    G.area_m2(F.col("geometry")).alias("area_m2")))
