@@ -20,6 +20,8 @@ from docketgeo.operators import spatial as SP
 from docketgeo.operators import census as CE
 from docketgeo.operators import interpolate as IP
 from docketgeo.operators import metrics as MT
+from docketgeo.operators import simplify as SI
+from docketgeo.functions import geometry as G
 from docketgeo.plans import locate as LC
 from docketgeo.plans import profile as PF
 from docketgeo.plans import statements as ST
@@ -676,3 +678,15 @@ def tract_target_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dissolve_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PF.dissolved_targets(load_tables(spark, tables_dir), DEFAULT)
+
+
+def simplify_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.simplified_outlines(load_tables(spark, tables_dir), DEFAULT)
+
+
+def repaired_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged zone repaired in degrees, with what was changed."""
+    b = load_tables(spark, tables_dir).boundaries
+    deg = b.select("layer", "vintage", LY.zone_id_any().alias("zone"),
+                   G.to_degrees(F.col("geometry"), F.col("srid")).alias("geometry"))
+    return SI.repair_report(deg, ["layer", "vintage", "zone"], DEFAULT.cell_deg)

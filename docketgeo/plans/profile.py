@@ -17,6 +17,7 @@ from docketgeo.operators import interpolate as IP
 from docketgeo.operators import layers as LY
 from docketgeo.operators import outlines as OL
 from docketgeo.operators import overlay as OV
+from docketgeo.operators import simplify as SI
 from docketgeo.functions import geometry as G
 from docketgeo.operators import spatial as SP
 from docketgeo.session import cut_lineage, keep_small
@@ -176,3 +177,8 @@ def dissolved_targets(tables: Tables, settings: Settings) -> DataFrame:
                                     ["layer", "target_id"])
             .select("layer", "target_id", "name", "geometry",
                     G.area_m2(F.col("geometry")).alias("area_m2")))
+
+
+def simplified_outlines(tables: Tables, settings: Settings, keep: float = 0.2) -> DataFrame:
+    """Profiled outlines with about ``keep`` of each layer's vertices."""
+    return SI.simplify_layer(profile_outlines(tables, settings), keep)

@@ -32,10 +32,13 @@ from docketgeo.sources.tables import Tables
 def publish_zone_files(tables: Tables, settings: Settings, folder: str,
                        prefix: str = "larkspur", profile: DataFrame | None = None,
                        outlines: DataFrame | None = None) -> dict[str, str]:
-    """Write the demographics (outline and indicators) and bubble (label
-    point, population, renter households) collections of every layer."""
+    """Write the demographics (simplified outline and indicators) and bubble
+    (label point, population, renter households) collections of every
+    layer.  Label points are placed on the full outlines, so they lie inside
+    the zone itself."""
     prof = keep_small(profile if profile is not None else PF.profile_zones(tables, settings))
-    shapes = outlines if outlines is not None else PF.profile_outlines(tables, settings)
+    shapes = outlines if outlines is not None else PF.simplified_outlines(tables, settings).select(
+        "layer", "id", "geometry")
     demo = IO.finite_or_null(prof, list(INDICATORS)).join(shapes, ["layer", "id"], "inner")
     demo_rows = demo.select(IO.published_file(prefix, "demographics", F.col("layer")).alias("file"),
                             IO.polygon_features(demo, ["id", "name", *INDICATORS]).alias("feature"))
