@@ -103,8 +103,9 @@ def direct_profile(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def interpolated_profile(tables: Tables, settings: Settings, compat: bool = False) -> DataFrame:
-    names = LY.normalize_boundary_layers(tables.boundaries, settings, LY.INTERPOLATED_LAYERS).select(
-        "layer", F.col("id").alias("target_id"), "name")
+    # Features repeated under one id are one zone; it keeps one name.
+    names = (LY.normalize_boundary_layers(tables.boundaries, settings, LY.INTERPOLATED_LAYERS)
+             .groupBy("layer", F.col("id").alias("target_id")).agg(F.min("name").alias("name")))
     return (interpolated(tables, settings, compat).join(names, ["layer", "target_id"])
             .select("layer", F.col("target_id").alias("id"), "name", *INDICATORS))
 
