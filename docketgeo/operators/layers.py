@@ -129,12 +129,44 @@ def normalize_layer(boundaries: DataFrame, spec: LayerSpec, settings: Settings)
 def normalize_boundary_layers(boundaries: DataFrame, settings: Settings,
                               specs=LOCATED_LAYERS) -> DataFrame:
     """All located layers as one zones table; the bounding box stays in the
-    layer's own units, the geometry as delivered."""
-    out = None
+    layer's own units, the geometry as delivered.
+
+    When every spec reads a different source layer, all of them come from
+    one scan with one projection (each column a CASE over the source layer);
+    otherwise the layers are normalised one by one and stacked.
+    """
+    sources = [spec.source for spec in specs]
+    if len(set(sources)) != len(sources):
+        out = None
+        for spec in specs:
+            part = normalize_layer(boundaries, spec, settings)
+            out = part if out is None else out.unionByName(part)
+        return out
+    src = F.col("layer")
+
+    def case(rule_of) -> Column:
+        expr = None
+        for spec in specs:
+            value = rule_of(spec)
+            if value is None:
+                continue
+            expr = F.when(src == spec.source, value) if expr is None else expr.when(src == spec.source, value)
+        return expr if expr is not None else F.lit(None)
+
+    keep = None
     for spec in specs:
-        part = normalize_layer(boundaries, spec, settings)
-        out = part if out is None else out.unionByName(part)
-    return out
+        cond = (src == spec.source) & (spec.keep(settings) if spec.keep is not None else F.lit(True))
+        keep = cond if keep is None else keep | cond
+    rows = boundaries.filter(src.isin(sources)).filter(keep)
+    extras = {c: case(lambda spec, c=c: spec.extras[c](settings).cast("string") if c in spec.extras else None)
+              .cast("string") for c in EXTRA_COLUMNS}
+    return rows.select(
+        case(lambda spec: F.lit(spec.label)).alias("layer"),
+        case(lambda spec: spec.id(settings).cast("string")).cast("string").alias("id"),
+        case(lambda spec: spec.name(settings).cast("string")).cast("string").alias("name"),
+        *[extras[c].alias(c) for c in EXTRA_COLUMNS],
+        "geometry", "srid",
+        *[v.alias(k) for k, v in G.bbox(F.col("geometry")).items()])
 
 
 def in_degrees(zones: DataFrame) -> DataFrame:

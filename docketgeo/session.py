@@ -113,12 +113,15 @@ def estimated_bytes(df: DataFrame, array_col: str | None = None,
 def checked_broadcast(df: DataFrame, max_bytes: int, array_col: str | None = None) -> DataFrame:
     """Broadcast ``df`` when its measured size is below ``max_bytes``.
 
-    Beyond the bound the table is returned unchanged, so the join shuffles on
-    its keys instead of shipping a copy to every task.
+    The table is persisted first, so the measuring job materialises it once
+    and the join reads the same rows.  Beyond the bound it is returned
+    unbroadcast, so the join shuffles on its keys instead of shipping a copy
+    to every task.
     """
-    if estimated_bytes(df, array_col) <= max_bytes:
-        return F.broadcast(df)
-    return df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if estimated_bytes(kept, array_col) <= max_bytes:
+        return F.broadcast(kept)
+    return kept
 
 
 _SHIPPED: set[str] = set()

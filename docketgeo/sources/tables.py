@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,11 +114,18 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
-    """Lazily open all input tables of ``tables_dir``."""
+    """Lazily open all input tables of ``tables_dir``.
+
+    The boundary and census tables are reference data of fixed size (they do
+    not grow with filings); they are persisted so that the many layers and
+    indicators read them from memory after the first scan.  The court and
+    geocode tables are scanned by each plan with its own pruned columns and
+    pushed filters.
+    """
     return Tables(
         cases=scan_table(spark, tables_dir, "court_cases"),
         issues=scan_table(spark, tables_dir, "case_issues"),
         geocodes=scan_table(spark, tables_dir, "address_geocodes"),
-        boundaries=scan_table(spark, tables_dir, "boundary_zones"),
-        census=scan_table(spark, tables_dir, "census_estimates"),
+        boundaries=scan_table(spark, tables_dir, "boundary_zones").persist(StorageLevel.MEMORY_AND_DISK),
+        census=scan_table(spark, tables_dir, "census_estimates").persist(StorageLevel.MEMORY_AND_DISK),
     )
