@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketgeo.config import Settings
@@ -111,13 +111,31 @@ def zone_id_any() -> Column:
     return F.coalesce(F.col("geoid"), F.col("district_code"), X.integer_text(F.col("tribal_utm")))
 
 
+def with_feature_key(rows: DataFrame) -> DataFrame:
+    """Add ``zkey``, a key per staged feature: a hash of the whole source
+    row and the row's number among identical copies.
+
+    Features that share an id, or even every column, stay apart; the key is
+    deterministic up to swapping identical copies, so every plan derived
+    from the same rows agrees on it and persisted indexes are reused across
+    jobs.  The window groups only identical rows, so no group is large.
+    """
+    h = F.xxhash64(*[F.col(c) for c in rows.columns])
+    copies = Window.partitionBy("_h").orderBy("_h")
+    return (rows.withColumn("_h", h)
+            .withColumn("zkey", F.xxhash64(F.col("_h"), F.row_number().over(copies)))
+            .drop("_h"))
+
+
 def normalize_layer(boundaries: DataFrame, spec: LayerSpec, settings: Settings) -> DataFrame:
     """One source layer as rows of the uniform zones schema."""
     rows = boundaries.filter(F.col("layer") == F.lit(spec.source))
     if spec.keep is not None:
         rows = rows.filter(spec.keep(settings))
     extras = {c: rule(settings).cast("string") for c, rule in spec.extras.items()}
+    rows = with_feature_key(rows)
     return rows.select(
+        "zkey",
         F.lit(spec.label).alias("layer"),
         spec.id(settings).cast("string").alias("id"),
         spec.name(settings).cast("string").alias("name"),
@@ -157,10 +175,11 @@ def normalize_boundary_layers(boundaries: DataFrame, settings: Settings,
     for spec in specs:
         cond = (src == spec.source) & (spec.keep(settings) if spec.keep is not None else F.lit(True))
         keep = cond if keep is None else keep | cond
-    rows = boundaries.filter(src.isin(sources)).filter(keep)
+    rows = with_feature_key(boundaries.filter(src.isin(sources)).filter(keep))
     extras = {c: case(lambda spec, c=c: spec.extras[c](settings).cast("string") if c in spec.extras else None)
               .cast("string") for c in EXTRA_COLUMNS}
     return rows.select(
+        "zkey",
         case(lambda spec: F.lit(spec.label)).alias("layer"),
         case(lambda spec: spec.id(settings).cast("string")).cast("string").alias("id"),
         case(lambda spec: spec.name(settings).cast("string")).cast("string").alias("name"),
@@ -178,8 +197,9 @@ def in_degrees(zones: DataFrame) -> DataFrame:
     tested separately and each contributes its own match.
     """
     g = G.clean_geometry(G.to_degrees(F.col("geometry"), F.col("srid")))
-    out = (zones.withColumn("geometry", g).withColumn("srid", F.lit(4269))
-           .withColumn("zkey", F.monotonically_increasing_id()))
+    if "zkey" not in zones.columns:
+        zones = zones.withColumn("zkey", F.xxhash64("layer", "id", "geometry", "srid"))
+    out = zones.withColumn("geometry", g).withColumn("srid", F.lit(4269))
     return out.withColumns(G.bbox(F.col("geometry")))
 
 

@@ -128,11 +128,11 @@ def profile_outlines(tables: Tables, settings: Settings) -> DataFrame:
         rows = tables.boundaries.filter(F.col("layer") == source)
         if layer == "tract":
             rows = rows.filter(F.col("vintage") == settings.tract_vintage_profiled)
-        part = rows.select(F.lit(layer).alias("layer"), F.col("geoid").alias("id"),
-                           "geometry", "srid")
+        part = LY.with_feature_key(rows).select("zkey", F.lit(layer).alias("layer"),
+                                                F.col("geoid").alias("id"), "geometry", "srid")
         direct = part if direct is None else direct.unionByName(part)
     custom = LY.normalize_boundary_layers(tables.boundaries, settings, LY.INTERPOLATED_LAYERS)
-    both = direct.unionByName(custom.select("layer", "id", "geometry", "srid"))
+    both = direct.unionByName(custom.select("zkey", "layer", "id", "geometry", "srid"))
     deg = LY.in_degrees(both.filter(F.col("id").isNotNull()))
     return OL.merge_features(deg)
 
