@@ -26,7 +26,7 @@ from docketgeo.plans import locate as LC
 from docketgeo.plans import profile as PF
 from docketgeo.plans import statements as ST
 from docketgeo.plans import refresh as RF
-from docketgeo.session import cut_lineage as keep_small_or_cut
+from docketgeo.session import cut_lineage
 from docketgeo.session import keep_small, work_dir
 from docketgeo.streaming import continuous as SC
 from docketgeo.streaming import incremental as IR
@@ -633,7 +633,7 @@ def streaming_geocode_quality(spark: SparkSession, tables_dir: str) -> DataFrame
     everything that arrived."""
     t = load_tables(spark, tables_dir)
     run = work_dir(spark, "stream-quality")
-    extract = keep_small_or_cut(LC.extract_filings(t, DEFAULT))
+    extract = cut_lineage(LC.extract_filings(t, DEFAULT))
     SC.stream_partials(spark, tables_dir, "address_geocodes",
                        SC.quality_partial(extract.select("id").distinct(), DEFAULT.min_accuracy),
                        f"{run}/state", f"{run}/checkpoint", glob="address_geocodes.parquet")
@@ -645,7 +645,7 @@ def streaming_monthly_filings_all_layers(spark: SparkSession, tables_dir: str) -
     counts of every layer over everything that arrived."""
     t = load_tables(spark, tables_dir)
     run = work_dir(spark, "stream-monthly")
-    filings = keep_small_or_cut(LC.extract_filings(t, DEFAULT))
+    filings = cut_lineage(LC.extract_filings(t, DEFAULT))
     zones = LC.zones_in_degrees(t, DEFAULT)
     SC.stream_partials(spark, tables_dir, "address_geocodes",
                        SC.monthly_partial(filings, zones, DEFAULT),

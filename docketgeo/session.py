@@ -90,7 +90,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def keep_small(df: DataFrame) -> DataFrame:
-    """Persist a small table derived from reference data and read several times.
+    """Persist a small table derived from the boundary or census tables and read several times.
 
     A lost block is recomputed from the small input it came from, so no
     checkpoint is needed.

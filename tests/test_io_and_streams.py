@@ -45,14 +45,17 @@ def test_geojson_round_trip(spark, scratch_dir):
 
 
 def _split_table(spark, tables_dir, table, folder, parts):
-    """Write a table as ``parts`` files, rows dealt by a hash of all columns."""
+    """Write a table as ``parts`` single-file folders, rows dealt by a hash
+    of all columns; returns the path of each part's one data file."""
     df = spark.read.parquet(table_path(tables_dir, table))
     bucket = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    files = []
     for i in range(parts):
-        df.filter(bucket == i).coalesce(1).write.mode("overwrite").parquet(f"{folder}/tmp{i}")
-        name = [f for f in os.listdir(f"{folder}/tmp{i}") if f.endswith(".parquet")][0]
-        shutil.move(f"{folder}/tmp{i}/{name}", f"{folder}/part{i}.parquet")
-        shutil.rmtree(f"{folder}/tmp{i}")
+        out = f"{folder}/part{i}"
+        df.filter(bucket == i).coalesce(1).write.parquet(out)
+        name = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        files.append(f"{out}/{name}")
+    return files
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark):
@@ -61,17 +64,17 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     work = tempfile.mkdtemp(prefix="stream-test-")
     staging, source = f"{work}/staging", f"{work}/source"
     os.makedirs(source)
-    _split_table(spark, tables_dir, "address_geocodes", staging, 3)
+    parts = _split_table(spark, tables_dir, "address_geocodes", staging, 3)
     filings = LC.extract_filings(t, DEFAULT)
     zones = LC.zones_in_degrees(t, DEFAULT)
     partial = SC.monthly_partial(filings, zones, DEFAULT)
     # First run sees one file; the second, restarted on the same checkpoint,
     # sees the rest, including the file the first run already counted.
-    shutil.copy(f"{staging}/part0.parquet", source)
+    shutil.copy(parts[0], f"{source}/geocodes0.parquet")
     SC.stream_partials(spark, source, "address_geocodes", partial, f"{work}/state",
                        f"{work}/checkpoint", files_per_trigger=1)
     for i in (1, 2):
-        shutil.copy(f"{staging}/part{i}.parquet", source)
+        shutil.copy(parts[i], f"{source}/geocodes{i}.parquet")
     SC.stream_partials(spark, source, "address_geocodes", partial, f"{work}/state",
                        f"{work}/checkpoint", files_per_trigger=1)
     got = SC.current_monthly_counts(spark, f"{work}/state")
@@ -84,10 +87,10 @@ def test_extract_stream_restart(spark):
     work = tempfile.mkdtemp(prefix="stream-extract-")
     staging, source = f"{work}/staging", f"{work}/source"
     os.makedirs(source)
-    _split_table(spark, tables_dir, "case_issues", staging, 2)
-    shutil.copy(f"{staging}/part0.parquet", source)
+    parts = _split_table(spark, tables_dir, "case_issues", staging, 2)
+    shutil.copy(parts[0], f"{source}/claims0.parquet")
     SC.stream_eviction_extract(spark, source, t, DEFAULT, f"{work}/sink", f"{work}/ckpt")
-    shutil.copy(f"{staging}/part1.parquet", source)
+    shutil.copy(parts[1], f"{source}/claims1.parquet")
     got = SC.stream_eviction_extract(spark, source, t, DEFAULT, f"{work}/sink", f"{work}/ckpt")
     assert _same(got, LC.extract_filings(t, DEFAULT))
 
