@@ -157,6 +157,19 @@ def on_boundary(px: Column, py: Column, es: Column) -> Column:
     return F.exists(es, lambda e: on_edge(px, py, e))
 
 
+def point_status(px: Column, py: Column, es: Column) -> Column:
+    """One pass over the edges: struct of ``on`` (the point lies on an edge)
+    and ``odd`` (the ray towards +x crosses an odd number of edges)."""
+    def step(acc, e):
+        straddles = (e["y1"] > py) != (e["y2"] > py)
+        x_at = e["x1"] + (py - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])
+        crosses = straddles & (px < x_at)
+        return F.struct((acc["on"] | on_edge(px, py, e)).alias("on"),
+                        (acc["odd"] != F.coalesce(crosses, F.lit(False))).alias("odd"))
+    start = F.struct(F.lit(False).alias("on"), F.lit(False).alias("odd"))
+    return F.aggregate(es, start, step)
+
+
 def inside_by_parity(px: Column, py: Column, es: Column) -> Column:
     """Even-odd rule over all rings, so holes and islands need no special case."""
     return (crossings(px, py, es) % 2) == 1

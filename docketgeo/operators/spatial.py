@@ -72,12 +72,13 @@ def classify_points(points: DataFrame, index: DataFrame, cell: float,
                                 "cy": G.cell_of(F.col("lat"), cell)})
     px, py = F.col("lon"), F.col("lat")
     cand = keyed.join(idx, ["cx", "cy"], "inner")
-    boundary = ~F.col("full") & G.on_boundary(px, py, F.col("edges"))
-    parity = F.col("full") | G.inside_by_parity(px, py, F.col("edges"))
-    return (cand.withColumn("boundary", boundary)
+    status = cand.withColumn("st", G.point_status(px, py, F.col("edges")))
+    boundary = ~F.col("full") & F.col("st.on")
+    parity = F.col("full") | F.col("st.odd")
+    return (status.withColumn("boundary", boundary)
             .withColumn("interior", ~F.col("boundary") & parity)
             .filter(F.col("boundary") | F.col("interior"))
-            .drop("cx", "cy", "edges", "full"))
+            .drop("cx", "cy", "edges", "full", "st"))
 
 
 def distinct_points(rows: DataFrame) -> DataFrame:
