@@ -36,6 +36,8 @@ from docketgeo.sources.tables import load_tables
 # -- stage one -----------------------------------------------------------------
 
 def small_claims_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases of the district and case type filed from the start date to the end of the last
+    complete month; district and type match exactly."""
     t = load_tables(spark, tables_dir)
     s = DEFAULT
     return FL.filter_cases(t.cases, s.district, s.case_type, s.start, s.as_of)
@@ -49,6 +51,8 @@ WHERE district = 'LARKSPUR' AND case_type = 'SC'
 
 
 def eviction_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims whose description contains RENT, FORCI, EVICT or DETAIN, case-sensitively anywhere
+    in the text."""
     t = load_tables(spark, tables_dir)
     return FL.filter_eviction_issues(t.issues).select(
         "issue_id", "case_id", "seq", "description", "disposition")
@@ -61,6 +65,8 @@ WHERE regexp_matches(description, 'RENT|FORCI|EVICT|DETAIN')
 
 
 def extract_eviction_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage one: the selected cases joined to their eviction claims, one row per case and claim.
+
     return LC.extract_filings(load_tables(spark, tables_dir), DEFAULT)
 
 
@@ -68,6 +74,8 @@ EXTRACT_EVICTION_FILINGS_SQL = "WITH " + ST.EXTRACT_CTE + " SELECT * FROM extrac
 
 
 def usable_geocodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geocode rows with a latitude and an accuracy at or above the cut-off (NaN counts as
+    missing)."""
     t = load_tables(spark, tables_dir)
     return FL.filter_geocodes(t.geocodes, DEFAULT.min_accuracy).select(
         "case_ref", "lat", "lon", "geo_accuracy", "geocoder", "geocoded_at")
@@ -80,6 +88,7 @@ WHERE lat IS NOT NULL AND NOT isnan(lat) AND geo_accuracy >= 0.85 AND NOT isnan(
 
 
 def filings_with_geocodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract rows joined to every geocode of their case; the case id is replaced by its MD5."""
     return LC.filings_with_geocodes(load_tables(spark, tables_dir), DEFAULT)
 
 
@@ -89,6 +98,8 @@ SELECT case_number, date, issue_id, description, lat, lon, geo_accuracy FROM joi
 
 
 def geocode_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined filing rows lacking a latitude or with poor accuracy, before screening, as counts
+    and percents."""
     t = load_tables(spark, tables_dir)
     joined = FL.join_geocodes(LC.extract_filings(t, DEFAULT), t.geocodes)
     return FL.geocode_quality(joined, DEFAULT.min_accuracy)
@@ -105,6 +116,8 @@ FROM c
 
 
 def accuracy_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirty equal-width bins of geocode accuracy between its minimum and maximum, flagged
+    against the cut-off."""
     t = load_tables(spark, tables_dir)
     return FL.accuracy_histogram(t.geocodes, 30, DEFAULT.min_accuracy)
 
@@ -127,6 +140,7 @@ FROM b
 
 
 def geocode_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per filing month, joined filing rows and those with a usable geocode."""
     rows = LC.filings_with_geocodes(load_tables(spark, tables_dir), DEFAULT)
     return FL.geocode_coverage_by_month(rows, DEFAULT.min_accuracy)
 
@@ -141,12 +155,16 @@ FROM joined GROUP BY ALL
 
 
 def approx_accuracy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate accuracy quantiles per geocoder from mergeable sketches (rank error under 1%).
+
     return FL.accuracy_quantiles(load_tables(spark, tables_dir).geocodes)
 
 
 # -- boundary layers -------------------------------------------------------------
 
 def normalize_boundary_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve located layers as one zones table: layer, id, name, reference system and
+    bounding box."""
     t = load_tables(spark, tables_dir)
     return LY.normalize_boundary_layers(t.boundaries, DEFAULT).select(
         "layer", "id", "name", "srid", "xmin", "ymin", "xmax", "ymax")
@@ -163,6 +181,7 @@ FROM zones
 
 
 def incorporated_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places that are not census-designated places."""
     return LY.incorporated_places(load_tables(spark, tables_dir).boundaries)
 
 
@@ -173,6 +192,7 @@ WHERE layer = 'place' AND NOT contains(namelsad, 'CDP')
 
 
 def place_designations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each place's municipal designation, the first 'city' or 'town' in its long name."""
     return LY.place_designations(load_tables(spark, tables_dir).boundaries)
 
 
@@ -183,6 +203,7 @@ FROM boundary_zones WHERE layer = 'place'
 
 
 def county_display_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County names in title case, ending in ' County' once."""
     return LY.county_display_names(load_tables(spark, tables_dir).boundaries)
 
 
@@ -196,6 +217,8 @@ SELECT geoid, CASE WHEN tc LIKE '%County' THEN tc ELSE tc || ' County' END AS di
 
 
 def tribal_area_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tribal area names title-cased with small words lowered and the recurring misspelling fixed.
+
     return LY.tribal_area_names(load_tables(spark, tables_dir).boundaries)
 
 
@@ -205,6 +228,7 @@ FROM boundary_zones WHERE layer = 'tribal'
 
 
 def zones_in_common_crs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex of every zone in degrees on one reference system, positions kept."""
     return LY.zones_in_common_crs(load_tables(spark, tables_dir).boundaries)
 
 
@@ -224,12 +248,14 @@ FROM v
 
 
 def zone_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area of every zone on the sphere in square metres, holes subtracted and islands added."""
     return LY.zone_areas(load_tables(spark, tables_dir).boundaries)
 
 
 # -- stage two: location -----------------------------------------------------------
 
 def filings_in_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screened filing rows whose point lies strictly inside the study county."""
     t = load_tables(spark, tables_dir)
     rows = LC.screened(LC.filings_with_geocodes(t, DEFAULT), DEFAULT)
     area = LC.study_area(LC.zones_in_degrees(t, DEFAULT))
@@ -244,6 +270,7 @@ JOIN matches m ON m.px = s.lon AND m.py = s.lat AND m.interior
 
 
 def filings_outside_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screened filing rows inside, on the boundary of and outside the study county."""
     t = load_tables(spark, tables_dir)
     rows = LC.screened(LC.filings_with_geocodes(t, DEFAULT), DEFAULT)
     area = LC.study_area(LC.zones_in_degrees(t, DEFAULT))
@@ -259,6 +286,7 @@ FROM screened s LEFT JOIN matches m ON m.px = s.lon AND m.py = s.lat
 
 
 def point_zone_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Left spatial join of geocoded points to the tracts containing or touching them."""
     t = load_tables(spark, tables_dir)
     pts = t.geocodes.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "case_ref", "lat", "lon")
@@ -275,6 +303,7 @@ LEFT JOIN matches m ON m.px = g.lon AND m.py = g.lat
 
 
 def locate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage two: screened filing rows inside the county with the zones of all twelve layers."""
     return LC.locate(load_tables(spark, tables_dir), DEFAULT).wide()
 
 
@@ -282,6 +311,7 @@ LOCATE_FILINGS_SQL = ST.LOCATED_CTE + " SELECT * FROM wide"
 
 
 def monthly_filings_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The public download: located rows per zone, year and month for every layer, ordered."""
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return RU.order_download(RU.monthly_counts_all_layers(loc.rows, loc.weights()))
 
@@ -294,6 +324,7 @@ FROM d WHERE NAME IS NOT NULL GROUP BY ALL
 
 
 def yearly_filings_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located rows per zone and year for every layer."""
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     counts = RU.monthly_counts_all_layers(loc.rows, loc.weights(), by_month=False)
     return RU.order_download(counts, by_month=False)
@@ -306,6 +337,7 @@ FROM d WHERE NAME IS NOT NULL GROUP BY ALL
 
 
 def monthly_distinct_cases_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cases per zone, year and month for every layer."""
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return RU.monthly_distinct_cases(loc.rows, loc.matches)
 
@@ -318,11 +350,13 @@ FROM d WHERE NAME IS NOT NULL GROUP BY ALL
 
 
 def approx_distinct_cases_by_zone_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct cases per zone and month; small groups are counted exactly."""
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return RU.approx_distinct_cases(loc.rows, loc.matches)
 
 
 def unmatched_filings_by_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per layer, located rows and those that fall in no zone of the layer."""
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return RU.unmatched_by_layer(loc.rows, loc.matches)
 
@@ -338,6 +372,7 @@ FROM labels l LEFT JOIN d ON d.Geography = l.Geography GROUP BY l.Geography
 # -- stage three: census profile ----------------------------------------------------
 
 def acs_wide_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census estimates pivoted to one row per zone with one column per variable alias."""
     return PF.acs_wide(load_tables(spark, tables_dir), DEFAULT)
 
 
@@ -345,6 +380,7 @@ ACS_WIDE_BY_ZONE_SQL = "WITH " + ST.ACS_WIDE_CTE + " SELECT * FROM acs"
 
 
 def direct_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen indicators of every zone with published estimates."""
     return CE.direct_indicators(PF.acs_wide(load_tables(spark, tables_dir), DEFAULT))
 
 
@@ -352,6 +388,7 @@ DIRECT_INDICATORS_SQL = "WITH " + ST.DIRECT_CTE + " SELECT * FROM direct"
 
 
 def clean_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short display names of census zones."""
     t = load_tables(spark, tables_dir)
     return CE.clean_zone_names(t.census, DEFAULT.acs_year, DEFAULT.tract_name_suffix)
 
@@ -368,6 +405,7 @@ FROM census_estimates WHERE year = 2019
 
 
 def zones_touching_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole place and zip zones sharing at least one point with the study county."""
     return PF.county_touching(load_tables(spark, tables_dir), DEFAULT).select(
         F.when(F.col("layer") == "zcta", "zcta").otherwise(F.col("layer")).alias("layer"),
         F.col("id").alias("geoid"), F.col("name").alias("namelsad"))
@@ -379,30 +417,36 @@ SELECT layer, id AS geoid, name AS namelsad FROM touching_zones
 
 
 def area_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each tract's area lying in each target zone of the interpolated layers."""
     return PF.area_weights(load_tables(spark, tables_dir), DEFAULT)
 
 
 def apportioned_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tract count estimates split onto target zones by area weight, rounded per piece."""
     return PF.apportioned(load_tables(spark, tables_dir), DEFAULT).select(
         "layer", "target_id", "tract_id", "tot_pop", "pop_bp", "pop_u18", "bp_u18", "rohh",
         "thh", "rcb", "as_pop", "bl_pop", "wh_pop", "his_pop")
 
 
 def interpolate_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area-weighted indicators of the interpolated layers."""
     return PF.interpolated(load_tables(spark, tables_dir), DEFAULT)
 
 
 def interpolate_demographics_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interpolated rent-burden and Asian shares with the original publication's formulas."""
     return PF.interpolated(load_tables(spark, tables_dir), DEFAULT, compat=True).select(
         "layer", "target_id", "pop", "rb", "pca")
 
 
 def interpolation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per interpolated layer, the tract population its zones receive and its share."""
     t = load_tables(spark, tables_dir)
     return IP.coverage(PF.interpolated(t, DEFAULT), PF.tract_estimates(t, DEFAULT))
 
 
 def profile_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage three: indicators of every zone of the twelve profiled layers."""
     return PF.profile_zones(load_tables(spark, tables_dir), DEFAULT)
 
 
@@ -415,6 +459,7 @@ def _zip_rate(t, loc) -> DataFrame:
 
 
 def monthly_filings_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located rows per tract, year and month."""
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     counts = RU.monthly_counts_all_layers(loc.rows, loc.weights())
     return counts.filter(F.col("layer_rank") == 2).select("NAME", "year", "month", "tot_evic")
@@ -428,6 +473,7 @@ FROM wide WHERE tract_id IS NOT NULL GROUP BY ALL
 
 
 def filings_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located rows per council district from 2023 on."""
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return MT.filings_by_zone(loc.rows, loc.weights(), "council_id", dt.date(2023, 1, 1))
 
@@ -439,6 +485,7 @@ WHERE council_id IS NOT NULL AND date >= DATE '2023-01-01' GROUP BY ALL
 
 
 def filing_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings per thousand renter households for every profiled zip area."""
     t = load_tables(spark, tables_dir)
     return _zip_rate(t, LC.locate(t, DEFAULT))
 
@@ -455,6 +502,7 @@ rate AS (SELECT p.id, coalesce(e.ef, 0) AS ef, p.rhh, 1000.0 * coalesce(e.ef, 0)
 
 
 def highest_filing_rate_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten zip areas with the highest filing rate."""
     t = load_tables(spark, tables_dir)
     return MT.top_rates(_zip_rate(t, LC.locate(t, DEFAULT)), 10)
 
@@ -474,6 +522,7 @@ FROM rate WHERE efr IS NOT NULL ORDER BY rank LIMIT 10
 
 
 def zone_dashboard_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per profiled zip area: filings, rate and the main indicators."""
     t = load_tables(spark, tables_dir)
     profile = PF.profile_zones(t, DEFAULT).filter(F.col("layer") == "zcta")
     rate = _zip_rate(t, LC.locate(t, DEFAULT)).drop("rhh")
@@ -497,6 +546,7 @@ FROM zprof p JOIN rate r ON r.id = p.id
 
 
 def rolling_daily_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 7- and 30-day mean daily filings per zip area, empty days counting as zero."""
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return MT.rolling_daily_average(MT.daily_counts(loc.rows, loc.weights(), "zip_id"),
                                     DEFAULT.cutoff)
@@ -515,21 +565,26 @@ FROM filled
 
 
 def choropleth_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five equal-width colour classes per layer and metric between the 1st and 99th percentiles.
+
     long = MT.unpivot_metrics(PF.profile_zones(load_tables(spark, tables_dir), DEFAULT))
     return MT.choropleth_classes(long, MT.class_bounds(long))
 
 
 def approx_choropleth_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate class bounds per layer and metric from quantile sketches."""
     long = MT.unpivot_metrics(PF.profile_zones(load_tables(spark, tables_dir), DEFAULT))
     return MT.class_bounds(long, exact=False)
 
 
 def zone_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long table of zone, metric, value and display kind for the dashboard."""
     t = load_tables(spark, tables_dir)
     return MT.zone_metrics(PF.profile_zones(t, DEFAULT), _zip_rate(t, LC.locate(t, DEFAULT)), "zcta")
 
 
 def zone_filing_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points in a tract shared by at least fifty cases, with rows and cases."""
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
     return MT.hotspots(loc.rows, loc.weights(), "tract_id", 50)
 
@@ -541,6 +596,7 @@ FROM wide WHERE tract_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT case_num
 
 
 def preview_located_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 5,000 located rows in a fixed order, for a map preview."""
     return RU.preview(LC.locate(load_tables(spark, tables_dir), DEFAULT).wide(), 5000).select(
         "case_number", "date", "lat", "lon", "tract_id")
 
@@ -554,6 +610,7 @@ LIMIT 5000
 
 
 def multi_zone_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per layer, screened points inside the county matching no zone or several zones."""
     t = load_tables(spark, tables_dir)
     pts = FL.filter_geocodes(t.geocodes, DEFAULT.min_accuracy).filter(F.col("lon").isNotNull())
     matches = LC.point_matches(SP.distinct_points(pts), LC.zones_in_degrees(t, DEFAULT), DEFAULT)
@@ -578,6 +635,7 @@ FROM layers l LEFT JOIN per ON per.layer = l.layer
 
 
 def zone_counts_by_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones per layer in the located join and in the profile."""
     t = load_tables(spark, tables_dir)
     joined = LY.normalize_boundary_layers(t.boundaries, DEFAULT).groupBy("layer").agg(
         F.count(F.lit(1)).alias("n_joined"))
@@ -592,6 +650,7 @@ def zone_counts_by_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- outlines and publication -------------------------------------------------------
 
 def zone_bubbles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A label point inside every profiled zone, with population and renter households."""
     return PF.zone_bubbles(load_tables(spark, tables_dir), DEFAULT)
 
 
@@ -673,14 +732,19 @@ SELECT case_number, date, lat, lon, tract_id, zip_id, council_id FROM wide
 
 
 def tract_target_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intersection pieces of tracts with target zones, with both sides' names and the shared
+    geometry."""
     return PF.tract_target_overlay(load_tables(spark, tables_dir), DEFAULT)
 
 
 def dissolve_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each target's pieces unioned into one outline, clipped to the tracts' extent."""
     return PF.dissolved_targets(load_tables(spark, tables_dir), DEFAULT)
 
 
 def simplify_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiled outlines with about a fifth of each layer's vertices, shared borders kept shared.
+
     return PF.simplified_outlines(load_tables(spark, tables_dir), DEFAULT)
 
 
