@@ -65,8 +65,7 @@ WHERE regexp_matches(description, 'RENT|FORCI|EVICT|DETAIN')
 
 
 def extract_eviction_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage one: the selected cases joined to their eviction claims, one row per case and claim.
-
+    """Stage one: the selected cases joined to their eviction claims, one row per case and claim."""
     return LC.extract_filings(load_tables(spark, tables_dir), DEFAULT)
 
 
@@ -155,8 +154,7 @@ FROM joined GROUP BY ALL
 
 
 def approx_accuracy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate accuracy quantiles per geocoder from mergeable sketches (rank error under 1%).
-
+    """Approximate accuracy quantiles per geocoder from mergeable sketches (rank error under 1%)."""
     return FL.accuracy_quantiles(load_tables(spark, tables_dir).geocodes)
 
 
@@ -217,8 +215,7 @@ SELECT geoid, CASE WHEN tc LIKE '%County' THEN tc ELSE tc || ' County' END AS di
 
 
 def tribal_area_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tribal area names title-cased with small words lowered and the recurring misspelling fixed.
-
+    """Tribal area names title-cased with small words lowered and the recurring misspelling fixed."""
     return LY.tribal_area_names(load_tables(spark, tables_dir).boundaries)
 
 
@@ -565,8 +562,7 @@ FROM filled
 
 
 def choropleth_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five equal-width colour classes per layer and metric between the 1st and 99th percentiles.
-
+    """Five equal-width colour classes per layer and metric between the 1st and 99th percentiles."""
     long = MT.unpivot_metrics(PF.profile_zones(load_tables(spark, tables_dir), DEFAULT))
     return MT.choropleth_classes(long, MT.class_bounds(long))
 
@@ -743,8 +739,7 @@ def dissolve_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def simplify_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profiled outlines with about a fifth of each layer's vertices, shared borders kept shared.
-
+    """Profiled outlines with about a fifth of each layer's vertices, shared borders kept shared."""
     return PF.simplified_outlines(load_tables(spark, tables_dir), DEFAULT)
 
 
