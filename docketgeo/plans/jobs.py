@@ -450,7 +450,7 @@ def profile_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- dashboard measures ------------------------------------------------------------
 
 def _zip_rate(t, loc) -> DataFrame:
-    profile = PF.profile_zones(t, DEFAULT).filter(F.col("layer") == "zcta")
+    profile = PF.profile_zones(t, DEFAULT, layers=("zcta",))
     filings = MT.filings_by_zone(loc.rows, loc.weights(), "zip_id", DEFAULT.start)
     return MT.filing_rate(profile, filings)
 
@@ -521,7 +521,7 @@ FROM rate WHERE efr IS NOT NULL ORDER BY rank LIMIT 10
 def zone_dashboard_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profiled zip area: filings, rate and the main indicators."""
     t = load_tables(spark, tables_dir)
-    profile = PF.profile_zones(t, DEFAULT).filter(F.col("layer") == "zcta")
+    profile = PF.profile_zones(t, DEFAULT, layers=("zcta",))
     rate = _zip_rate(t, LC.locate(t, DEFAULT)).drop("rhh")
     return profile.join(rate, "id", "left").select(
         "id", "name", "pop", "pvr", "prh", "rhh", "mgr", "rb",

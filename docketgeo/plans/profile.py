@@ -73,19 +73,25 @@ def _zones_of(tables: Tables, settings: Settings, source: str) -> DataFrame:
     return keep_small(LY.in_degrees(LY.normalize_layer(tables.boundaries, spec, settings)))
 
 
-def county_touching(tables: Tables, settings: Settings) -> DataFrame:
+def county_touching(tables: Tables, settings: Settings,
+                    layers: tuple[str, ...] = ("place", "zcta")) -> DataFrame:
     """Place and zip zones sharing at least one point with the study county."""
     county = _zones_of(tables, settings, "county").filter(F.col("id") == settings.county_geoid)
-    zones = _zones_of(tables, settings, "place").unionByName(_zones_of(tables, settings, "zcta"))
+    zones = None
+    for layer in layers:
+        part = _zones_of(tables, settings, layer)
+        zones = part if zones is None else zones.unionByName(part)
     return SP.zones_intersecting(keep_small(zones), county, settings.cell_deg,
                                  settings.broadcast_max_bytes)
 
 
-def direct_profile(tables: Tables, settings: Settings) -> DataFrame:
+def direct_profile(tables: Tables, settings: Settings,
+                   layers: tuple[str, ...] = ("county", "tract", "place", "zcta")) -> DataFrame:
     """Indicators of the county, its tracts, and the places and zip areas
-    that touch it (census-designated places left out)."""
+    that touch it (census-designated places left out), for ``layers``."""
     ind = CE.direct_indicators(acs_wide(tables, settings))
-    touching = county_touching(tables, settings).select(
+    touching = county_touching(tables, settings,
+                               tuple(l for l in ("place", "zcta") if l in layers) or ("zcta",)).select(
         F.col("layer").alias("geography"), F.col("id"))
     tracts = (tables.boundaries.filter((F.col("layer") == "tract")
                                        & (F.col("vintage") == settings.tract_vintage_profiled))
@@ -95,7 +101,10 @@ def direct_profile(tables: Tables, settings: Settings) -> DataFrame:
     place = (ind.filter(~F.col("name").contains("CDP"))
              .join(touching.filter(F.col("geography") == "place"), ["geography", "id"], "left_semi"))
     zcta = ind.join(touching.filter(F.col("geography") == "zcta"), ["geography", "id"], "left_semi")
-    out = county.unionByName(tract).unionByName(place).unionByName(zcta)
+    parts = {"county": county, "tract": tract, "place": place, "zcta": zcta}
+    out = None
+    for layer in layers:
+        out = parts[layer] if out is None else out.unionByName(parts[layer])
     return out.select(F.col("geography").alias("layer"), "id",
                       clean_census_name(F.col("geography"), F.col("name"),
                                         settings.tract_name_suffix).alias("name"),
@@ -110,8 +119,15 @@ def interpolated_profile(tables: Tables, settings: Settings, compat: bool = Fals
             .select("layer", F.col("target_id").alias("id"), "name", *INDICATORS))
 
 
-def profile_zones(tables: Tables, settings: Settings, compat: bool = False) -> DataFrame:
-    """Indicators for every zone of the twelve profiled layers."""
+DIRECT = ("county", "tract", "place", "zcta")
+
+
+def profile_zones(tables: Tables, settings: Settings, compat: bool = False,
+                  layers: tuple[str, ...] | None = None) -> DataFrame:
+    """Indicators for every zone of the twelve profiled layers, or of the
+    direct ``layers`` only (no interpolation runs then)."""
+    if layers is not None and all(l in DIRECT for l in layers):
+        return direct_profile(tables, settings, layers)
     return direct_profile(tables, settings).unionByName(
         interpolated_profile(tables, settings, compat))
 
