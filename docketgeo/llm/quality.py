@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +119,12 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def learn(stats: DataFrame, labels: DataFrame) -> Discriminant | None:
+    """Fit to the labelled documents among ``stats`` that are not held out."""
+    marks = labels.filter("quality in (0, 1)").select(F.col("doc_id").cast("long"), F.col("quality").alias("good"))
+    return fit(stats.join(marks, "doc_id").filter(~is_held_out(F.col("doc_id"))))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Score every document by a discriminant fitted to the labelled ones that are not held out.
 
@@ -130,8 +137,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     An empty table gives no rows.
     """
     stats = materialise(document_statistics(docs))
-    marks = labels.filter("quality in (0, 1)").select(F.col("doc_id").cast("long"), F.col("quality").alias("good"))
-    model = fit(stats.join(marks, "doc_id").filter(~is_held_out(F.col("doc_id"))))
+    model = learn(stats, labels)
 
     def run(batch: pa.RecordBatch) -> dict[str, object]:
         n = batch.num_rows
@@ -143,6 +149,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` would predict to be good, with all columns."""
+    model = learn(document_statistics(docs), labels)
+    if model is None:
+        return docs
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        x = np.array([statistics((t or "").encode()) for t in texts], float).reshape(len(texts), -1)
+        return pd.Series(model.probability(x) >= threshold)
+
+    return docs.filter(good("text"))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels table."""
     return score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

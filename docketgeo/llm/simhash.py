@@ -81,6 +81,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
         "doc_id", "fp", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each near-duplicate group, once, with all columns."""
+    first = near_duplicates(docs, shingle_words, max_bits).filter("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"))
