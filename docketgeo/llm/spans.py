@@ -1 +1,232 @@
-def repeated_passages(spark, tables_dir): raise NotImplementedError
+"""Removal of long passages that occur more than once in a corpus."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from docketgeo.llm.bwt import repeated_windows
+from docketgeo.llm.common import map_batches, materialise, read_table, utf8
+from docketgeo.session import cut_lineage, ship_package
+
+#: A document: its id and a hash of its text, which tells rows with one id apart.
+KEY = ["doc_id", "text_hash"]
+_CHUNK = 1 << 20  # bytes of a long text that are hashed at once
+_PLACE = np.uint64((1 << 21) - 1)
+_FACTORS = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
+                                   0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3, 0x9E3779B97F4A7C15)]
+
+
+def gram_hashes(text: np.ndarray, gram: int) -> np.ndarray:
+    """A 64-bit hash of the ``gram`` bytes from each place, joined from hashes of half the length."""
+    size, powers = 1, {1: text.astype(np.uint64) + _FACTORS[7]}
+    while size * 2 <= gram:
+        half = powers[size]
+        joined = half[:-size] * _FACTORS[size.bit_length() % 7] + half[size:]
+        size *= 2
+        powers[size] = joined ^ (joined >> np.uint64(29))
+    out, done = powers[size], size
+    while done < gram:
+        size = 1 << ((gram - done).bit_length() - 1)
+        n = len(text) - done - size + 1
+        out = out[:n] * _FACTORS[6] + powers[size][done:done + n]
+        out ^= out >> np.uint64(31)
+        done += size
+    return out * _FACTORS[0]
+
+
+def window_runs(text: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows of ``length`` bytes that share their smallest gram.
+
+    Returns each run's key (the hash of that gram), first place and number of
+    windows.  The key depends on a window's bytes alone, so equal windows have
+    equal keys wherever they stand.
+    """
+    width = length - gram + 1
+    keys, starts, counts = [], [], []
+    for offset in range(0, len(text) - length + 1, _CHUNK):
+        hashes = gram_hashes(np.frombuffer(text[offset:offset + _CHUNK + length - 1], np.uint8), gram)
+        least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)  # the leftmost of equal ones
+        size = 1
+        while size * 2 <= width:
+            least = np.minimum(least[:-size], least[size:])
+            size *= 2
+        least = np.minimum(least[:len(least) - (width - size)], least[width - size:])
+        cut = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+        keys.append(hashes[(least[cut] & _PLACE).astype(np.int64)].view(np.int64))
+        starts.append(cut + offset)
+        counts.append(np.diff(cut, append=len(least)))
+    if not keys:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    return np.concatenate(keys), np.concatenate(starts), np.concatenate(counts)
+
+
+def _runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """One row per run of windows of every text."""
+    ship_package(texts.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = utf8(batch.column("text"))
+            for at in range(0, len(bodies), 500):
+                found = [window_runs(t, length, gram) for t in bodies[at:at + 500]]
+                rows = np.repeat(np.arange(at, at + len(found)), [len(f[0]) for f in found])
+                columns = [np.concatenate(c) for c in zip(*found)]
+                yield pa.RecordBatch.from_pydict({
+                    **{k: batch.column(k).take(pa.array(rows)) for k in KEY}, "key": columns[0],
+                    "start": columns[1].astype(np.int32), "windows": columns[2].astype(np.int32)})
+
+    return texts.mapInArrow(run, "doc_id long, text_hash long, key long, start int, windows int")
+
+
+def _pieces(hits: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """``hits`` with the bytes that their windows cover."""
+    listed = hits.groupBy(*KEY).agg(F.collect_list(F.struct("key", "start", "windows")).alias("runs"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(utf8(batch.column("text"))):
+                runs = batch.column("runs").slice(i, 1).flatten()
+                start = runs.field("start").to_numpy(zero_copy_only=False)
+                end = start + runs.field("windows").to_numpy(zero_copy_only=False) + length - 1
+                yield pa.RecordBatch.from_pydict({
+                    **{k: pa.array([batch.column(k)[i].as_py()] * len(runs), pa.int64()) for k in KEY},
+                    "key": runs.field("key"), "start": runs.field("start"),
+                    "piece": pa.array([text[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())})
+
+    return texts.join(listed, KEY).select(*KEY, "text", "runs").mapInArrow(
+        run, "doc_id long, text_hash long, key long, start int, piece binary")
+
+
+def _repeats(pieces: DataFrame, groups: int, length: int) -> DataFrame:
+    """Byte ranges (``a``, ``b``) of windows that occur twice or more among ``pieces``."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        pieces = table.column("piece").to_pylist()
+        numbers: dict[bytes, int] = {}
+        which = np.array([numbers.setdefault(p, len(numbers)) for p in pieces])
+        found = repeated_windows(list(numbers), np.bincount(which), length)
+        ranges = []
+        for flags in found:
+            edge = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
+            ranges.append((edge[::2], edge[1::2] + length - 1))
+        rows = np.repeat(np.arange(len(which)), [len(ranges[k][0]) for k in which])
+        start = table.column("start").to_numpy().astype(np.int64)[rows]
+        out = [np.concatenate([ranges[k][j] for k in which]).astype(np.int64) + start for j in (0, 1)]
+        return pa.table({**{k: table.column(k).take(pa.array(rows)) for k in KEY}, "a": out[0], "b": out[1]})
+
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(groups)))
+    return dealt.groupBy("part").applyInArrow(run, "doc_id long, text_hash long, a long, b long")
+
+
+def _equal_windows(texts: DataFrame, length: int) -> DataFrame:
+    """Ranges of windows with equal 128-bit hashes, counted one by one.
+
+    For texts full of passages that too many others share: counts are summed
+    before the shuffle, so no number of copies is too large.
+    """
+    import xxhash
+
+    def run(batch: pa.RecordBatch) -> dict[str, object]:
+        return {**{k: batch.column(k) for k in KEY}, "windows": [
+            [xxhash.xxh3_128_digest(t[i:i + length]) for i in range(len(t) - length + 1)] for t in utf8(batch.column("text"))]}
+
+    hashed = map_batches(texts, run, "doc_id long, text_hash long, windows array<binary>").select(
+        *KEY, F.posexplode("windows").alias("a", "window"))
+    often = hashed.groupBy("window").count().filter("count > 1").select("window")
+    return hashed.join(often, "window").select(*KEY, F.col("a").cast("long"), (F.col("a") + length).cast("long").alias("b"))
+
+
+def repeated_ranges(texts: DataFrame, looked_at: DataFrame, length: int = 200, grams: tuple[int, ...] = (64, 128), most: int = 10_000,
+                    group_bytes: int = 3 << 20) -> DataFrame:
+    """Byte ranges of the texts named by ``looked_at`` whose ``length`` bytes also start in another of them or elsewhere in it.
+
+    Windows are grouped by their smallest gram; a gram that occurs once needs
+    no further look.  The others' texts are dealt by gram into groups of about
+    ``group_bytes``, where shards' Burrows-Wheeler transforms are merged and
+    windows in one interval of the merged order are repeats.  Grams that occur
+    more than ``most`` times are left to the next, longer gram, and at last to
+    single windows, so no group grows with the number of copies.
+
+    Returns ``doc_id``, ``text_hash``, ``a`` and ``b`` (exclusive); ranges may
+    overlap.
+    """
+    found = None
+    for gram in grams:
+        runs = cut_lineage(_runs(texts, length, gram))
+        often = cut_lineage(runs.groupBy("key").count().filter("count > 1"))
+        size = often.agg(F.sum(F.when(F.col("count") <= most, F.col("count"))), F.max("count")).first()
+        if size[0]:
+            hits = runs.join(often.filter(F.col("count") <= most).select("key"), "key")
+            groups = int(size[0] * (length + (length - gram) / 2) // group_bytes) + 1
+            hits = hits.join(looked_at, KEY, "left_semi")
+            ranges = _repeats(_pieces(hits, texts, length), groups, length)
+            found = ranges if found is None else found.union(ranges)
+        if not size[1] or size[1] <= most:
+            break
+        texts = texts.join(runs.join(often.filter(F.col("count") > most).select("key"), "key").select(*KEY).distinct(), KEY, "left_semi")
+    else:
+        ranges = _equal_windows(texts, length)
+        found = ranges if found is None else found.union(ranges)
+    return found if found is not None else texts.sparkSession.createDataFrame([], "doc_id long, text_hash long, a long, b long")
+
+
+def _kept(text: bytes, ranges: list[tuple[int, int]]) -> tuple[int, int, bytes]:
+    """Bytes removed, maximal removed runs and what is left of a text."""
+    left, done, removed, spans = [], 0, 0, 0
+    last = -1  # end of the run before
+    for a, b in sorted(ranges):
+        if a > last:
+            spans += 1
+        left.append(text[done:max(a, done)])
+        removed += max(0, b - max(a, done))
+        done, last = max(done, b), max(last, b)
+    return removed, spans, b"".join(left) + text[done:]
+
+
+def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """Remove from every text the bytes of passages that occur twice or more.
+
+    A byte goes if it lies in ``length`` bytes that also start anywhere else
+    in the corpus, the same text included and overlaps counted; all copies go.
+    Texts are judged as they came, and passages never reach over two texts.
+
+    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
+    removed runs), ``kept``, the remaining UTF-8 bytes, which is null where
+    nothing was removed, and ``kept_sha256``.  Null texts count as empty.
+    Rows with equal ids and texts are copies of each other like any others.
+    An empty table gives no rows.
+    """
+    body = F.coalesce("text", F.lit(""))
+    key = [F.col("doc_id").cast("long"), F.xxhash64(body).alias("text_hash")]
+    known = materialise(docs.select(*key, F.octet_length(body).cast("long").alias("n_bytes"), F.unhex(F.sha2(body, 256)).alias("digest")))
+    # of texts that occur more than once one copy is looked at, and all of them go
+    classes = materialise(known.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*KEY)).alias("first")))
+    texts = docs.select(*key, "text")
+    ranges = repeated_ranges(texts, classes.select("first.*"), length)
+
+    def run(batch: pa.RecordBatch) -> dict[str, object]:
+        found = [_kept(t, [(r["a"], r["b"]) for r in ranges]) for t, ranges in
+                 zip(utf8(batch.column("text")), batch.column("ranges").to_pylist())]
+        return {**{k: batch.column(k) for k in KEY}, **dict(zip(("n_removed", "n_spans", "kept"), map(list, zip(*found))))}
+
+    listed = ranges.groupBy(*KEY).agg(F.collect_list(F.struct("a", "b")).alias("ranges"))
+    cut = map_batches(texts.join(listed, KEY).select(*KEY, "text", "ranges"), run,
+                      "doc_id long, text_hash long, n_removed long, n_spans long, kept binary").dropDuplicates(KEY)
+    gone = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
+    kept = F.when(gone, F.lit(b"")).otherwise(F.col("kept"))
+    return known.join(classes.select("digest", "copies"), "digest").join(cut, KEY, "left").select(
+        "doc_id", "n_bytes", F.when(gone, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
+        F.when(gone, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"), kept.alias("kept"),
+        F.coalesce(F.sha2(kept, 256), F.lower(F.hex("digest"))).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document are passages of 200 bytes or more that occur twice."""
+    return remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
