@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketgeo.llm.common import read_table
+from docketgeo.llm.common import materialise, read_table
 
 
 def _uniform(seed: int, *cols: Column) -> Column:
@@ -56,14 +56,16 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, t
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.7,
-                epochs: float = 1.0, seed: int = 17) -> DataFrame:
+                epochs: float = 1.0, seed: int = 17, small_sources: int = 10_000) -> DataFrame:
     """Repeat documents so that sources reach their target shares, in random order.
 
     A document's number of copies inverts the Poisson distribution with its
     source's repetition rate at a number hashed from ``doc_id`` and ``seed``:
     any run gives the same mix, and the mean is the rate even when that is
     below one.  Copies are dealt to partitions and ordered within them by a
-    hash of document and copy, which shuffles the whole mix.
+    hash of document and copy, which shuffles the whole mix.  Rates of up to
+    ``small_sources`` sources are sent to every task; more are joined by a
+    shuffle, whose skewed sources Spark splits.
 
     Returns the columns of ``docs`` and ``copy`` (from 1); an input column of
     that name is replaced.  Null texts and sources are kept as they are.
@@ -71,8 +73,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     rows.
     """
     kept = [c for c in docs.columns if c.lower() != "copy"]
-    rates = repetition_rates(docs, weights, temperature, epochs).filter("rate > 0").select(
-        F.col("src").alias("__src"), _poisson_cdf(F.col("rate")).alias("__cdf"))
+    rates = materialise(repetition_rates(docs, weights, temperature, epochs).filter("rate > 0").select(
+        F.col("src").alias("__src"), _poisson_cdf(F.col("rate")).alias("__cdf")))
+    if rates.count() <= small_sources:
+        rates = F.broadcast(rates)
     draw = _uniform(seed, F.col("doc_id"))
     counted = (docs.select(*kept, F.coalesce("source", F.lit("")).alias("__src"), draw.alias("__u"))
                .join(rates, "__src")
