@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from heapq import heappop, heappush
 from itertools import chain
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from docketgeo.llm.common import map_batches, read_table
 
 SPACE = "▁"
-#: A word with the spaces in front of it; no piece reaches from one into the next.
-_WORDS = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words that a worker remembers.
-CACHED_WORDS = 600_000
+_LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Latin letters or other characters with the spaces in front of them; no piece reaches from one into the next.
+_WORDS = re.compile(rf"{SPACE}*(?:[{_LETTER}]+|[^{SPACE}{_LETTER}]+)|{SPACE}+")
+_NONE = float("-inf")
+#: Words that a worker remembers, and searches for further segmentations.
+CACHED_WORDS, CACHED_SEARCHES = 600_000, 20_000
 
 
 class Pieces:
@@ -47,16 +50,18 @@ class Pieces:
         if not all(self.bytes):
             raise ValueError("the model has no byte pieces")
         self.longest = max(map(len, self.score))
+        self._single = {p for p in self.score if len(p) == 1}
         self._finder = ahocorasick.Automaton()
         for piece, (score, _) in self.score.items():
             self._finder.add_word(piece, (len(piece), score))
         self._finder.make_automaton()
         self.unknown = min(s for s, _ in self.score.values()) - 10
         for piece in self.score:
-            if SPACE in piece.lstrip(SPACE):
-                raise ValueError(f"the piece {piece!r} reaches over the start of a word")
+            if not _WORDS.fullmatch(piece):
+                raise ValueError(f"the piece {piece!r} reaches from letters into other characters")
         self._words: dict[str, bytes] = {}  # little-endian ids, which keep the garbage collector idle
         self._gaps: dict[str, float] = {}
+        self._searches: dict[tuple, list[tuple[float, list[tuple[int, ...]]]]] = {}
 
     def _byte_pieces(self, char: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in char.encode("utf-8", "surrogatepass"))
@@ -69,7 +74,21 @@ class Pieces:
         behind the best one.
         """
         n = len(word)
-        best, second, begin = [0.0] + [-np.inf] * n, [-np.inf] * (n + 1), [0] * (n + 1)
+        best, second, begin = [0.0] + [_NONE] * n, [_NONE] * (n + 1), [0] * (n + 1)
+        if self._single.issuperset(word):  # no byte pieces are needed
+            for last, (length, score) in self._finder.iter(word):
+                j = last + 1
+                i = j - length
+                s = best[i] + score
+                b = best[j]
+                if s > b:
+                    t = second[i] + score
+                    second[j] = b if b > t else t
+                    best[j] = s
+                    begin[j] = i
+                elif s > second[j]:
+                    second[j] = s
+            return best, begin, best[n] - second[n]
         j, single = 0, True  # the place that pieces end at, and whether one of them is its last character
         for last, hit in chain(self._finder.iter(word), [(n, None)]):
             while j <= last:
@@ -99,12 +118,15 @@ class Pieces:
     def _learn(self, word: str) -> bytes:
         """Find the best pieces of ``word`` and remember them and the second best path's distance."""
         _, begin, gap = self.forward(word)
-        ids: list[tuple[int, ...]] = [] if word else [self._byte_pieces(SPACE)]
+        ids: list[int] = []
         j = len(word)
         while j:
-            ids.append(self._ids(word[begin[j]:j]))
+            ids += reversed(self._ids(word[begin[j]:j]))
             j = begin[j]
-        known = np.array([i for part in reversed(ids) for i in part], np.int32).tobytes()
+        if not word:
+            ids += reversed(self._byte_pieces(SPACE))
+        ids.reverse()
+        known = array("i", ids).tobytes()
         if len(self._words) >= CACHED_WORDS:
             self._words.clear()
             self._gaps.clear()
@@ -177,7 +199,12 @@ class Pieces:
         if not loose:
             return ids, []
         starts = np.cumsum([0, *map(len, parts)]) // 4
-        ways = self.n_best([words[k] for k in loose], n)
+        close = (n, *(words[k] for k in loose))
+        ways = self._searches.get(close)
+        if ways is None:
+            if len(self._searches) >= CACHED_SEARCHES:
+                self._searches.clear()
+            ways = self._searches[close] = self.n_best([words[k] for k in loose], n)
         others = []
         for score, found in ways[1:]:
             changes = []
