@@ -35,20 +35,30 @@ def _ranks(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def build(symbols: np.ndarray, depth: int) -> Shard:
-    """Sort the suffixes of one shard by their first ``depth`` symbols, by prefix doubling."""
+    """Sort the suffixes of one shard by their first ``depth`` symbols, by prefix doubling.
+
+    A key and its place share one integer, which sorts faster than indirectly;
+    a shard has at most 2**21 symbols for that.
+    """
     n = len(symbols)
-    keys, known = np.zeros(n, np.int64), 7
-    for i in range(known):  # seven symbols of nine bits
-        keys = keys * 512 + np.roll(symbols, -i)
-    order = np.argsort(keys)
-    ranks = _ranks(keys, order)
-    while known < depth and ranks[order[-1]] < n - 1:
+    bits = n.bit_length()
+    if bits > 21:
+        raise ValueError("a shard has at most 2**21 - 1 symbols")
+    places = np.arange(n, dtype=np.int64)
+    keys, known = np.zeros(n, np.int64), 4
+    for i in range(known):
+        keys = keys << 9 | np.roll(symbols, -i)
+    while True:
+        packed = np.sort(keys << bits | places)
+        order = packed & (1 << bits) - 1
+        packed >>= bits
+        ranks = np.empty(n, np.int64)
+        ranks[order] = np.concatenate([[0], np.cumsum(packed[1:] != packed[:-1])])
+        if known >= depth or ranks[order[-1]] == n - 1:
+            return Shard(np.roll(symbols, 1)[order], order)
         step = min(known, depth - known)
-        keys = ranks * n + np.roll(ranks, -step)
-        order = np.argsort(keys)
-        ranks = _ranks(keys, order)
+        keys = ranks << bits | np.roll(ranks, -step)
         known += step
-    return Shard(np.roll(symbols, 1)[order], order)
 
 
 def merge(shards: list[Shard], depth: int) -> list[np.ndarray]:

@@ -16,7 +16,7 @@ from docketgeo.session import cut_lineage, ship_package
 
 #: A document: its id and a hash of its text, which tells rows with one id apart.
 KEY = ["doc_id", "text_hash"]
-_CHUNK = 1 << 20  # bytes of a long text that are hashed at once
+_CHUNK, _LONGEST = 1 << 17, 1 << 14  # bytes that are hashed at once, and most in one run
 _PLACE = np.uint64((1 << 21) - 1)
 _FACTORS = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                                    0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3, 0x9E3779B97F4A7C15)]
@@ -40,30 +40,57 @@ def gram_hashes(text: np.ndarray, gram: int) -> np.ndarray:
     return out * _FACTORS[0]
 
 
-def window_runs(text: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_runs(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Runs of windows of ``length`` bytes that share their smallest gram.
 
-    Returns each run's key (the hash of that gram), first place and number of
-    windows.  The key depends on a window's bytes alone, so equal windows have
-    equal keys wherever they stand.
+    Returns for each run its text's number, its key (the hash of that gram),
+    first place, number of windows, and number of grams with that hash that it
+    was found at: more than one where a text repeats itself at once.  The key
+    depends on a window's bytes alone, so equal windows have equal keys
+    wherever they stand.
     """
     width = length - gram + 1
-    keys, starts, counts = [], [], []
-    for offset in range(0, len(text) - length + 1, _CHUNK):
-        hashes = gram_hashes(np.frombuffer(text[offset:offset + _CHUNK + length - 1], np.uint8), gram)
+    # parts of about _CHUNK bytes: several texts, or a stretch of a long one
+    parts: list[list[tuple[int, int, bytes]]] = [[]]
+    size = 0
+    for k, t in enumerate(texts):
+        for offset in range(0, len(t) - length + 1, _CHUNK):
+            piece = t[offset:offset + _CHUNK + length - 1]
+            if size + len(piece) > _CHUNK and parts[-1]:
+                parts.append([])
+                size = 0
+            parts[-1].append((k, offset, piece))
+            size += len(piece)
+    out = [(np.empty(0, np.int64),) * 5]
+    for part in parts:
+        if not part:
+            continue
+        ends = np.cumsum([len(p) for _, _, p in part])
+        firsts = np.concatenate([[0], ends[:-1]])
+        hashes = gram_hashes(np.frombuffer(b"".join([p for _, _, p in part]), np.uint8), gram)
         least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)  # the leftmost of equal ones
-        size = 1
-        while size * 2 <= width:
-            least = np.minimum(least[:-size], least[size:])
-            size *= 2
-        least = np.minimum(least[:len(least) - (width - size)], least[width - size:])
-        cut = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-        keys.append(hashes[(least[cut] & _PLACE).astype(np.int64)].view(np.int64))
-        starts.append(cut + offset)
-        counts.append(np.diff(cut, append=len(least)))
-    if not keys:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(keys), np.concatenate(starts), np.concatenate(counts)
+        step = 1
+        while step * 2 <= width:
+            least = np.minimum(least[:-step], least[step:])
+            step *= 2
+        least = np.minimum(least[:len(least) - (width - step)], least[width - step:])
+        change = np.empty(len(least) + 1, bool)
+        change[1:-1] = least[1:] != least[:-1]
+        change[firsts] = True
+        change[ends - length + 1] = True  # windows from here on reach into the next text
+        cut = np.flatnonzero(change[:-1])
+        owner = np.searchsorted(firsts, cut, "right") - 1
+        inside = cut < ends[owner] - length + 1
+        counts = np.diff(cut, append=len(least))[inside]
+        cut, owner = cut[inside], owner[inside]
+        keys = hashes[(least[cut] & _PLACE).astype(np.int64)].view(np.int64)
+        # neighbours with one key are one run, but none reaches over a multiple of _LONGEST
+        block = cut // _LONGEST
+        new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]) | (block[1:] != block[:-1])]))
+        numbers, offsets = (np.array([p[j] for p in part]) for j in (0, 1))
+        out.append((numbers[owner[new]], keys[new], cut[new] - firsts[owner[new]] + offsets[owner[new]],
+                    np.add.reduceat(counts, new), np.diff(new, append=len(keys))))
+    return tuple(np.concatenate(c) for c in zip(*out))
 
 
 def _runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
@@ -74,40 +101,45 @@ def _runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
         for batch in batches:
             bodies = utf8(batch.column("text"))
             for at in range(0, len(bodies), 500):
-                found = [window_runs(t, length, gram) for t in bodies[at:at + 500]]
-                rows = np.repeat(np.arange(at, at + len(found)), [len(f[0]) for f in found])
-                columns = [np.concatenate(c) for c in zip(*found)]
+                rows, *columns = window_runs(bodies[at:at + 500], length, gram)
                 yield pa.RecordBatch.from_pydict({
-                    **{k: batch.column(k).take(pa.array(rows)) for k in KEY}, "key": columns[0],
-                    "start": columns[1].astype(np.int32), "windows": columns[2].astype(np.int32)})
+                    **{k: batch.column(k).take(pa.array(rows + at)) for k in KEY}, "key": columns[0],
+                    **{k: c.astype(np.int32) for k, c in zip(("start", "windows", "grams"), columns[1:])}})
 
-    return texts.mapInArrow(run, "doc_id long, text_hash long, key long, start int, windows int")
+    return texts.mapInArrow(run, "doc_id long, text_hash long, key long, start int, windows int, grams int")
 
 
 def _pieces(hits: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """``hits`` with the bytes that their windows cover."""
-    listed = hits.groupBy(*KEY).agg(F.collect_list(F.struct("key", "start", "windows")).alias("runs"))
+    listed = hits.groupBy(*KEY).agg(F.collect_list(F.struct("key", "start", "windows", "grams")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text in enumerate(utf8(batch.column("text"))):
-                runs = batch.column("runs").slice(i, 1).flatten()
+            bodies = utf8(batch.column("text"))
+            for at in range(0, len(bodies), 200):
+                runs = batch.column("runs").slice(at, 200)
+                rows = np.repeat(np.arange(at, at + len(runs)), runs.value_lengths().to_numpy())
+                runs = runs.flatten()
                 start = runs.field("start").to_numpy(zero_copy_only=False)
                 end = start + runs.field("windows").to_numpy(zero_copy_only=False) + length - 1
                 yield pa.RecordBatch.from_pydict({
-                    **{k: pa.array([batch.column(k)[i].as_py()] * len(runs), pa.int64()) for k in KEY},
-                    "key": runs.field("key"), "start": runs.field("start"),
-                    "piece": pa.array([text[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())})
+                    **{k: batch.column(k).take(pa.array(rows)) for k in KEY},
+                    "key": runs.field("key"), "start": runs.field("start"), "grams": runs.field("grams"),
+                    "piece": pa.array([bodies[i][a:b] for i, a, b in zip(rows.tolist(), start.tolist(), end.tolist())], pa.binary())})
 
     return texts.join(listed, KEY).select(*KEY, "text", "runs").mapInArrow(
-        run, "doc_id long, text_hash long, key long, start int, piece binary")
+        run, "doc_id long, text_hash long, key long, start int, grams int, piece binary")
 
 
 def _repeats(pieces: DataFrame, groups: int, length: int) -> DataFrame:
     """Byte ranges (``a``, ``b``) of windows that occur twice or more among ``pieces``."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        _, which, times = np.unique(table.column("key").to_numpy(), return_inverse=True, return_counts=True)
+        # a key whose other places were copies of one text is alone now
+        table = table.filter(pa.array((times[which] > 1) | (table.column("grams").to_numpy() > 1))).combine_chunks()
+        if not table.num_rows:
+            return pa.table({k: pa.array([], pa.int64()) for k in (*KEY, "a", "b")})
         pieces = table.column("piece").to_pylist()
         numbers: dict[bytes, int] = {}
         which = np.array([numbers.setdefault(p, len(numbers)) for p in pieces])
@@ -160,12 +192,13 @@ def repeated_ranges(texts: DataFrame, looked_at: DataFrame, length: int = 200, g
     found = None
     for gram in grams:
         runs = cut_lineage(_runs(texts, length, gram))
-        often = cut_lineage(runs.groupBy("key").count().filter("count > 1"))
+        often = cut_lineage(runs.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("grams").alias("grams"))
+                            .filter("grams > 1").drop("grams"))
         size = often.agg(F.sum(F.when(F.col("count") <= most, F.col("count"))), F.max("count")).first()
         if size[0]:
             hits = runs.join(often.filter(F.col("count") <= most).select("key"), "key")
             groups = int(size[0] * (length + (length - gram) / 2) // group_bytes) + 1
-            hits = hits.join(looked_at, KEY, "left_semi")
+            hits = hits.join(looked_at, KEY)
             ranges = _repeats(_pieces(hits, texts, length), groups, length)
             found = ranges if found is None else found.union(ranges)
         if not size[1] or size[1] <= most:
