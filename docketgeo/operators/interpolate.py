@@ -90,8 +90,11 @@ def area_weights(tracts_deg: DataFrame, targets_deg: DataFrame, cell: float, str
 
     ``tracts_deg`` has ``id, geometry, xmin..ymax`` in degrees; targets also
     carry ``layer``.  Weights are not renormalised; pairs that only touch
-    (weight below ``min_weight``) give no row.
+    (weight below ``min_weight``) give no row.  A feature that comes twice
+    with one geometry counts once; different geometries under one id add up.
     """
+    tracts_deg = tracts_deg.dropDuplicates(["id", "geometry"])
+    targets_deg = targets_deg.dropDuplicates(["layer", "id", "geometry"])
     pairs = bbox_pairs(tracts_deg, targets_deg, cell)
     se = _strips(projected_edges(tracts_deg.withColumnRenamed("id", "tract_id"), "tract_id"), strip)
     te = _strips(projected_edges(targets_deg.withColumnRenamed("id", "target_id"),
@@ -99,8 +102,8 @@ def area_weights(tracts_deg: DataFrame, targets_deg: DataFrame, cell: float, str
     te = te.select("layer", "target_id", "strip", *[F.col(c).alias(f"t{c}") for c in
                                                     ("x1", "y1", "x2", "y2", "s")])
     # Shift y by the tract's southern bound; it cancels over closed rings.
-    y0 = tracts_deg.select(F.col("id").alias("tract_id"),
-                           G.equal_area(G.vertex(F.col("xmin"), F.col("ymin")))["y"].alias("y0"))
+    y0 = tracts_deg.groupBy(F.col("id").alias("tract_id")).agg(
+        F.min(G.equal_area(G.vertex(F.col("xmin"), F.col("ymin")))["y"]).alias("y0"))
     paired = (se.join(checked_broadcast(pairs, max_broadcast_bytes), "tract_id")
               .join(te, ["layer", "target_id", "strip"])
               .join(y0, "tract_id"))
@@ -116,8 +119,8 @@ def area_weights(tracts_deg: DataFrame, targets_deg: DataFrame, cell: float, str
                      (F.col("s") * F.col("ts") * lower_envelope_integral(a, b, ea, eb, fa, fb))
                      .alias("term")))
     overlap = terms.groupBy("layer", "target_id", "tract_id").agg(F.sum("term").alias("overlap"))
-    tract_area = tracts_deg.select(F.col("id").alias("tract_id"),
-                                   G.area_m2(F.col("geometry")).alias("tract_area"))
+    tract_area = tracts_deg.groupBy(F.col("id").alias("tract_id")).agg(
+        F.sum(G.area_m2(F.col("geometry"))).alias("tract_area"))
     return (overlap.join(tract_area, "tract_id")
             .select("layer", "target_id", "tract_id",
                     (F.col("overlap") / F.col("tract_area")).alias("weight"))

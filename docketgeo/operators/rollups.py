@@ -123,28 +123,23 @@ def monthly_distinct_cases(rows: DataFrame, matches: DataFrame, specs=LOCATED_LA
         F.col("month").cast("int"), "n_cases")
 
 
-def approx_distinct_cases(rows: DataFrame, matches: DataFrame, specs=LOCATED_LAYERS,
-                          rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_cases(rows: DataFrame, matches: DataFrame, specs=LOCATED_LAYERS) -> DataFrame:
     """Approximate distinct cases per layer key and month.
 
-    HyperLogLog sketches are merged partially per task.  Groups whose
-    estimate is small are recounted exactly over their own rows only, so
-    small counts are exact while large groups never leave the sketch.
+    Theta sketches are merged partially per task.  A sketch keeps the hashes
+    themselves while they fit, so counts of up to about 4,000 are exact.
     """
     keyed = keyed_matches(matches, specs)
     keys = ["layer", "key", "year", "month"]
     joined = (rows.select("case_number", "lon", "lat", F.year("date").alias("year"),
                           F.month("date").alias("month"))
               .join(keyed.filter(F.col("key").isNotNull()), ["lon", "lat"]))
-    approx = joined.groupBy(*keys).agg(F.approx_count_distinct("case_number", rsd).alias("a"))
-    small = approx.filter(F.col("a") < exact_below).select(*keys)
-    exact = (joined.join(small, keys, "left_semi").select(*keys, "case_number").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("e")))
+    counts = joined.groupBy(*keys).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("case_number")).alias("approx_cases"))
     labels = F.broadcast(layer_frame(rows.sparkSession, specs))
-    return (approx.join(exact, keys, "left").join(labels, "layer")
-            .select(F.col("key").alias("NAME"), "Geography", F.col("year").cast("int"),
-                    F.col("month").cast("int"),
-                    F.coalesce(F.col("e"), F.col("a")).cast("long").alias("approx_cases")))
+    return counts.join(labels, "layer").select(
+        F.col("key").alias("NAME"), "Geography", F.col("year").cast("int"),
+        F.col("month").cast("int"), F.col("approx_cases").cast("long"))
 
 
 def point_profile(matches: DataFrame) -> DataFrame:

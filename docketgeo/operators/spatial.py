@@ -176,8 +176,8 @@ def zones_intersecting(zones_deg: DataFrame, areas_deg: DataFrame, cell: float,
 
     Two polygons meet when an edge of one meets an edge of the other, or when
     one lies wholly inside the other; the first is found by pairing edges in
-    shared grid cells, the second by testing one vertex of each side against
-    the other with the point index.  Zones come back whole.
+    shared grid cells, the second by testing one vertex of every part of each
+    side against the other with the point index.  Zones come back whole.
     """
     def edge_cells(df: DataFrame, tag: str) -> DataFrame:
         e = df.select(F.col("layer").alias(f"{tag}_layer"), F.col("zkey").alias(f"{tag}_zkey"),
@@ -194,15 +194,16 @@ def zones_intersecting(zones_deg: DataFrame, areas_deg: DataFrame, cell: float,
                 .filter(segments_intersect(F.col("z_e"), F.col("a_e")))
                 .select(F.col("z_layer").alias("layer"), F.col("z_zkey").alias("zkey")).distinct())
 
-    def first_vertex(df: DataFrame) -> DataFrame:
-        v = F.element_at(F.element_at(F.element_at(F.col("geometry"), 1), 1), 1)
-        return df.select("layer", "zkey", v["x"].alias("lon"), v["y"].alias("lat"))
+    def first_vertices(df: DataFrame) -> DataFrame:
+        parts = df.select("layer", "zkey", F.explode("geometry").alias("part"))
+        v = F.element_at(F.element_at(F.col("part"), 1), 1)
+        return parts.select("layer", "zkey", v["x"].alias("lon"), v["y"].alias("lat"))
 
-    zone_in_area = (classify_points(first_vertex(zones_deg).select("lon", "lat").distinct(),
+    zone_in_area = (classify_points(first_vertices(zones_deg).select("lon", "lat").distinct(),
                                     zone_index(areas_deg, cell), cell, max_broadcast_bytes)
                     .select("lon", "lat").distinct()
-                    .join(first_vertex(zones_deg), ["lon", "lat"]).select("layer", "zkey"))
-    area_in_zone = (classify_points(first_vertex(areas_deg).select("lon", "lat").distinct(),
+                    .join(first_vertices(zones_deg), ["lon", "lat"]).select("layer", "zkey"))
+    area_in_zone = (classify_points(first_vertices(areas_deg).select("lon", "lat").distinct(),
                                     zone_index(zones_deg, cell), cell, max_broadcast_bytes)
                     .select("layer", "zkey"))
     hits = by_edges.unionByName(zone_in_area).unionByName(area_in_zone).distinct()

@@ -65,8 +65,9 @@ WHERE regexp_matches(description, 'RENT|FORCI|EVICT|DETAIN')
 
 
 def extract_eviction_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage one: the selected cases joined to their eviction claims, one row per case and claim."""
-    return LC.extract_filings(load_tables(spark, tables_dir), DEFAULT)
+    """Stage one: the selected cases joined to their eviction claims, one row
+    per case and claim, also written as CSV below the output root."""
+    return RF.write_extract(load_tables(spark, tables_dir), DEFAULT, work_dir(spark, "extract"))
 
 
 EXTRACT_EVICTION_FILINGS_SQL = "WITH " + ST.EXTRACT_CTE + " SELECT * FROM extract"
@@ -300,17 +301,19 @@ LEFT JOIN matches m ON m.px = g.lon AND m.py = g.lat
 
 
 def locate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage two: screened filing rows inside the county with the zones of all twelve layers."""
-    return LC.locate(load_tables(spark, tables_dir), DEFAULT).wide()
+    """Stage two: screened filing rows inside the county with the zones of all
+    twelve layers, also written as CSV with the two screening reports."""
+    t = load_tables(spark, tables_dir)
+    return RF.write_located(cut_lineage(LC.extract_filings(t, DEFAULT)), t, DEFAULT, work_dir(spark, "located"))[1]
 
 
 LOCATE_FILINGS_SQL = ST.LOCATED_CTE + " SELECT * FROM wide"
 
 
 def monthly_filings_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The public download: located rows per zone, year and month for every layer, ordered."""
-    loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
-    return RU.order_download(RU.monthly_counts_all_layers(loc.rows, loc.weights()))
+    """The public download: located rows per zone, year and month for every
+    layer, ordered, also written as CSV."""
+    return RF.write_download(LC.locate(load_tables(spark, tables_dir), DEFAULT), work_dir(spark, "download"))
 
 
 MONTHLY_FILINGS_ALL_LAYERS_SQL = ST.LOCATED_CTE + ", d AS (" + ST.download_rows() + """)
@@ -443,8 +446,9 @@ def interpolation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage three: indicators of every zone of the twelve profiled layers."""
-    return PF.profile_zones(load_tables(spark, tables_dir), DEFAULT)
+    """Stage three: indicators of every zone of the twelve profiled layers,
+    whose outlines and label points are also published as GeoJSON."""
+    return RF.write_profile(load_tables(spark, tables_dir), DEFAULT, work_dir(spark, "profile"))
 
 
 # -- dashboard measures ------------------------------------------------------------

@@ -86,6 +86,8 @@ def locate_rows(rows: DataFrame, zones_deg: DataFrame, settings: Settings,
                 materialize: bool = True) -> Location:
     """Zone assignment of screened filing rows (``case_number, date, lat,
     lon``): the spatial work runs once per distinct point."""
+    if materialize:  # read by the spatial work and again by every count
+        rows = cut_lineage(rows)
     matches = point_matches(SP.distinct_points(rows), zones_deg, settings)
     if materialize:
         matches = cut_lineage(matches)

@@ -1,7 +1,7 @@
 """Publication and the full refresh: every output table and file of a run.
 
 ``refresh_all`` runs extraction, location and profiling over one set of
-input tables and overwrites the published outputs below one folder:
+input tables and writes the published outputs below one new folder:
 
 * ``extract`` — eviction filings (CSV);
 * ``geocode_quality`` and ``outside_county`` — the screening report (CSV);
@@ -24,7 +24,7 @@ from docketgeo.operators import rollups as RU
 from docketgeo.operators import spatial as SP
 from docketgeo.plans import locate as LC
 from docketgeo.plans import profile as PF
-from docketgeo.session import keep_small
+from docketgeo.session import cut_lineage, keep_small
 from docketgeo.sources import files as IO
 from docketgeo.sources.tables import Tables
 
@@ -64,32 +64,58 @@ def published_zones(spark: SparkSession, folder: str) -> DataFrame:
         "properties", "geometry_type", "geometry", "lon", "lat")
 
 
-def refresh_all(spark: SparkSession, tables: Tables, settings: Settings, folder: str,
-                prefix: str = "larkspur") -> DataFrame:
-    """Run the three stages and overwrite every output below ``folder``.
+def write_extract(tables: Tables, settings: Settings, folder: str) -> DataFrame:
+    """Stage one: write the eviction filings to ``extract`` and return them."""
+    extract = cut_lineage(LC.extract_filings(tables, settings))
+    IO.write_csv(extract, f"{folder}/extract")
+    return extract
 
-    Returns the outputs read back from storage with their row counts.
+
+def write_located(extract: DataFrame, tables: Tables, settings: Settings, folder: str) -> tuple[LC.Location, DataFrame]:
+    """Stage two: write the screening reports and the located filings.
+
+    Returns the location and the located rows.
     """
-    paths = {name: f"{folder}/{name}" for name in
-             ("extract", "geocode_quality", "outside_county", "located", "download")}
-    extract = LC.extract_filings(tables, settings)
-    IO.write_csv(extract, paths["extract"])
-    # Stage two reads the extract as written, as a separate run would.
-    written = IO.read_extract(spark, paths["extract"])
-    joined = FL.join_geocodes(written, tables.geocodes)
-    IO.write_csv(FL.geocode_quality(joined, settings.min_accuracy), paths["geocode_quality"])
-    rows = LC.screened(FL.filings_with_geocodes(written, tables.geocodes), settings)
+    joined = FL.join_geocodes(extract, tables.geocodes)
+    IO.write_csv(FL.geocode_quality(joined, settings.min_accuracy), f"{folder}/geocode_quality")
+    rows = LC.screened(FL.filings_with_geocodes(extract, tables.geocodes), settings)
     zones_deg = LC.zones_in_degrees(tables, settings)
     IO.write_csv(SP.county_screen_counts(rows, LC.study_area(zones_deg), settings.cell_deg,
-                                         settings.broadcast_max_bytes), paths["outside_county"])
+                                         settings.broadcast_max_bytes), f"{folder}/outside_county")
     loc = LC.locate_rows(rows, zones_deg, settings)
-    IO.write_csv(loc.wide(), paths["located"])
-    IO.write_csv(RU.order_download(RU.monthly_counts_all_layers(loc.rows, loc.weights())),
-                 paths["download"])
+    wide = cut_lineage(loc.wide())
+    IO.write_csv(wide, f"{folder}/located")
+    return loc, wide
+
+
+def write_download(loc: LC.Location, folder: str) -> DataFrame:
+    """Write the monthly counts of every layer to ``download`` in published order and return them."""
+    counts = cut_lineage(RU.monthly_counts_all_layers(loc.rows, loc.weights()))
+    IO.write_csv(RU.order_download(counts), f"{folder}/download")
+    return RU.order_download(counts)
+
+
+def write_profile(tables: Tables, settings: Settings, folder: str) -> DataFrame:
+    """Stage three: publish outlines and label points of every profiled zone and return its indicators."""
+    profile = cut_lineage(PF.profile_zones(tables, settings))
+    publish_zone_files(tables, settings, folder, profile=profile)
+    return profile
+
+
+def refresh_all(spark: SparkSession, tables: Tables, settings: Settings, folder: str,
+                prefix: str = "larkspur") -> DataFrame:
+    """Run the three stages and write every output below the new ``folder``.
+
+    Returns the outputs read back from storage with their row counts.
+    """
+    extract = write_extract(tables, settings, folder)
+    loc, _ = write_located(extract, tables, settings, folder)
+    write_download(loc, folder)
     published = publish_zone_files(tables, settings, folder, prefix)
-    outputs = [spark.read.option("header", True).csv(p).select(
+    paths = {name: f"{folder}/{name}" for name in ("extract", "geocode_quality", "outside_county", "located", "download")}
+    outputs = [spark.read.options(**IO.CSV_OPTIONS, multiLine=True).csv(p).select(
         F.lit(name).alias("output"), F.lit(p).alias("path")) for name, p in paths.items()]
-    outputs += [spark.read.text(p).select(F.lit(name).alias("output"), F.lit(p).alias("path"))
+    outputs += [IO.read_geojson(spark, p).select(F.lit(name).alias("output"), F.lit(p).alias("path"))
                 for name, p in published.items()]
     stacked = outputs[0]
     for df in outputs[1:]:

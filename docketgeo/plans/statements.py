@@ -238,7 +238,7 @@ by_edges AS (
   SELECT DISTINCT layer, id, zr FROM orient
   WHERE (o1 * o2 <= 0 AND o3 * o4 <= 0 AND NOT (o1 = 0 AND o2 = 0))
      OR (o1 = 0 AND o2 = 0)),
-first_v AS (SELECT layer, id, zr, x AS px, y AS py FROM verts_t WHERE pn = 1 AND rn = 1 AND vn = 1),
+first_v AS (SELECT layer, id, zr, x AS px, y AS py FROM verts_t WHERE rn = 1 AND vn = 1),
 zone_in AS (
   SELECT DISTINCT f.layer, f.id, f.zr FROM first_v f JOIN ce e
     ON f.py >= least(e.y1, e.y2) AND f.py <= greatest(e.y1, e.y2)

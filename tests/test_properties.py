@@ -27,7 +27,7 @@ def test_overlay_pieces_match_weights(spark):
     tracts = areas[(areas.layer == "tract") & (areas.vintage == 2019)].rename(
         columns={"zone": "tract_id", "area_m2": "tract_area"})[["tract_id", "tract_area"]]
     m = pieces.merge(tracts, on="tract_id").merge(weights, on=["layer", "target_id", "tract_id"])
-    assert len(m) >= 0.99 * len(weights)
+    assert len(m) == len(weights) == len(pieces)
     assert ((m.area_m2 / m.tract_area - m.weight).abs() < 1e-6).all()
 
 
