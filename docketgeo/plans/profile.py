@@ -164,8 +164,9 @@ def zone_bubbles(tables: Tables, settings: Settings, profile: DataFrame | None =
 
 def overlay_fragments(tables: Tables, settings: Settings) -> DataFrame:
     """Kept boundary fragments of every tract and target intersection."""
-    tracts = source_tracts(tables, settings)
-    targets = interpolation_targets(tables, settings)
+    # a feature that comes twice would cut its own border
+    tracts = source_tracts(tables, settings).dropDuplicates(["id", "geometry"])
+    targets = interpolation_targets(tables, settings).dropDuplicates(["layer", "id", "geometry"])
     pairs = IP.bbox_pairs(tracts, targets, settings.cell_deg)
     return OV.overlay_fragments(tracts, targets, pairs, settings.cell_deg,
                                 settings.broadcast_max_bytes)
