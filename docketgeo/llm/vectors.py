@@ -42,6 +42,17 @@ def _unit(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _labels(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and each column of ``near`` reaches by steps along its true cells."""
+    none = np.iinfo(np.int64).max
+    while True:
+        right = np.minimum(right, np.where(near, left[:, None], none).min(axis=0, initial=none))
+        new = np.minimum(left, np.where(near, right[None, :], none).min(axis=1, initial=none))
+        if (new == left).all():
+            return left, right
+        left = new
+
+
 def _table_rows(classes: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
     """One row per vector and table, with the bucket and, for later tables, the earlier buckets."""
 
@@ -69,8 +80,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, bits: int = 12,
     At cosine 0.95 a pair shares none of 20 tables of 12 bits about once in
     700 cases, and more seldom above.  A large bucket is dealt into blocks of
     about ``block`` classes and each pair of blocks is a group of its own, so
-    that no task holds a whole bucket.  Groups return a count and one link per
-    class and block, not pairs.
+    that no task holds a whole bucket.  Groups return, for each linked class, a
+    count of links and the smallest class that it reaches within the group.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable) and ``kept`` (whether the vector
@@ -107,13 +118,12 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, bits: int = 12,
             near &= signs[a, k][:, None] != signs[b, k][None, :]
         if low == high:
             np.fill_diagonal(near, False)
-        out_id, out_n, out_to = [], [], []
-        for rows, cols, hit in ((a, b, near),) if low == high else ((a, b, near), (b, a, near.T)):
-            some = hit.any(axis=1)
-            out_id.append(id_[rows][some])
-            out_n.append((hit @ n[cols])[some])
-            out_to.append(np.where(hit, id_[cols][None, :], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)[some])
-        return pa.table({"id": np.concatenate(out_id), "links": np.concatenate(out_n).astype(np.int64), "dst": np.concatenate(out_to)})
+        sides = ((a, near),) if low == high else ((a, near), (b, near.T))
+        joined = _labels(near, id_[a], id_[a] if low == high else id_[b])
+        out = [(id_[rows], hit @ n[cols], label, hit.any(axis=1))
+               for (rows, hit), cols, label in zip(sides, (b, a), joined)]
+        return pa.table({name: np.concatenate([part[i][part[3]] for part in out]).astype(np.int64)
+                         for i, name in enumerate(("id", "links", "dst"))})
 
     found = materialise(dealt.groupBy("d", "sign", "t", "low", "high").applyInArrow(compare, "id long, links long, dst long"))
     groups = connected_components(found.select(F.col("id").alias("src"), "dst")).withColumnRenamed("id", "class")

@@ -48,3 +48,19 @@ def test_vector_links_match_all_pairs(spark):
     assert [got[i]["component_id"] for i in range(len(x))] == group.tolist()
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _ in odd)
     assert similar_vectors(frame.limit(0)).count() == 0
+
+
+def test_chains_stay_whole_when_inner_links_are_nobodys_smallest(spark):
+    # vectors 15 degrees apart in planes of their own; each is linked to its neighbours only, and the ends have the smallest ids
+    ids = [0, 2, 3, 1]
+    data = []
+    for plane in range(40):
+        for step, i in enumerate(ids):
+            x = [0.0] * 80
+            x[2 * plane], x[2 * plane + 1] = float(np.cos(np.radians(15 * step))), float(np.sin(np.radians(15 * step)))
+            data.append((10 * plane + i, x))
+    frame = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+    # few bits put a whole chain into one bucket
+    for block in (2, 512):
+        got = similar_vectors(frame, bits=1, block=block).collect()
+        assert {(r["vec_id"], r["component_id"]) for r in got} == {(i, i - i % 10) for i, _ in data}
