@@ -21,16 +21,17 @@ def complete_months_only(as_of: dt.date | Column) -> Column:
     return F.date_sub(F.trunc(day, "month"), 1)
 
 
-def filter_cases(cases: DataFrame, district: str, case_type: str,
+def filter_cases(cases: DataFrame, district: str | None, case_type: str,
                  start: dt.date, as_of: dt.date) -> DataFrame:
     """Cases of one district and type filed from ``start`` to the cut-off.
 
     District and type compare exactly, without trimming or case folding; a
-    null filing date never lies in the period.
+    null filing date never lies in the period.  Without a district, cases of
+    all districts count.
     """
-    return (cases
-            .filter((F.col("district") == F.lit(district))
-                    & (F.col("case_type") == F.lit(case_type))
+    chosen = cases if district is None else cases.filter(F.col("district") == F.lit(district))
+    return (chosen
+            .filter((F.col("case_type") == F.lit(case_type))
                     & F.col("date_filed").between(F.lit(start), complete_months_only(as_of)))
             .select("case_id", "district", "date_filed", "date_closed", "status"))
 
@@ -100,6 +101,19 @@ def filter_geocodes(df: DataFrame, min_accuracy: float) -> DataFrame:
     return df.filter(usable(F.col("lat"), F.col("geo_accuracy"), min_accuracy))
 
 
+def usable_points(cases: DataFrame, issues: DataFrame, geocodes: DataFrame,
+                  min_accuracy: float) -> DataFrame:
+    """Selected cases times their eviction claims times their usable geocodes.
+
+    The columns of ``cases`` and ``loaded_at`` of the claim, ``lon``, ``lat``
+    and ``geocoded_at`` of the geocode, which has both coordinates.
+    """
+    claims = filter_eviction_issues(issues).select("case_id", "loaded_at")
+    points = filter_geocodes(geocodes, min_accuracy).filter(F.col("lon").isNotNull()).select(
+        F.col("case_ref").alias("case_id"), "lon", "lat", "geocoded_at")
+    return cases.join(claims, "case_id").join(points, "case_id")
+
+
 def geocode_quality(df: DataFrame, min_accuracy: float) -> DataFrame:
     """Missing and poor geocodes among joined filing rows, before screening.
 

@@ -127,9 +127,14 @@ def with_feature_key(rows: DataFrame) -> DataFrame:
             .drop("_h"))
 
 
+def of_state(boundaries: DataFrame, settings: Settings) -> DataFrame:
+    """Staged features of the state that a run is about."""
+    return boundaries.filter(F.col("statefp") == F.lit(settings.state))
+
+
 def normalize_layer(boundaries: DataFrame, spec: LayerSpec, settings: Settings) -> DataFrame:
     """One source layer as rows of the uniform zones schema."""
-    rows = boundaries.filter(F.col("layer") == F.lit(spec.source))
+    rows = of_state(boundaries, settings).filter(F.col("layer") == F.lit(spec.source))
     if spec.keep is not None:
         rows = rows.filter(spec.keep(settings))
     extras = {c: rule(settings).cast("string") for c, rule in spec.extras.items()}
@@ -175,7 +180,7 @@ def normalize_boundary_layers(boundaries: DataFrame, settings: Settings,
     for spec in specs:
         cond = (src == spec.source) & (spec.keep(settings) if spec.keep is not None else F.lit(True))
         keep = cond if keep is None else keep | cond
-    rows = with_feature_key(boundaries.filter(src.isin(sources)).filter(keep))
+    rows = with_feature_key(of_state(boundaries, settings).filter(src.isin(sources)).filter(keep))
     extras = {c: case(lambda spec, c=c: spec.extras[c](settings).cast("string") if c in spec.extras else None)
               .cast("string") for c in EXTRA_COLUMNS}
     return rows.select(

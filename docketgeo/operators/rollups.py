@@ -54,22 +54,30 @@ def located_wide(matches: DataFrame, specs=LOCATED_LAYERS) -> DataFrame:
     return out.select(*cols)
 
 
-def keyed_matches(matches: DataFrame, specs=LOCATED_LAYERS) -> DataFrame:
+def keyed_matches(matches: DataFrame, specs=LOCATED_LAYERS, scope: tuple[str, ...] = ()) -> DataFrame:
     """Matches with the value that keys the layer's download (id or name)."""
     key = None
     for spec in specs:
         rule = F.when(F.col("layer") == spec.label, F.col(zone_key(spec)))
         key = rule if key is None else key.when(F.col("layer") == spec.label, F.col(zone_key(spec)))
-    return matches.select("lon", "lat", "layer", key.alias("key"))
+    return matches.select(*scope, "lon", "lat", "layer", key.alias("key"))
 
 
-def match_weights(matches: DataFrame, specs=LOCATED_LAYERS) -> DataFrame:
-    """Per point and matched zone: its download key and multiplicity weight."""
-    keyed = keyed_matches(matches, specs)
-    per_layer = matches.groupBy("lon", "lat", "layer").agg(F.count(F.lit(1)).alias("k"))
-    return (keyed.join(per_layer, ["lon", "lat", "layer"])
-            .join(point_profile(matches).drop("present"), ["lon", "lat"])
-            .select("lon", "lat", "layer", "key", (F.col("prod") / F.col("k")).cast("long").alias("w")))
+def match_weights(matches: DataFrame, specs=LOCATED_LAYERS, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Per point and matched zone: its download key and multiplicity weight.
+
+    ``scope`` names columns that keep runs apart, such as a county: a point
+    then has matches of its own in each.  One shuffle by point serves both
+    groupings, and a point's group holds only its own few matches.
+    """
+    point = [*scope, "lon", "lat"]
+    per_layer = (keyed_matches(matches, specs, scope).repartition(*point).groupBy(*point, "layer")
+                 .agg(F.collect_list(F.struct("key")).alias("zones")))
+    per_point = per_layer.groupBy(*point).agg(F.collect_list(F.struct("layer", "zones")).alias("layers"))
+    product = F.aggregate("layers", F.lit(1).cast("long"), lambda a, x: a * F.size(x["zones"]))
+    return (per_point.select(*point, product.alias("prod"), F.inline("layers"))
+            .select(*point, "layer", (F.col("prod") / F.size("zones")).cast("long").alias("w"), F.inline("zones"))
+            .select(*point, "layer", "key", "w"))
 
 
 def layer_frame(spark, specs=LOCATED_LAYERS) -> DataFrame:
@@ -79,28 +87,28 @@ def layer_frame(spark, specs=LOCATED_LAYERS) -> DataFrame:
 
 
 def monthly_counts_all_layers(rows: DataFrame, weights: DataFrame, specs=LOCATED_LAYERS,
-                              by_month: bool = True) -> DataFrame:
+                              by_month: bool = True, scope: tuple[str, ...] = ()) -> DataFrame:
     """Located rows per layer key, year and month (or year), as published.
 
-    ``rows`` are screened filing rows inside the study area (``lon``,
-    ``lat``, ``date``); ``weights`` come from :func:`match_weights`.
+    ``rows`` are screened filing rows (``lon``, ``lat``, ``date``);
+    ``weights`` come from :func:`match_weights` with the same ``scope``.
     """
     time_cols = ["year", "month"] if by_month else ["year"]
     per_point = (rows.withColumns({"year": F.year("date"), "month": F.month("date")})
-                 .groupBy("lon", "lat", *time_cols).agg(F.count(F.lit(1)).alias("n")))
-    counts = (per_point.join(weights.filter(F.col("key").isNotNull()), ["lon", "lat"])
-              .groupBy("layer", "key", *time_cols)
+                 .groupBy(*scope, "lon", "lat", *time_cols).agg(F.count(F.lit(1)).alias("n")))
+    counts = (per_point.join(weights.filter(F.col("key").isNotNull()), [*scope, "lon", "lat"])
+              .groupBy(*scope, "layer", "key", *time_cols)
               .agg(F.sum(F.col("n") * F.col("w")).cast("long").alias("tot_evic")))
     labels = F.broadcast(layer_frame(rows.sparkSession, specs))
     out = counts.join(labels, "layer")
-    return out.select(F.col("key").alias("NAME"), "Geography", "layer_rank",
+    return out.select(*scope, F.col("key").alias("NAME"), "Geography", "layer_rank",
                       *[F.col(c).cast("int") for c in time_cols], "tot_evic")
 
 
-def order_download(counts: DataFrame, by_month: bool = True) -> DataFrame:
+def order_download(counts: DataFrame, by_month: bool = True, scope: tuple[str, ...] = ()) -> DataFrame:
     """Layers in their fixed order, then the key as text, year and month."""
-    keys = ["layer_rank", F.asc_nulls_last("NAME"), "year"] + (["month"] if by_month else [])
-    cols = ["NAME", "Geography", "year"] + (["month"] if by_month else []) + ["tot_evic"]
+    keys = [*scope, "layer_rank", F.asc_nulls_last("NAME"), "year"] + (["month"] if by_month else [])
+    cols = [*scope, "NAME", "Geography", "year"] + (["month"] if by_month else []) + ["tot_evic"]
     return counts.orderBy(*keys).select(*cols)
 
 
@@ -142,14 +150,6 @@ def approx_distinct_cases(rows: DataFrame, matches: DataFrame, specs=LOCATED_LAY
         F.col("month").cast("int"), F.col("approx_cases").cast("long"))
 
 
-def point_profile(matches: DataFrame) -> DataFrame:
-    """Per point: the product of its per-layer match counts and its layers."""
-    per_layer = matches.groupBy("lon", "lat", "layer").agg(F.count(F.lit(1)).alias("k"))
-    return per_layer.groupBy("lon", "lat").agg(
-        F.aggregate(F.collect_list("k"), F.lit(1).cast("long"), lambda a, k: a * k).alias("prod"),
-        F.collect_list("layer").alias("present"))
-
-
 def unmatched_by_layer(rows: DataFrame, matches: DataFrame, specs=LOCATED_LAYERS) -> DataFrame:
     """Per layer, wide located rows and those with a null key in that layer.
 
@@ -164,8 +164,7 @@ def unmatched_by_layer(rows: DataFrame, matches: DataFrame, specs=LOCATED_LAYERS
     profile = per_layer.groupBy("lon", "lat").agg(
         F.aggregate(F.collect_list("k"), F.lit(1).cast("long"), lambda a, k: a * k).alias("prod"),
         F.map_from_entries(F.collect_list(F.struct("layer", F.struct("k", "k_null")))).alias("by_layer"))
-    joined = (per_point.join(profile, ["lon", "lat"], "left")
-              .select(F.col("n"), F.coalesce(F.col("prod"), F.lit(1)).alias("prod"), "by_layer"))
+    joined = per_point.join(profile, ["lon", "lat"])  # only points inside the study area have matches
     wide = F.col("n") * F.col("prod")
 
     def nulls(label: str):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docketgeo.config import DEFAULT
 from docketgeo.operators import filings as FL
+from docketgeo.operators import history as HI
 from docketgeo.operators import layers as LY
 from docketgeo.operators import rollups as RU
 from docketgeo.operators import spatial as SP
@@ -453,8 +454,9 @@ def profile_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- dashboard measures ------------------------------------------------------------
 
-def _zip_rate(t, loc) -> DataFrame:
-    profile = PF.profile_zones(t, DEFAULT, layers=("zcta",))
+def _zip_rate(t, loc, profile: DataFrame | None = None) -> DataFrame:
+    if profile is None:
+        profile = PF.profile_zones(t, DEFAULT, layers=("zcta",))
     filings = MT.filings_by_zone(loc.rows, loc.weights(), "zip_id", DEFAULT.start)
     return MT.filing_rate(profile, filings)
 
@@ -462,8 +464,8 @@ def _zip_rate(t, loc) -> DataFrame:
 def monthly_filings_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Located rows per tract, year and month."""
     loc = LC.locate(load_tables(spark, tables_dir), DEFAULT)
-    counts = RU.monthly_counts_all_layers(loc.rows, loc.weights())
-    return counts.filter(F.col("layer_rank") == 2).select("NAME", "year", "month", "tot_evic")
+    counts = RU.monthly_counts_all_layers(loc.rows, loc.weights().filter("layer = 'tract'"))
+    return counts.select("NAME", "year", "month", "tot_evic")
 
 
 MONTHLY_FILINGS_BY_ZONE_SQL = ST.LOCATED_CTE + """
@@ -491,7 +493,8 @@ def filing_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _zip_rate(t, LC.locate(t, DEFAULT))
 
 
-FILING_RATE_SQL = ST.LOCATED_CTE + "," + ST.DIRECT_CTE + "," + ST.TOUCHING_CTE + """,
+# Profiled zip areas and their filings, for the statements of this section.
+ZIP_RATE_CTE = ST.LOCATED_CTE + "," + ST.DIRECT_CTE + "," + ST.TOUCHING_CTE + """,
 zprof AS (SELECT d.id, regexp_replace(d.name, '^ZCTA5 ', '') AS name, d.pop, d.pvr, d.prh, d.rhh, d.mgr, d.rb FROM direct d
           JOIN (SELECT DISTINCT layer, id FROM touching_zones) t ON t.layer = 'zcta' AND t.id = d.id
           WHERE d.geography = 'zcta'),
@@ -499,7 +502,9 @@ ef AS (SELECT zip_id AS id, count(*) AS ef FROM wide
        WHERE zip_id IS NOT NULL AND date >= DATE '2018-01-01' GROUP BY ALL),
 rate AS (SELECT p.id, coalesce(e.ef, 0) AS ef, p.rhh, 1000.0 * coalesce(e.ef, 0) / nullif(p.rhh, 0) AS efr
          FROM zprof p LEFT JOIN ef e ON e.id = p.id)
-""" + "SELECT * FROM rate"
+"""
+
+FILING_RATE_SQL = ZIP_RATE_CTE + "SELECT * FROM rate"
 
 
 def highest_filing_rate_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -508,15 +513,7 @@ def highest_filing_rate_zones(spark: SparkSession, tables_dir: str) -> DataFrame
     return MT.top_rates(_zip_rate(t, LC.locate(t, DEFAULT)), 10)
 
 
-HIGHEST_FILING_RATE_ZONES_SQL = ST.LOCATED_CTE + "," + ST.DIRECT_CTE + "," + ST.TOUCHING_CTE + """,
-zprof AS (SELECT d.id, regexp_replace(d.name, '^ZCTA5 ', '') AS name, d.pop, d.pvr, d.prh, d.rhh, d.mgr, d.rb FROM direct d
-          JOIN (SELECT DISTINCT layer, id FROM touching_zones) t ON t.layer = 'zcta' AND t.id = d.id
-          WHERE d.geography = 'zcta'),
-ef AS (SELECT zip_id AS id, count(*) AS ef FROM wide
-       WHERE zip_id IS NOT NULL AND date >= DATE '2018-01-01' GROUP BY ALL),
-rate AS (SELECT p.id, coalesce(e.ef, 0) AS ef, p.rhh, 1000.0 * coalesce(e.ef, 0) / nullif(p.rhh, 0) AS efr
-         FROM zprof p LEFT JOIN ef e ON e.id = p.id)
-""" + """
+HIGHEST_FILING_RATE_ZONES_SQL = ZIP_RATE_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY efr DESC, ef DESC, id) AS INTEGER) AS rank, id, ef, efr
 FROM rate WHERE efr IS NOT NULL ORDER BY rank LIMIT 10
 """
@@ -525,22 +522,14 @@ FROM rate WHERE efr IS NOT NULL ORDER BY rank LIMIT 10
 def zone_dashboard_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profiled zip area: filings, rate and the main indicators."""
     t = load_tables(spark, tables_dir)
-    profile = PF.profile_zones(t, DEFAULT, layers=("zcta",))
-    rate = _zip_rate(t, LC.locate(t, DEFAULT)).drop("rhh")
+    profile = keep_small(PF.profile_zones(t, DEFAULT, layers=("zcta",)))
+    rate = _zip_rate(t, LC.locate(t, DEFAULT), profile).drop("rhh")
     return profile.join(rate, "id", "left").select(
         "id", "name", "pop", "pvr", "prh", "rhh", "mgr", "rb",
         F.coalesce(F.col("ef"), F.lit(0)).cast("long").alias("ef"), "efr")
 
 
-ZONE_DASHBOARD_TABLE_SQL = ST.LOCATED_CTE + "," + ST.DIRECT_CTE + "," + ST.TOUCHING_CTE + """,
-zprof AS (SELECT d.id, regexp_replace(d.name, '^ZCTA5 ', '') AS name, d.pop, d.pvr, d.prh, d.rhh, d.mgr, d.rb FROM direct d
-          JOIN (SELECT DISTINCT layer, id FROM touching_zones) t ON t.layer = 'zcta' AND t.id = d.id
-          WHERE d.geography = 'zcta'),
-ef AS (SELECT zip_id AS id, count(*) AS ef FROM wide
-       WHERE zip_id IS NOT NULL AND date >= DATE '2018-01-01' GROUP BY ALL),
-rate AS (SELECT p.id, coalesce(e.ef, 0) AS ef, p.rhh, 1000.0 * coalesce(e.ef, 0) / nullif(p.rhh, 0) AS efr
-         FROM zprof p LEFT JOIN ef e ON e.id = p.id)
-""" + """
+ZONE_DASHBOARD_TABLE_SQL = ZIP_RATE_CTE + """
 SELECT p.id, p.name, p.pop, p.pvr, p.prh, p.rhh, p.mgr, p.rb, r.ef, r.efr
 FROM zprof p JOIN rate r ON r.id = p.id
 """
@@ -580,7 +569,9 @@ def approx_choropleth_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long table of zone, metric, value and display kind for the dashboard."""
     t = load_tables(spark, tables_dir)
-    return MT.zone_metrics(PF.profile_zones(t, DEFAULT), _zip_rate(t, LC.locate(t, DEFAULT)), "zcta")
+    profile = keep_small(PF.profile_zones(t, DEFAULT))
+    rate = _zip_rate(t, LC.locate(t, DEFAULT), profile.filter("layer = 'zcta'"))
+    return MT.zone_metrics(profile, rate, "zcta")
 
 
 def zone_filing_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -647,6 +638,88 @@ def zone_counts_by_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("n_profiled", F.lit(0)).cast("long").alias("n_profiled")))
 
 
+# -- filings over time -------------------------------------------------------------
+
+def eviction_outcomes_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How eviction cases end and how many days they take, per zip area and
+    filing year.  A case counts in every zip area that one of its points lies in."""
+    t = load_tables(spark, tables_dir)
+    loc = LC.locate(t, DEFAULT)
+    zips = loc.matches.filter("layer = 'zip' and id is not null").select("lon", "lat", "id").distinct()
+    case_zips = (loc.rows.select("case_number", "lon", "lat").distinct().join(zips, ["lon", "lat"])
+                 .select("case_number", "id").distinct())
+    claims = FL.pseudonymize_ids(LC.extract_filings(t, DEFAULT), "id", "case_number")
+    return HI.outcomes_by_zone(claims, case_zips).withColumnRenamed("id", "zip_id")
+
+
+EVICTION_OUTCOMES_BY_ZIP_SQL = ST.LOCATED_CTE + """,
+x AS (SELECT DISTINCT w.zip_id, e.id, CAST(year(e.date_filed) AS INTEGER) AS year, e.disposition,
+             CASE WHEN e.date_closed >= e.date_filed THEN e.date_closed - e.date_filed END AS days
+      FROM wide w JOIN extract e ON md5(e.id) = w.case_number WHERE w.zip_id IS NOT NULL),
+t AS (SELECT zip_id, year, count(DISTINCT id) AS n FROM x GROUP BY ALL)
+SELECT x.zip_id, x.year, x.disposition, count(DISTINCT x.id) AS n_cases,
+       count(DISTINCT x.id) / any_value(t.n) AS share, CAST(median(x.days) AS DOUBLE) AS median_days
+FROM x JOIN t ON t.zip_id = x.zip_id AND t.year = x.year GROUP BY x.zip_id, x.year, x.disposition
+"""
+
+
+def repeat_filings_by_home(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Homes where eviction is filed again within a year, a sign of serial filing."""
+    t = load_tables(spark, tables_dir)
+    return HI.repeat_filings(LC.extract_filings(t, DEFAULT), FL.filter_geocodes(t.geocodes, DEFAULT.min_accuracy))
+
+
+REPEAT_FILINGS_BY_HOME_SQL = "WITH " + ST.EXTRACT_CTE + """,
+h AS (SELECT DISTINCT e.id, e.date_filed AS d,
+             nullif(trim(regexp_replace(upper(g.address_line), ' +', ' ', 'g')), '') AS address,
+             nullif(trim(regexp_replace(upper(g.unit), ' +', ' ', 'g')), '') AS unit
+      FROM extract e JOIN address_geocodes g ON g.case_ref = e.id
+      WHERE g.lat IS NOT NULL AND NOT isnan(g.lat) AND g.geo_accuracy >= 0.85 AND NOT isnan(g.geo_accuracy)),
+r AS (SELECT h.*, EXISTS (SELECT 1 FROM h o WHERE o.address = h.address AND o.unit IS NOT DISTINCT FROM h.unit
+                          AND o.id <> h.id AND h.d - o.d BETWEEN 1 AND 365) AS again
+      FROM h WHERE address IS NOT NULL)
+SELECT address, unit, count(*) AS n_cases, count(*) FILTER (WHERE again) AS n_repeats,
+       min(d) AS first_date, max(d) AS last_date
+FROM r GROUP BY address, unit HAVING bool_or(again)
+"""
+
+
+def filings_known_by_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each month's filing count was at every monthly refresh, as
+    claims and geocodes arrive late."""
+    t = load_tables(spark, tables_dir)
+    s = DEFAULT
+    cases = FL.filter_cases(t.cases, s.district, s.case_type, s.start, s.as_of)
+    rows = FL.usable_points(cases, t.issues, t.geocodes, s.min_accuracy)
+    known = HI.first_refresh_after(F.greatest("loaded_at", "geocoded_at"), s.as_of.day)
+    per_point = cut_lineage(rows.groupBy("lon", "lat", F.trunc("date_filed", "month").alias("month"), known.alias("known"))
+                            .agg(F.count(F.lit(1)).alias("n")))
+    inside = SP.points_within(per_point, LC.study_area(LC.zones_in_degrees(t, s)), s.cell_deg, s.broadcast_max_bytes)
+    counts = inside.groupBy("month", "known").agg(F.sum("n").alias("n"))
+    first = dt.date(s.start.year + s.start.month // 12, s.start.month % 12 + 1, s.as_of.day)
+    return HI.known_by_refresh(counts, first, s.as_of)
+
+
+FILINGS_KNOWN_BY_REFRESH_SQL = "WITH " + ST.SCREENED_CTE + ", zones AS (SELECT * FROM (WITH " + ST.ZONES_CTE + " SELECT * FROM zones) WHERE layer = 'county'), " + ST.EDGES_CTE + "," + ST.pip_cte("SELECT DISTINCT lon AS px, lat AS py FROM screened") + """,
+r AS (SELECT date_trunc('month', c.date_filed)::DATE AS month, greatest(i.loaded_at, a.geocoded_at) AS known
+      FROM court_cases c JOIN case_issues i ON i.case_id = c.case_id JOIN address_geocodes a ON a.case_ref = c.case_id
+      JOIN matches m ON m.px = a.lon AND m.py = a.lat AND m.interior
+      WHERE c.district = 'LARKSPUR' AND c.case_type = 'SC' AND c.date_filed BETWEEN DATE '2018-01-01' AND DATE '2024-06-30'
+        AND regexp_matches(i.description, 'RENT|FORCI|EVICT|DETAIN')
+        AND a.geo_accuracy >= 0.85 AND NOT isnan(a.geo_accuracy)),
+f AS (SELECT CAST(unnest(generate_series(DATE '2018-02-15', DATE '2024-07-15', INTERVAL 1 MONTH)) AS DATE) AS refresh)
+SELECT r.month, f.refresh, count(*) FILTER (WHERE r.known < f.refresh) AS n, count(*) AS total,
+       count(*) FILTER (WHERE r.known < f.refresh) / count(*) AS share
+FROM r JOIN f ON date_trunc('month', f.refresh) > r.month GROUP BY r.month, f.refresh
+"""
+
+
+def statewide_monthly_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly located rows of every county of the state, each with its own
+    court, precincts and schools, also written as CSV."""
+    return RF.write_statewide_download(load_tables(spark, tables_dir), DEFAULT, work_dir(spark, "statewide"))
+
+
 # -- outlines and publication -------------------------------------------------------
 
 def zone_bubbles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def study_area(zones_deg: DataFrame) -> DataFrame:
 class Location:
     """Intermediate tables of stage two."""
 
-    rows: DataFrame        # screened filing rows strictly inside the county
+    rows: DataFrame        # screened filing rows; those outside the county have no matches
     matches: DataFrame     # distinct inside point x matching zone, with attributes
     zones: DataFrame       # the located layers in degrees
 
@@ -91,6 +91,4 @@ def locate_rows(rows: DataFrame, zones_deg: DataFrame, settings: Settings,
     matches = point_matches(SP.distinct_points(rows), zones_deg, settings)
     if materialize:
         matches = cut_lineage(matches)
-    inside = matches.filter(F.col("layer") == "county").select("lon", "lat").distinct()
-    return Location(rows=rows.join(inside, ["lon", "lat"], "left_semi"),
-                    matches=matches, zones=zones_deg)
+    return Location(rows=rows, matches=matches, zones=zones_deg)

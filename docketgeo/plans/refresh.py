@@ -24,6 +24,7 @@ from docketgeo.operators import rollups as RU
 from docketgeo.operators import spatial as SP
 from docketgeo.plans import locate as LC
 from docketgeo.plans import profile as PF
+from docketgeo.plans import statewide as SW
 from docketgeo.session import cut_lineage, keep_small
 from docketgeo.sources import files as IO
 from docketgeo.sources.tables import Tables
@@ -95,6 +96,13 @@ def write_download(loc: LC.Location, folder: str) -> DataFrame:
     return RU.order_download(counts)
 
 
+def write_statewide_download(tables: Tables, settings: Settings, folder: str) -> DataFrame:
+    """Write the monthly counts of every county of the state to ``download`` and return them."""
+    counts = RU.order_download(cut_lineage(SW.monthly_counts(tables, settings)), scope=("county_id",))
+    IO.write_csv(counts, f"{folder}/download")
+    return counts
+
+
 def write_profile(tables: Tables, settings: Settings, folder: str) -> DataFrame:
     """Stage three: publish outlines and label points of every profiled zone and return its indicators."""
     profile = cut_lineage(PF.profile_zones(tables, settings))

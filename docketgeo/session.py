@@ -35,37 +35,26 @@ def build_session(master: str = "local[8]", app: str = "docketgeo",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A session on one machine that names none gets a fresh local folder.
+    """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if found:
-        return found
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir()
-    return None
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            if sc.master != "local" and not sc.master.startswith("local["):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="docketgeo-checkpoints-")
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder below which jobs write their tables and state.
-
-    ``spark.docketgeo.output.dir`` when set, else the shared checkpoint
-    folder.  A single-machine session with neither gets a fresh local
-    folder; on a cluster one of the two must name shared storage.
-    """
-    conf = spark.conf.get("spark.docketgeo.output.dir", None)
-    if conf:
-        return conf
-    root = checkpoint_root(spark)
-    if root is not None:
-        return root
-    if spark.sparkContext.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="docketgeo-")
-        spark.sparkContext.setCheckpointDir(f"{local}/checkpoints")
-        return local
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output and state")
+    """Folder below which jobs write their tables and state:
+    ``spark.docketgeo.output.dir`` when set, else the checkpoint folder."""
+    return spark.conf.get("spark.docketgeo.output.dir", None) or checkpoint_root(spark)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -76,15 +65,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise an intermediate result reused by several branches.
 
-    With a shared checkpoint folder the rows are written there once as
-    Parquet and read back, so the loss of an executor never forces the plan
-    above to run again, and later joins see the table's real size.  Without
-    one the rows are persisted and lost blocks are recomputed from lineage.
+    The rows are written once as Parquet below the checkpoint folder and read
+    back, so the loss of an executor never forces the plan above to run
+    again, and later joins see the table's real size.
     """
-    root = checkpoint_root(df.sparkSession)
-    if root is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
