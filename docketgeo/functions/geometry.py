@@ -153,10 +153,6 @@ def on_edge(px: Column, py: Column, e) -> Column:
             & (py <= F.greatest(e["y1"], e["y2"]) + F.lit(ON_EDGE_EPS)))
 
 
-def on_boundary(px: Column, py: Column, es: Column) -> Column:
-    return F.exists(es, lambda e: on_edge(px, py, e))
-
-
 def point_status(px: Column, py: Column, es: Column) -> Column:
     """One pass over the edges: struct of ``on`` (the point lies on an edge)
     and ``odd`` (the ray towards +x crosses an odd number of edges)."""

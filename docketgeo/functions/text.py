@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,7 +65,3 @@ def clean_census_name(geography: Column, name: Column, tract_suffix: str) -> Col
 def integer_text(x: Column) -> Column:
     """A whole number stored as double, as text without a trailing '.0'."""
     return x.cast("long").cast("string")
-
-
-def quote_literal(s: str) -> str:
-    return re.escape(s)

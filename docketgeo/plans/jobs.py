@@ -815,6 +815,11 @@ def dissolve_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PF.dissolved_targets(load_tables(spark, tables_dir), DEFAULT)
 
 
+def zone_outline_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each interpolated zone shares with each tract, split into exact trapezoids in degrees."""
+    return PF.outline_pieces(load_tables(spark, tables_dir), DEFAULT)
+
+
 def simplify_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiled outlines with about a fifth of each layer's vertices, shared borders kept shared."""
     return PF.simplified_outlines(load_tables(spark, tables_dir), DEFAULT)

@@ -14,6 +14,7 @@ from docketgeo.config import INDICATORS, Settings
 from docketgeo.functions.text import clean_census_name
 from docketgeo.operators import census as CE
 from docketgeo.operators import interpolate as IP
+from docketgeo.operators import trapezoids as TZ
 from docketgeo.operators import layers as LY
 from docketgeo.operators import outlines as OL
 from docketgeo.operators import overlay as OV
@@ -56,6 +57,12 @@ def area_weights(tables: Tables, settings: Settings) -> DataFrame:
                            settings.min_weight, settings.broadcast_max_bytes)
 
 
+def outline_pieces(tables: Tables, settings: Settings) -> DataFrame:
+    """What each interpolated zone shares with each tract, as trapezoids."""
+    return TZ.outline_pieces(source_tracts(tables, settings), interpolation_targets(tables, settings),
+                             settings.cell_deg, settings.min_weight)
+
+
 def tract_estimates(tables: Tables, settings: Settings) -> DataFrame:
     return acs_wide(tables, settings).filter(F.col("geography") == "tract")
 
