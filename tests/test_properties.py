@@ -5,6 +5,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
+from docketgeo.operators.simplify import simplify_layer
 from docketgeo.plans import jobs
 import oracle
 
@@ -98,13 +99,30 @@ def test_choropleth_classes_against_pandas(spark):
 def test_simplified_layers_keep_rings_and_shrink(spark):
     out = jobs.simplify_layer(spark, oracle.data_dir("sf0.001")).toPandas()
     share = out.groupby("layer").n_after.sum() / out.groupby("layer").n_before.sum()
-    assert (share < 0.5).all() and (share > 0.1).all()
+    assert share.between(0.15, 0.27).all(), share
     for geom in out.geometry:
         for part in geom:
             for ring in part:
                 assert len(ring) >= 4 and ring[0] == ring[-1]
 
 
+def test_enclave_and_the_hole_around_it_keep_the_same_vertices(spark):
+    def box(lo, hi, step):
+        n = int((hi - lo) / step)
+        sides = [(lo + i * step, lo) for i in range(n)] + [(hi, lo + i * step) for i in range(n)]
+        sides += [(hi - i * step, hi) for i in range(n)] + [(lo, hi - i * step) for i in range(n)]
+        return [*sides, sides[0]]
+
+    inner = box(2.0, 4.0, 0.25)
+    start = 5  # the hole begins elsewhere and runs the other way
+    hole = (inner[start:-1] + inner[:start + 1])[::-1]
+    zones = spark.createDataFrame([("a", "around", [[box(0.0, 8.0, 0.25), hole]]), ("a", "inner", [[inner]])],
+                                  "layer string, id string, geometry array<array<array<struct<x:double,y:double>>>>")
+    got = {r["id"]: r["geometry"] for r in simplify_layer(zones).collect()}
+    kept = [{tuple(v) for v in ring} for ring in (got["around"][0][1], got["inner"][0][0])]
+    assert kept[0] == kept[1] and len(kept[0]) >= 4
+
+
 def test_repair_finds_open_and_repeated_rings(spark):
     out = jobs.repaired_zones(spark, oracle.data_dir("sf0.001")).toPandas()
     assert out.was_open.sum() >= 1 and out.had_repeats.sum() >= 1
