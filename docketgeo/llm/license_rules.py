@@ -155,13 +155,21 @@ proprietary       proprietary  proprietary and confidential
 
 
 def license_rules() -> list[Rule]:
-    """All signatures: base phrases, titles, and for each label its identifier tag and its short name."""
+    """All signatures: base phrases, titles, and for each label its identifier tag and its short name.
+
+    "All rights reserved" names no licence, so it has neither tag nor short name.
+    """
     rules = [Rule(label, phrase.split()[-1], phrase, 1, True) for phrase, label in PHRASES.items()]
     for line in TITLES.strip().splitlines():
         label, keyword, pattern = line.split(None, 2)
         rules.append(Rule(label, keyword, pattern.replace(" version ", " (?:version |v ?|ver )?"), 2, False))
-    for label in sorted({r.label for r in rules if not r.base and any(c.isdigit() for c in r.label)}):
+    titles = [r for r in rules if not r.base]
+    for label in sorted({r.label for r in rules} - {"all-rights"}):
         words = label.replace("-", " ").replace(".", " ")
         rules.append(Rule(label, "spdx", f"spdx license identifier {words}", 3, False))
-        rules.append(Rule(label, words.split()[0], f"licen[cs]e[ds]?(?: under| is| the| a| terms| of)* {words}", 2, False))
+        # "licensed under the artistic license 2.0" names that version alone
+        longer = "|".join(r.pattern for r in titles if r.label != label and r.pattern.startswith(f"{words} "))
+        name = f"(?!(?:{longer}) ){words}" if longer else words
+        rules.append(Rule(label, words.split()[0], f"licen[cs]e[ds]?(?: under| is| the| a| terms| of)* {name}",
+                          2 if any(c.isdigit() for c in label) else 1, False))
     return rules

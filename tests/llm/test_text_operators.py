@@ -185,6 +185,17 @@ def test_licenses(spark):
         (5, 4, 2, 0, 2, ["mit"], ["mit"]), (6, 6, 0, None, None, [], []), (7, 3, 0, None, None, [], [])]
 
 
+def test_licenses_without_version_have_tags_and_short_names(spark):
+    data = {
+        "SPDX-License-Identifier: MIT": (["mit"], 1.0), "License: MIT": (["mit"], 0.5), "SPDX-License-Identifier: ISC": (["isc"], 1.0),
+        "# SPDX-License-Identifier: Zlib": (["zlib"], 1.0), "licensed under the GPL": (["gpl"], 0.5),
+        "License: BSD-3-Clause": (["bsd-3-clause"], 0.8), "licensed under the Artistic License 2.0": (["artistic-2.0"], 0.8),
+        "licensed under the MIT No Attribution license": (["mit-0"], 0.8), "a license of all rights": ([], 0.0)}
+    frame = spark.createDataFrame(list(enumerate(data)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.scan_licenses(frame).collect()}
+    assert got == dict(enumerate(data.values()))
+
+
 @pytest.mark.parametrize("run", [
     simhash.near_duplicates, spans.remove_repeats, mixing.mix_sources, privacy.find_personal_data, rules.judge, licenses.scan_licenses,
     lambda d: pieces.encode_documents(d, pieces.read_model()), lambda d: sharding.assign_shards(d, sharding.even_tree(3)),
