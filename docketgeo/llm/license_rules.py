@@ -20,7 +20,7 @@ class Rule(NamedTuple):
 
 
 #: Every match of every rule holds one of these.
-HINTS = ("licen", "cc", "public domain", "rights reserved", "copyright", "this software", "permission notice",
+HINTS = ("licen", "cc", "creative commons", "public domain", "rights reserved", "copyright", "this software", "permission notice",
          "no attribution", "proprietary and")
 
 #: Phrases whose plain occurrence already names a licence.
@@ -43,15 +43,18 @@ apsl-2.0          apple        apple public source licen[cs]e( version 2( 0)?)?
 artistic-1.0      artistic     artistic licen[cs]e version 1( 0)?
 artistic-2.0      artistic     artistic licen[cs]e version 2( 0)?
 artistic          artistic     (perl )?artistic licen[cs]e
-beerware          beer         beer ?ware licen[cs]e
+beerware          beerware     beerware licen[cs]e
+beerware          beer         beer ware licen[cs]e
 blueoak-1.0.0     oak          blue oak model licen[cs]e( version 1( 0)*)?
-bsd-2-clause      bsd          (2 clause bsd|bsd 2 clause|simplified bsd|freebsd) licen[cs]e
+bsd-2-clause      bsd          (2 clause bsd|bsd 2 clause|simplified bsd) licen[cs]e
+bsd-2-clause      freebsd      freebsd licen[cs]e
 bsd-3-clause      bsd          (3 clause bsd|bsd 3 clause|new bsd|modified bsd|revised bsd) licen[cs]e
 bsd-4-clause      bsd          (4 clause bsd|bsd 4 clause|original bsd) licen[cs]e
 bsd               bsd          bsd (style )?licen[cs]e
 bsl-1.0           boost        boost software licen[cs]e( version 1( 0)?)?
 busl-1.1          business     business source licen[cs]e( version 1 1)?
-cc-by-1.0         by           (cc by|creative commons attribution)( licen[cs]e)? version 1 0
+cc-by-1.0         by           cc by( licen[cs]e)? version 1 0
+cc-by-1.0         attribution  creative commons attribution( licen[cs]e)? version 1 0
 cc-by-2.0         by           cc by version 2 0
 cc-by-2.5         by           cc by version 2 5
 cc-by-3.0         by           cc by version 3 0

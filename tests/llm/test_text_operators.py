@@ -1,6 +1,7 @@
 """Text operators on small made-up rows, against plain statements of their results."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -10,6 +11,7 @@ import pytest
 import xxhash
 
 from docketgeo.llm import licenses, mixing, pieces, privacy, quality, rules, sharding, simhash, spans
+from docketgeo.llm.license_rules import HINTS, license_rules
 
 WORDS = ["alpha", "Beta", "gamma", "delta", "éta", "theta", "iota", "kappa", "lambda", "mu", "nu", "xi"]
 
@@ -196,6 +198,47 @@ def test_licenses_without_version_have_tags_and_short_names(spark):
     assert got == dict(enumerate(data.values()))
 
 
+def spellings(pattern):
+    """All texts that a licence pattern matches, with what may repeat at most once."""
+    def alternatives(at):
+        found, now = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                found, now, at = found + now, [""], at + 1
+                continue
+            skipped = pattern.startswith("(?!", at)
+            if pattern[at] == "(":
+                part, at = alternatives(at + (3 if pattern[at + 1] == "?" else 1))
+                at += 1
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                part, at = list(pattern[at + 1:end]), end + 1
+            else:
+                part, at = [pattern[at]], at + 1
+            if pattern[at:at + 1] in ("?", "*"):
+                part, at = [*part, ""], at + 1
+            now = now if skipped else [a + b for a, b in itertools.product(now, part)]
+        return found + now, at
+
+    return alternatives(0)[0]
+
+
+def test_every_spelling_of_a_license_is_looked_at():
+    for rule in license_rules():
+        matched = [s for s in spellings(rule.pattern) if re.fullmatch(rule.pattern, s)]
+        assert matched, rule
+        for text in matched:
+            assert any(h in text for h in HINTS), (rule, text)
+            assert rule.keyword in text.split(), (rule, text)
+
+
+def test_licenses_in_words_of_their_own(spark):
+    data = {"Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa-4.0", "Creative Commons Attribution 1.0": "cc-by-1.0",
+            "FreeBSD license": "bsd-2-clause", "Beerware license": "beerware"}
+    frame = spark.createDataFrame(list(enumerate(data)), "doc_id long, text string")
+    assert rows(licenses.scan_licenses(frame), "doc_id", "labels") == [(i, [v]) for i, v in enumerate(data.values())]
+
+
 @pytest.mark.parametrize("run", [
     simhash.near_duplicates, spans.remove_repeats, mixing.mix_sources, privacy.find_personal_data, rules.judge, licenses.scan_licenses,
     lambda d: pieces.encode_documents(d, pieces.read_model()), lambda d: sharding.assign_shards(d, sharding.even_tree(3)),
