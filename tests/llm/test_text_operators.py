@@ -56,6 +56,15 @@ def test_near_duplicates_match_all_pairs(docs):
     assert sorted(kept) == sorted({g for g in group.values()})
 
 
+def test_near_duplicates_go_whatever_their_ids(spark):
+    one, two, three, four = (" ".join(random.Random(i).choices(WORDS, k=60)) for i in range(4))
+    data = [(1, one), (1, two), (1, two), (None, two), (None, three), (None, three), (None, four), (5, four), (None, None)]
+    frame = spark.createDataFrame([(*r, "x") for r in data], "doc_id long, text string, source string")
+    kept = simhash.drop_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    assert rows(kept, "doc_id", "text") == sorted([(1, one), (1, two), (None, three), (5, four), (None, None)], key=repr)
+
+
 @pytest.mark.parametrize("grams, most", [((64, 128), 10_000), ((8, 12), 2)])
 def test_repeated_passages_match_every_window(spark, monkeypatch, grams, most):
     length = 200 if grams[0] == 64 else 16
