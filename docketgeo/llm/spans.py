@@ -233,12 +233,14 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs), ``kept``, the remaining UTF-8 bytes, which is null where
     nothing was removed, and ``kept_sha256``.  Null texts count as empty.
-    Rows with equal ids and texts are copies of each other like any others.
+    Rows with equal ids and texts are copies of each other like any others,
+    and rows without an id count like all.
     An empty table gives no rows.
     """
     body = F.coalesce("text", F.lit(""))
-    key = [F.col("doc_id").cast("long"), F.xxhash64(body).alias("text_hash")]
-    known = materialise(docs.select(*key, F.octet_length(body).cast("long").alias("n_bytes"), F.unhex(F.sha2(body, 256)).alias("digest")))
+    # joins need a key without nulls, so another hash of the text stands for a missing id
+    key = [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit(1), body)).alias("doc_id"), F.xxhash64(body).alias("text_hash")]
+    known = materialise(docs.select(*key, F.col("doc_id").isNull().alias("no_id"), F.octet_length(body).cast("long").alias("n_bytes"), F.unhex(F.sha2(body, 256)).alias("digest")))
     # of texts that occur more than once one copy is looked at, and all of them go
     classes = materialise(known.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*KEY)).alias("first")))
     texts = docs.select(*key, "text")
@@ -255,7 +257,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     gone = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
     kept = F.when(gone, F.lit(b"")).otherwise(F.col("kept"))
     return known.join(classes.select("digest", "copies"), "digest").join(cut, KEY, "left").select(
-        "doc_id", "n_bytes", F.when(gone, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
+        F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "n_bytes", F.when(gone, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
         F.when(gone, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"), kept.alias("kept"),
         F.coalesce(F.sha2(kept, 256), F.lower(F.hex("digest"))).alias("kept_sha256"))
 

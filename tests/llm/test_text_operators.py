@@ -85,6 +85,17 @@ def test_repeated_passages_match_every_window(spark, monkeypatch, grams, most):
     assert got == sorted(expected, key=repr)
 
 
+def test_repeated_passages_count_in_rows_without_id(spark):
+    one, two, three, shared, common = (" ".join(random.Random(i).choices(WORDS, k=80)) for i in range(5))
+    data = [(1, one + shared), (None, two + shared), (None, common), (2, common), (3, three + common), (None, three[:150])]
+    frame = spark.createDataFrame(data, "doc_id long, text string")
+    got = rows(spans.remove_repeats(frame), "doc_id", "n_bytes", "n_removed")
+    size = lambda t: len(t.encode())
+    assert got == sorted([(1, size(one + shared), size(shared)), (None, size(two + shared), size(shared)), (None, size(common), size(common)),
+                          (2, size(common), size(common)), (3, size(three + common), size(common)),
+                          (None, size(three[:150]), 0)], key=repr)
+
+
 def test_mix_follows_poisson_rates(spark):
     n = 4000
     frame = spark.range(n).selectExpr("id doc_id", "repeat('a', 9) text", "if(id % 4 = 0, 'small', 'big') source", "1 copy")
