@@ -21,9 +21,12 @@ _HEAD = "<4sQIQQ"
 _MARK = b"RIDS"
 #: For each control byte, which of 4 x 4 bytes are stored: two bits give each id's length less one.
 _STORED = np.array([[k <= control >> 2 * i & 3 for i in range(4) for k in range(4)] for control in range(256)])
-_WORD = re.compile(r"'?[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[^A-Za-zÀ-ÖØ-öø-ÿ0-9]+")
-_PLAIN = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]+")  # no "<", which special tokens begin with
-CACHED_WORDS = 800_000
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_WORD = re.compile(rf"'?[{_LETTERS}]+|[0-9]+|[^{_LETTERS}0-9]+")
+_PLAIN = re.compile(rf"[!-;=-~{_LETTERS}]+")  # no "<", which special tokens begin with
+_ONLY_LETTERS = re.compile(rf"[{_LETTERS}]+")
+_STOP = re.compile(r"[,.](?= )(?<=[a-z].)")  # a mark by itself at the end of a word
+CACHED_WORDS = 1_000_000
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -72,21 +75,35 @@ class WordEncoder:
         apart = [i for w in probe for part in _WORD.findall(w) for i in self._encode([part])[0]]
         self._by_word = self._encode([" \n".join(probe)])[0] == apart
         self._known: dict[str, bytes] = {"": b""}
+        # what the model's merges see of each letter; with it, words of letters alone need no other step
+        before, split = self._model.normalizer, self._model.pre_tokenizer
+        self._seen = before and split and str.maketrans({
+            c: "".join([part for part, _ in split.pre_tokenize_str(before.normalize_str(c))]) for c in _LETTERS})
+        if self._seen and [self._merge(w) for w in (_LETTERS, "Étranger")] != self._encode([_LETTERS, "Étranger"]):
+            self._seen = None
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._model.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merge(self, word: str) -> list[int]:
+        return [t.id for t in self._model.model.tokenize(word.translate(self._seen))]
+
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Ids of ``words``; short ones are remembered."""
         if len(self._known) > CACHED_WORDS:
             self._known = {"": b""}
-        parts = {w: _WORD.findall(w) if _PLAIN.fullmatch(w) else [w] for w in words}
-        new = list({p for found in parts.values() for p in found if p not in self._known})
-        found = {}
+        found, others = {}, []
+        for w in words:
+            if self._seen and _ONLY_LETTERS.fullmatch(w):
+                found[w] = np.array(self._merge(w), self.width).tobytes()
+            else:
+                parts = _WORD.findall(w) if _PLAIN.fullmatch(w) else [w]
+                others.append((w, parts))
+        new = list({p for _, parts in others for p in parts if p not in self._known and p not in found})
         for at in range(0, len(new), 10_000):
             found |= {w: np.array(ids, self.width).tobytes() for w, ids in zip(new[at:], self._encode(new[at:at + 10_000]))}
-        for w, pieces in parts.items():
-            found[w] = b"".join([found[p] if p in found else self._known[p] for p in pieces])
+        for w, parts in others:
+            found[w] = b"".join([found[p] if p in found else self._known[p] for p in parts])
         self._known.update((w, ids) for w, ids in found.items() if len(w) <= 40)
         return found
 
@@ -96,7 +113,7 @@ class WordEncoder:
             return [np.array(ids, self.width).tobytes() for ids in self._encode(texts)]
         out = []
         for text in texts:
-            words = text.replace("\n", " ").split(" ")
+            words = _STOP.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
             ids = list(map(self._known.get, words))
             if None in ids:
                 found = self._learn({w for w, known in zip(words, ids) if known is None})
