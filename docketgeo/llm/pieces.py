@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from docketgeo.llm.common import map_batches, read_table
 
@@ -23,16 +25,21 @@ _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Latin letters or other characters with the spaces in front of them; no piece reaches from one into the next.
 _WORDS = re.compile(rf"{SPACE}*(?:[{_LETTER}]+|[^{SPACE}{_LETTER}]+)|{SPACE}+")
 _NONE = float("-inf")
-#: Words that a worker remembers, and searches for further segmentations.
-CACHED_WORDS, CACHED_SEARCHES = 600_000, 20_000
+#: Words that a worker remembers, searches for further segmentations, and characters of the longest of either.
+CACHED_WORDS, CACHED_SEARCHES, CACHED_LENGTH = 600_000, 20_000, 60
 
 
 class Pieces:
     """Vocabulary of a SentencePiece model as a lattice over text.
 
-    A segmentation's score is the sum of its pieces' scores.  Characters that
-    no piece holds are written as UTF-8 byte pieces, so every text has a
-    segmentation that decodes to itself.
+    A segmentation's score is the sum of its pieces' log-probabilities.
+    Characters that no piece holds are written as UTF-8 byte pieces, so every
+    text has a segmentation that decodes to itself.
+
+    A byte-pair model stores the rank of each merge instead of a probability.
+    Word frequencies fall about as the inverse of their rank, and a piece
+    gets its log-probability by that rule; whole words then win over pieces
+    that were merged early.
     """
 
     def __init__(self, model: bytes):
@@ -40,7 +47,8 @@ class Pieces:
 
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         normal = [(i, p) for i, p in enumerate(proto.pieces) if p.type == p.NORMAL]
-        self.score = {p.piece: (p.score, i) for i, p in normal}
+        ranked = proto.trainer_spec.model_type == proto.trainer_spec.BPE
+        self.score = {p.piece: (-math.log(10 * (10 - p.score)) if ranked else p.score, i) for i, p in normal}
         self.text = {i: p.piece.replace(SPACE, " ").encode() for i, p in normal}
         self.bytes = [0] * 256
         for i, p in enumerate(proto.pieces):
@@ -115,8 +123,8 @@ class Pieces:
         found = self.score.get(piece)
         return (found[1],) if found else self._byte_pieces(piece)
 
-    def _learn(self, word: str) -> bytes:
-        """Find the best pieces of ``word`` and remember them and the second best path's distance."""
+    def _learn(self, word: str) -> tuple[bytes, float]:
+        """The best pieces of ``word`` and the second best path's distance, remembered for short words."""
         _, begin, gap = self.forward(word)
         ids: list[int] = []
         j = len(word)
@@ -127,11 +135,12 @@ class Pieces:
             ids += reversed(self._byte_pieces(SPACE))
         ids.reverse()
         known = array("i", ids).tobytes()
-        if len(self._words) >= CACHED_WORDS:
-            self._words.clear()
-            self._gaps.clear()
-        self._words[word], self._gaps[word] = known, gap
-        return known
+        if len(word) <= CACHED_LENGTH:
+            if len(self._words) >= CACHED_WORDS:
+                self._words.clear()
+                self._gaps.clear()
+            self._words[word], self._gaps[word] = known, gap
+        return known, gap
 
     def n_best(self, words: list[str], n: int) -> list[tuple[float, list[tuple[int, ...]]]]:
         """The ``n`` best segmentations of ``words``, best first, by A* from the end.
@@ -187,10 +196,11 @@ class Pieces:
         gaps = np.empty(len(words))
         parts = list(map(self._words.get, words))
         if None in parts:
+            now: dict[str, tuple[bytes, float]] = {}  # what this text needs, remembered for later ones or not
             for k, w in enumerate(words):
-                if parts[k] is None:
-                    parts[k] = self._words.get(w) or self._learn(w)
-                gaps[k] = self._gaps.get(w, np.inf)
+                if w not in now:
+                    now[w] = (self._words[w], self._gaps[w]) if w in self._words else self._learn(w)
+                parts[k], gaps[k] = now[w]
         elif n > 1:
             gaps[:] = list(map(self._gaps.__getitem__, words))
         ids = np.frombuffer(b"".join(parts), np.int32)
@@ -204,7 +214,9 @@ class Pieces:
         if ways is None:
             if len(self._searches) >= CACHED_SEARCHES:
                 self._searches.clear()
-            ways = self._searches[close] = self.n_best([words[k] for k in loose], n)
+            ways = self.n_best([words[k] for k in loose], n)
+            if max(len(words[k]) for k in loose) <= CACHED_LENGTH:
+                self._searches[close] = ways
         others = []
         for score, found in ways[1:]:
             changes = []
@@ -263,13 +275,16 @@ def encode_documents(docs: DataFrame, model: bytes, n_best: int = 4) -> DataFram
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id`` and ``text`` from piece ids; null ids give a null text."""
+    """``encoded`` with the ``text`` that its piece ids stand for; null ids give a null text."""
     def run(batch: pa.RecordBatch) -> dict[str, object]:
         pieces = _pieces(model)
-        return {"doc_id": batch.column("doc_id"), "text": [
-            None if ids is None else pieces.decode(ids) if ids else "" for ids in batch.column("ids").to_pylist()]}
+        ids = batch.column("ids")
+        return {**{name: batch.column(name) for name in batch.schema.names}, "text": [
+            None if found is None else pieces.decode(found.tolist()) if len(found) else ""
+            for found in (x.values.to_numpy() if x.is_valid else None for x in ids)]}
 
-    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, text string")
+    kept = encoded.drop("text")
+    return map_batches(kept, run, StructType([*kept.schema, StructField("text", StringType())]).simpleString())
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -278,5 +293,7 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of every document with its four best segmentations."""
-    return encode_documents(read_table(spark, tables_dir, "documents"), read_model())
+    """Piece ids of every document with its four best segmentations, and a checksum of the text decoded from them."""
+    model = read_model()
+    encoded = encode_documents(read_table(spark, tables_dir, "documents"), model)
+    return decode_documents(encoded, model).withColumn("text_crc32", F.crc32(F.col("text").cast("binary"))).drop("text")

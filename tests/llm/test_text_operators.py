@@ -129,6 +129,21 @@ def test_encoding_round_trips_and_is_best(docs):
             assert p.decode(pieces.with_changes(ids, changes)) == text
 
 
+def test_words_stay_whole_and_agree_with_the_library():
+    from sentencepiece import SentencePieceProcessor
+
+    model = pieces.read_model()
+    library, own = SentencePieceProcessor(model_proto=model), pieces.Pieces(model)
+    assert [len(own.encode(w)[0]) for w in ("The", "understanding")] == [1, 1]
+    text = " ".join(f"{t.__doc__ or ''}" for t in (str, int, dict, list, re.sub, re.split, itertools.product, random.Random.sample, math.log,
+                                                  Counter.most_common, itertools.groupby, hashlib.new, re.compile, sorted, print, open))
+    words = re.findall(r"[A-Za-z]+", text)
+    assert len(words) > 1000
+    ids = [(own.encode(w)[0].tolist(), library.encode(w)) for w in words]
+    assert sum(len(a) for a, _ in ids) <= 1.02 * sum(len(b) for _, b in ids)
+    assert sum(a == b for a, b in ids) >= 0.8 * len(ids)
+
+
 def test_personal_data():
     # all addresses and numbers are made up for the test
     text = "Mail a.b@mail.example.com or 10.0.0.255, 1.2.3.256; card 4111 1111 1111 1111, +1 (415) 555-0100. x@y"
