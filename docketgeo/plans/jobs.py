@@ -28,7 +28,8 @@ from docketgeo.plans import profile as PF
 from docketgeo.plans import statements as ST
 from docketgeo.plans import refresh as RF
 from docketgeo.session import cut_lineage
-from docketgeo.session import keep_small, work_dir
+from docketgeo.session import keep_small, publish_dir, work_dir
+from docketgeo.sources.publication import Publication
 from docketgeo.streaming import continuous as SC
 from docketgeo.streaming import incremental as IR
 from docketgeo.sources.tables import load_tables
@@ -68,7 +69,8 @@ WHERE regexp_matches(description, 'RENT|FORCI|EVICT|DETAIN')
 def extract_eviction_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage one: the selected cases joined to their eviction claims, one row
     per case and claim, also written as CSV below the output root."""
-    return RF.write_extract(load_tables(spark, tables_dir), DEFAULT, work_dir(spark, "extract"))
+    with Publication(spark, publish_dir(spark)) as run:
+        return RF.write_extract(load_tables(spark, tables_dir), DEFAULT, run.aside)
 
 
 EXTRACT_EVICTION_FILINGS_SQL = "WITH " + ST.EXTRACT_CTE + " SELECT * FROM extract"
@@ -305,7 +307,8 @@ def locate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage two: screened filing rows inside the county with the zones of all
     twelve layers, also written as CSV with the two screening reports."""
     t = load_tables(spark, tables_dir)
-    return RF.write_located(cut_lineage(LC.extract_filings(t, DEFAULT)), t, DEFAULT, work_dir(spark, "located"))[1]
+    with Publication(spark, publish_dir(spark)) as run:
+        return RF.write_located(LC.extract_filings(t, DEFAULT), t, DEFAULT, run.aside)[1]
 
 
 LOCATE_FILINGS_SQL = ST.LOCATED_CTE + " SELECT * FROM wide"
@@ -314,7 +317,8 @@ LOCATE_FILINGS_SQL = ST.LOCATED_CTE + " SELECT * FROM wide"
 def monthly_filings_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The public download: located rows per zone, year and month for every
     layer, ordered, also written as CSV."""
-    return RF.write_download(LC.locate(load_tables(spark, tables_dir), DEFAULT), work_dir(spark, "download"))
+    with Publication(spark, publish_dir(spark)) as run:
+        return RF.write_download(LC.locate(load_tables(spark, tables_dir), DEFAULT), run.aside)
 
 
 MONTHLY_FILINGS_ALL_LAYERS_SQL = ST.LOCATED_CTE + ", d AS (" + ST.download_rows() + """)
@@ -449,7 +453,8 @@ def interpolation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage three: indicators of every zone of the twelve profiled layers,
     whose outlines and label points are also published as GeoJSON."""
-    return RF.write_profile(load_tables(spark, tables_dir), DEFAULT, work_dir(spark, "profile"))
+    with Publication(spark, publish_dir(spark)) as run:
+        return RF.write_profile(load_tables(spark, tables_dir), DEFAULT, run.aside)
 
 
 # -- dashboard measures ------------------------------------------------------------
@@ -717,7 +722,8 @@ FROM r JOIN f ON date_trunc('month', f.refresh) > r.month GROUP BY r.month, f.re
 def statewide_monthly_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly located rows of every county of the state, each with its own
     court, precincts and schools, also written as CSV."""
-    return RF.write_statewide_download(load_tables(spark, tables_dir), DEFAULT, work_dir(spark, "statewide"))
+    with Publication(spark, publish_dir(spark)) as run:
+        return RF.write_statewide_download(load_tables(spark, tables_dir), DEFAULT, run.aside)
 
 
 # -- outlines and publication -------------------------------------------------------
@@ -728,26 +734,25 @@ def zone_bubbles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_zone_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write both collections of every layer to a fresh folder below the
-    output root and list the published files with their feature counts."""
-    folder = work_dir(spark, "published")
-    RF.publish_zone_files(load_tables(spark, tables_dir), DEFAULT, folder)
-    zones = RF.published_zones(spark, folder)
-    return zones.groupBy("kind", "layer").agg(F.count(F.lit(1)).alias("features"))
+    """Replace both published collections of every layer and list them with their feature counts."""
+    with Publication(spark, publish_dir(spark)) as run:
+        RF.publish_zone_files(load_tables(spark, tables_dir), DEFAULT, run.aside)
+    zones = RF.published_zones(spark, run.folder)
+    return cut_lineage(zones.groupBy("kind", "layer").agg(F.count(F.lit(1)).alias("features")))
 
 
 def read_published_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the collections, then load them back as a zones table."""
-    folder = work_dir(spark, "published")
-    RF.publish_zone_files(load_tables(spark, tables_dir), DEFAULT, folder)
-    return RF.published_zones(spark, folder).select(
-        "layer", "kind", "id", "name", "geometry_type", "geometry", "lon", "lat")
+    with Publication(spark, publish_dir(spark)) as run:
+        RF.publish_zone_files(load_tables(spark, tables_dir), DEFAULT, run.aside)
+    return cut_lineage(RF.published_zones(spark, run.folder).select(
+        "layer", "kind", "id", "name", "geometry_type", "geometry", "lon", "lat"))
 
 
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run all three stages into a fresh folder below the output root; the
-    outputs are listed with their row counts as read back from storage."""
-    return RF.refresh_all(spark, load_tables(spark, tables_dir), DEFAULT, work_dir(spark, "refresh"))
+    """Run all three stages and replace every published output; they are
+    listed with their row counts as read back from storage."""
+    return RF.refresh_all(spark, load_tables(spark, tables_dir), DEFAULT, publish_dir(spark))
 
 
 # -- streams and incremental refresh -------------------------------------------------

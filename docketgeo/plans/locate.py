@@ -83,10 +83,11 @@ def locate(tables: Tables, settings: Settings, materialize: bool = True) -> Loca
 
 
 def locate_rows(rows: DataFrame, zones_deg: DataFrame, settings: Settings,
-                materialize: bool = True) -> Location:
+                materialize: bool = True, written: bool = False) -> Location:
     """Zone assignment of screened filing rows (``case_number, date, lat,
-    lon``): the spatial work runs once per distinct point."""
-    if materialize:  # read by the spatial work and again by every count
+    lon``): the spatial work runs once per distinct point.  ``written`` rows
+    are read from a table and need not be written again."""
+    if materialize and not written:  # read by the spatial work and again by every count
         rows = cut_lineage(rows)
     matches = point_matches(SP.distinct_points(rows), zones_deg, settings)
     if materialize:

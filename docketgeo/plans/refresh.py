@@ -1,7 +1,8 @@
 """Publication and the full refresh: every output table and file of a run.
 
 ``refresh_all`` runs extraction, location and profiling over one set of
-input tables and writes the published outputs below one new folder:
+input tables and replaces the published outputs below one folder, all at
+once when every one of them is written:
 
 * ``extract`` — eviction filings (CSV);
 * ``geocode_quality`` and ``outside_county`` — the screening report (CSV);
@@ -27,6 +28,7 @@ from docketgeo.plans import profile as PF
 from docketgeo.plans import statewide as SW
 from docketgeo.session import cut_lineage, keep_small
 from docketgeo.sources import files as IO
+from docketgeo.sources.publication import Publication
 from docketgeo.sources.tables import Tables
 
 
@@ -77,13 +79,13 @@ def write_located(extract: DataFrame, tables: Tables, settings: Settings, folder
 
     Returns the location and the located rows.
     """
-    joined = FL.join_geocodes(extract, tables.geocodes)
+    joined = cut_lineage(FL.filings_with_geocodes(extract, tables.geocodes).drop("issue_id", "description"))
     IO.write_csv(FL.geocode_quality(joined, settings.min_accuracy), f"{folder}/geocode_quality")
-    rows = LC.screened(FL.filings_with_geocodes(extract, tables.geocodes), settings)
+    rows = LC.screened(joined, settings)
     zones_deg = LC.zones_in_degrees(tables, settings)
     IO.write_csv(SP.county_screen_counts(rows, LC.study_area(zones_deg), settings.cell_deg,
                                          settings.broadcast_max_bytes), f"{folder}/outside_county")
-    loc = LC.locate_rows(rows, zones_deg, settings)
+    loc = LC.locate_rows(rows, zones_deg, settings, written=True)
     wide = cut_lineage(loc.wide())
     IO.write_csv(wide, f"{folder}/located")
     return loc, wide
@@ -97,9 +99,9 @@ def write_download(loc: LC.Location, folder: str) -> DataFrame:
 
 
 def write_statewide_download(tables: Tables, settings: Settings, folder: str) -> DataFrame:
-    """Write the monthly counts of every county of the state to ``download`` and return them."""
+    """Write the monthly counts of every county of the state to ``statewide`` and return them."""
     counts = RU.order_download(cut_lineage(SW.monthly_counts(tables, settings)), scope=("county_id",))
-    IO.write_csv(counts, f"{folder}/download")
+    IO.write_csv(counts, f"{folder}/statewide")
     return counts
 
 
@@ -112,20 +114,19 @@ def write_profile(tables: Tables, settings: Settings, folder: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, tables: Tables, settings: Settings, folder: str,
                 prefix: str = "larkspur") -> DataFrame:
-    """Run the three stages and write every output below the new ``folder``.
+    """Run the three stages and replace every output below ``folder`` together.
 
     Returns the outputs read back from storage with their row counts.
     """
-    extract = write_extract(tables, settings, folder)
-    loc, _ = write_located(extract, tables, settings, folder)
-    write_download(loc, folder)
-    published = publish_zone_files(tables, settings, folder, prefix)
-    paths = {name: f"{folder}/{name}" for name in ("extract", "geocode_quality", "outside_county", "located", "download")}
-    outputs = [spark.read.options(**IO.CSV_OPTIONS, multiLine=True).csv(p).select(
-        F.lit(name).alias("output"), F.lit(p).alias("path")) for name, p in paths.items()]
-    outputs += [IO.read_geojson(spark, p).select(F.lit(name).alias("output"), F.lit(p).alias("path"))
-                for name, p in published.items()]
-    stacked = outputs[0]
-    for df in outputs[1:]:
-        stacked = stacked.unionByName(df)
-    return stacked.groupBy("output", "path").agg(F.count(F.lit(1)).alias("rows"))
+    with Publication(spark, folder) as run:
+        extract = write_extract(tables, settings, run.aside)
+        loc, _ = write_located(extract, tables, settings, run.aside)
+        write_download(loc, run.aside)
+        published = publish_zone_files(tables, settings, run.aside, prefix)
+    counts = None
+    for name in ("extract", "geocode_quality", "outside_county", "located", "download", *published):
+        path = f"{run.folder}/{name}"
+        rows = IO.read_geojson(spark, path) if name in published else spark.read.options(**IO.CSV_OPTIONS, multiLine=True).csv(path)
+        row = rows.agg(F.lit(name).alias("output"), F.lit(path).alias("path"), F.count(F.lit(1)).alias("rows"))
+        counts = row if counts is None else counts.unionByName(row)
+    return cut_lineage(counts)  # the files may be replaced before the counts are read

@@ -62,6 +62,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def publish_dir(spark: SparkSession) -> str:
+    """The fixed folder of published outputs, which each run replaces."""
+    return f"{output_root(spark).rstrip('/')}/published"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise an intermediate result reused by several branches.
 

@@ -4,6 +4,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from docketgeo.config import APPORTIONED, DEFAULT
@@ -11,7 +12,10 @@ from docketgeo.operators import interpolate as IP
 from docketgeo.operators import overlay as OV
 from docketgeo.operators import spatial as SP
 from docketgeo.plans import jobs
+from docketgeo.session import publish_dir
 from docketgeo.sources import files as IO
+from docketgeo.sources import publication
+from docketgeo.sources.publication import Publication
 import oracle
 
 
@@ -41,14 +45,59 @@ def test_collections_are_valid_documents(spark, scratch_dir):
 
 def test_stages_write_what_they_return(spark):
     tables = oracle.data_dir("sf0.001")
-    root = jobs.work_dir(spark, "x").rsplit("/", 1)[0]
-    before = set(glob.glob(f"{root.removeprefix('file:')}/*"))
     extract, located, download = (job(spark, tables) for job in (
         jobs.extract_eviction_filings, jobs.locate_filings, jobs.monthly_filings_all_layers))
-    new = {os.path.basename(p).split("-")[0]: p for p in set(glob.glob(f"{root.removeprefix('file:')}/*")) - before}
-    assert IO.read_extract(spark, f"{new['extract']}/extract").count() == extract.count()
-    assert IO.read_csv(spark, f"{new['located']}/located", located.schema).count() == located.count()
-    assert IO.read_csv(spark, f"{new['download']}/download", download.schema).count() == download.count()
+    root = publish_dir(spark)
+    assert IO.read_extract(spark, f"{root}/extract").count() == extract.count()
+    assert IO.read_csv(spark, f"{root}/located", located.schema).count() == located.count()
+    assert IO.read_csv(spark, f"{root}/download", download.schema).count() == download.count()
+
+
+def publish(spark, folder, rows, parts):
+    with Publication(spark, folder) as run:
+        IO.write_csv(spark.range(rows).repartition(parts), f"{run.aside}/numbers")
+        names = spark.range(rows).select(F.concat(F.lit("layer"), F.col("id") % 2).alias("file"), F.lit('{"type":"Feature"}').alias("feature"))
+        IO.write_geojson(names, f"{run.aside}/shapes")
+
+
+def published(spark, folder):
+    numbers = spark.read.csv(f"{folder}/numbers", header=True).count()
+    return numbers, sorted(os.path.relpath(f, folder) for f in glob.glob(f"{folder}/**/*.*", recursive=True) if os.path.getsize(f))
+
+
+def test_runs_replace_one_set_of_files(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    shapes = ["shapes/layer0.geojson", "shapes/layer1.geojson"]
+    publish(spark, folder, 12, 3)
+    assert published(spark, folder) == (12, [f"numbers/part-0000{i}.csv" for i in range(3)] + shapes)
+    publish(spark, folder, 7, 2)
+    assert published(spark, folder) == (7, [f"numbers/part-0000{i}.csv" for i in range(2)] + shapes)
+    assert not os.listdir(f"{folder}/_incoming")
+
+
+def test_stopped_runs_leave_a_whole_set(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "out")
+    publish(spark, folder, 12, 3)
+    with pytest.raises(RuntimeError), Publication(spark, folder) as run:  # while writing
+        IO.write_csv(spark.range(5), f"{run.aside}/numbers")
+        raise RuntimeError
+    assert published(spark, folder)[0] == 12
+
+    move, made = publication._Store.move, []
+
+    def stop(self, source, target):
+        made.append(target)
+        if len(made) == 3:
+            raise SystemExit
+        move(self, source, target)
+
+    monkeypatch.setattr(publication._Store, "move", stop)
+    monkeypatch.setattr(publication._Store, "remove", lambda *_: None)  # a killed run removes nothing
+    with pytest.raises(SystemExit):
+        publish(spark, folder, 8, 4)
+    monkeypatch.undo()
+    publication.finish_switch(spark, folder)
+    assert published(spark, folder)[0] == 8
 
 
 def test_refresh_lists_every_output(spark):
