@@ -459,6 +459,11 @@ def profile_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- dashboard measures ------------------------------------------------------------
 
+def profile_margins_of_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every indicator of every profiled zone with its margin of error, to tell differences from survey noise."""
+    return PF.profile_margins(load_tables(spark, tables_dir), DEFAULT)
+
+
 def _zip_rate(t, loc, profile: DataFrame | None = None) -> DataFrame:
     if profile is None:
         profile = PF.profile_zones(t, DEFAULT, layers=("zcta",))

@@ -16,6 +16,7 @@ from docketgeo.operators import census as CE
 from docketgeo.operators import interpolate as IP
 from docketgeo.operators import trapezoids as TZ
 from docketgeo.operators import layers as LY
+from docketgeo.operators import margins as MG
 from docketgeo.operators import outlines as OL
 from docketgeo.operators import overlay as OV
 from docketgeo.operators import simplify as SI
@@ -67,12 +68,13 @@ def tract_estimates(tables: Tables, settings: Settings) -> DataFrame:
     return acs_wide(tables, settings).filter(F.col("geography") == "tract")
 
 
-def apportioned(tables: Tables, settings: Settings) -> DataFrame:
-    return IP.apportion(area_weights(tables, settings), tract_estimates(tables, settings))
+def apportioned(tables: Tables, settings: Settings, weights: DataFrame | None = None) -> DataFrame:
+    weights = area_weights(tables, settings) if weights is None else weights
+    return IP.apportion(weights, tract_estimates(tables, settings))
 
 
-def interpolated(tables: Tables, settings: Settings, compat: bool = False) -> DataFrame:
-    return IP.interpolate(apportioned(tables, settings), compat=compat)
+def interpolated(tables: Tables, settings: Settings, compat: bool = False, weights: DataFrame | None = None) -> DataFrame:
+    return IP.interpolate(apportioned(tables, settings, weights), compat=compat)
 
 
 def _zones_of(tables: Tables, settings: Settings, source: str) -> DataFrame:
@@ -118,11 +120,12 @@ def direct_profile(tables: Tables, settings: Settings,
                       *INDICATORS)
 
 
-def interpolated_profile(tables: Tables, settings: Settings, compat: bool = False) -> DataFrame:
+def interpolated_profile(tables: Tables, settings: Settings, compat: bool = False,
+                         weights: DataFrame | None = None) -> DataFrame:
     # Features repeated under one id are one zone; it keeps one name.
     names = (LY.normalize_boundary_layers(tables.boundaries, settings, LY.INTERPOLATED_LAYERS)
              .groupBy("layer", F.col("id").alias("target_id")).agg(F.min("name").alias("name")))
-    return (interpolated(tables, settings, compat).join(names, ["layer", "target_id"])
+    return (interpolated(tables, settings, compat, weights).join(names, ["layer", "target_id"])
             .select("layer", F.col("target_id").alias("id"), "name", *INDICATORS))
 
 
@@ -130,13 +133,23 @@ DIRECT = ("county", "tract", "place", "zcta")
 
 
 def profile_zones(tables: Tables, settings: Settings, compat: bool = False,
-                  layers: tuple[str, ...] | None = None) -> DataFrame:
+                  layers: tuple[str, ...] | None = None, weights: DataFrame | None = None) -> DataFrame:
     """Indicators for every zone of the twelve profiled layers, or of the
-    direct ``layers`` only (no interpolation runs then)."""
+    direct ``layers`` only (no interpolation runs then).  ``weights`` may give
+    area weights that are computed already."""
     if layers is not None and all(l in DIRECT for l in layers):
         return direct_profile(tables, settings, layers)
     return direct_profile(tables, settings).unionByName(
-        interpolated_profile(tables, settings, compat))
+        interpolated_profile(tables, settings, compat, weights))
+
+
+def profile_margins(tables: Tables, settings: Settings) -> DataFrame:
+    """Every indicator of every profiled zone with its margin of error."""
+    weights = cut_lineage(area_weights(tables, settings))
+    known = keep_small(MG.estimates_with_margins(tables.census, settings.acs_year, settings.acs_survey))
+    carried = MG.interpolated_estimates(weights, known.filter("geography = 'tract'")).withColumnRenamed("target_id", "id")
+    direct = known.withColumnsRenamed({"geography": "layer", "geoid": "id"})
+    return MG.indicator_margins(profile_zones(tables, settings, weights=weights), direct.unionByName(carried))
 
 
 def profile_outlines(tables: Tables, settings: Settings) -> DataFrame:
