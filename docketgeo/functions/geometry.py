@@ -54,6 +54,17 @@ def to_degrees(geometry: Column, srid: Column) -> Column:
             .otherwise(F.raise_error(F.concat(F.lit("unsupported srid "), srid.cast("string")))))
 
 
+def from_degrees(geometry: Column, srid: int) -> Column:
+    """Bring a geometry in geographic degrees to another reference system: 4269, 4326 or 3857."""
+    if srid in (4269, 4326):
+        return geometry
+    if srid != 3857:
+        raise ValueError(f"unsupported srid {srid}")
+    r = F.lit(MERCATOR_RADIUS_M)
+    return map_vertices(geometry, lambda v: vertex(
+        r * F.radians(v["x"]), r * F.log(F.tan(F.lit(math.pi / 4) + F.radians(v["y"]) / 2))))
+
+
 def dedupe_ring(ring: Column) -> Column:
     """Drop vertices equal to their predecessor."""
     return F.filter(ring, lambda v, i: (i == 0) | (v != F.element_at(ring, F.greatest(i, F.lit(1)))))

@@ -27,6 +27,7 @@ from docketgeo.plans import locate as LC
 from docketgeo.plans import profile as PF
 from docketgeo.plans import statements as ST
 from docketgeo.plans import refresh as RF
+from docketgeo.plans import web_map as WM
 from docketgeo.session import cut_lineage
 from docketgeo.session import keep_small, publish_dir, work_dir
 from docketgeo.sources.publication import Publication
@@ -760,6 +761,13 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RF.refresh_all(spark, load_tables(spark, tables_dir), DEFAULT, publish_dir(spark))
 
 
+def publish_web_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the web map's outlines and label points, and return what the new files hold."""
+    with Publication(spark, publish_dir(spark)) as run:
+        WM.publish_web_map(load_tables(spark, tables_dir), DEFAULT, run.aside)
+    return cut_lineage(WM.read_web_map(spark, run.folder))
+
+
 # -- streams and incremental refresh -------------------------------------------------
 
 def streaming_eviction_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
