@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -77,9 +78,11 @@ def pattern_spans(text: str) -> list[Span]:
 
 _TOKEN = re.compile(r"[^\s=\"'<>|;,]+")
 _CUES = {"password", "passwd", "pwd", "token", "secret", "key", "apikey", "api_key", "bearer", "credential"}
-#: Most tokens in one span, and tokens around a digit or @ that the field looks at.
-MAX_TOKENS, CONTEXT = 5, 3
-N_FEATURES = 28
+#: What the field looks around: digits, @ signs and cue words that a value is given to.
+_OPENS = re.compile(r"[0-9@]|[=:](?:(?<=word[=:])|(?<=wd[=:])|(?<=oken[=:])|(?<=ecret[=:])|(?<=key[=:])|(?<=earer[=:])|(?<=ential[=:]))")
+#: Most tokens in one span, tokens around such a place that are looked at, and tokens whose features are held at once.
+MAX_TOKENS, CONTEXT, BLOCK = 5, 3, 2000
+N_FEATURES = 29
 
 
 def _features(text: str, start: int, end: int, tokens: int, before: str) -> np.ndarray:
@@ -92,22 +95,25 @@ def _features(text: str, start: int, end: int, tokens: int, before: str) -> np.n
     switches = sum(a.isdigit() != b.isdigit() for a, b in zip(s, s[1:]))
     quoted = start > 0 and text[start - 1] in "=\"'"
     only = not (low or up)
+    given = before in _CUES and (quoted or text[max(0, start - 2):start] == ": ")
     f = [True, d == 0, 1 <= d < 5, 5 <= d < 9, 9 <= d < 14, 14 <= d < 20, d >= 20, at == 1, at == 1 and "." in s[s.find("@"):],
          at > 1, dots == 3 and only and d + 3 == n, dots > 0 and not at, s[:1] == "+", "(" in s, "-" in s, only,
          low and up, up and not low and d > 0 and plain, plain and switches > 3, plain and n >= 16 and d > 2 and not only,
-         n < 6, 6 <= n < 12, n >= 24, tokens == 1, tokens > 3, before in _CUES, quoted and d > 0,
+         n < 6, 6 <= n < 12, n >= 24, tokens == 1, tokens > 3, before in _CUES, quoted and d > 0, given,
          14 <= d < 20 and only and _luhn(_digits(s))]
     return np.array(f, dtype=float)
 
 
-def _candidates(text: str, tokens: list[tuple[int, int]]) -> np.ndarray:
-    """Features of the span of each length that ends at each token."""
-    out = np.zeros((len(tokens), MAX_TOKENS, N_FEATURES))
-    words = [text[a:b].lower() for a, b in tokens]
-    for j, (_, end) in enumerate(tokens):
+def _candidates(text: str, tokens: list[tuple[int, int]], first: int = 0, stop: int | None = None) -> np.ndarray:
+    """Features of the span of each length that ends at each token from ``first`` to ``stop``."""
+    stop = len(tokens) if stop is None else min(stop, len(tokens))
+    out = np.zeros((stop - first, MAX_TOKENS, N_FEATURES))
+    base = max(0, first - MAX_TOKENS)
+    words = [text[a:b].lower() for a, b in tokens[base:stop]]
+    for j in range(first, stop):
         for k in range(min(MAX_TOKENS, j + 1)):
             i = j - k
-            out[j, k] = _features(text, tokens[i][0], end, k + 1, words[i - 1] if i else "")
+            out[j - first, k] = _features(text, tokens[i][0], tokens[j][1], k + 1, words[i - 1 - base] if i else "")
     return out
 
 
@@ -115,32 +121,39 @@ def _scores(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Score of each candidate for each type; type 0 is plain text, one token at a time."""
     s = x @ weights.T
     s[:, 1:, 0] = -np.inf
-    for j in range(min(MAX_TOKENS - 1, len(s))):
-        s[j, j + 1:] = -np.inf
     return s
 
 
-def _best(scores: np.ndarray, follow: np.ndarray) -> list[tuple[int, int, int]]:
-    """The best segmentation as (first token, last token, type), by bounded dynamic programming."""
-    n, _, kinds = scores.shape
-    value = np.full((n + 1, kinds), -np.inf)
-    value[0, 0] = 0
-    back = np.zeros((n + 1, kinds, 2), dtype=int)
-    enter, source = np.zeros((n, kinds)), np.zeros((n, kinds), dtype=int)
-    for j in range(n):
-        ways = value[j][:, None] + follow
-        enter[j], source[j] = ways.max(axis=0), ways.argmax(axis=0)
-        longest = min(MAX_TOKENS, j + 1)
-        total = enter[j - longest + 1:j + 1][::-1] + scores[j, :longest]
-        k = total.argmax(axis=0)
-        value[j + 1] = total[k, range(kinds)]
-        back[j + 1, :, 0] = k
-        back[j + 1, :, 1] = source[j - k, range(kinds)]
-    out, j, kind = [], n, int(value[n].argmax())
+def _best(blocks: Iterable[np.ndarray], follow: np.ndarray) -> list[tuple[int, int, int]]:
+    """The best segmentation as (first token, last token, type), by bounded dynamic programming.
+
+    ``blocks`` are the scores of any number of tokens at a time.  A step only
+    looks back over the longest span, so what is held of each earlier token is
+    where its best spans begin: a few bytes.
+    """
+    kinds = np.arange(len(follow))
+    value = np.where(kinds == 0, 0.0, -np.inf)
+    enter, source = np.full((MAX_TOKENS, len(kinds)), -np.inf), np.zeros((MAX_TOKENS, len(kinds)), np.int8)
+    back = []
+    for scores in blocks:
+        steps = np.zeros((len(scores), 2, len(kinds)), np.int8)
+        for score, step in zip(scores, steps):
+            ways = value[:, None] + follow
+            enter[1:], source[1:] = enter[:-1].copy(), source[:-1].copy()
+            enter[0], source[0] = ways.max(axis=0), ways.argmax(axis=0)
+            total = enter + score
+            k = total.argmax(axis=0)
+            value = total[k, kinds]
+            step[:] = k, source[k, kinds]
+            top = value.max()  # only differences matter, and small numbers keep them exact
+            value, enter = value - top, enter - top
+        back.append(steps)
+    back = np.concatenate(back)
+    out, j, kind = [], len(back), int(value.argmax())
     while j:
-        k, before = back[j, kind]
+        k, before = back[j - 1, :, kind].tolist()
         out.append((j - 1 - k, j - 1, kind))
-        j, kind = j - 1 - k, int(before)
+        j, kind = j - 1 - k, before
     return out[::-1]
 
 
@@ -200,6 +213,8 @@ def _example(rng: random.Random) -> tuple[str, list[Span]]:
             "AK" + "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(18)),
             "".join(rng.choice("ABCDEFGHabcdefgh0123456789") for _ in range(rng.randint(16, 36)))])
         lead = rng.choice(["password=", 'token = "', "secret: ", "api_key=", "", ""])
+        if lead and rng.random() < 0.3:  # letters alone
+            value = "".join(word(4, 9).capitalize() for _ in range(rng.randint(2, 3)))
         return lead, value
 
     text, spans = "", []
@@ -223,7 +238,7 @@ def _example(rng: random.Random) -> tuple[str, list[Span]]:
                 f"version {digits(1)}.{digits(1)}", str(rng.randint(1900, 2030)), digits(rng.randint(1, 6)), f"{digits(2)}%",
                 f"20{digits(2)}-0{rng.randint(1, 9)}-1{digits(1)}", f"{digits(1)}.{digits(1)}.{digits(1)}", f"${digits(2)}.{digits(2)}",
                 f"{digits(2)}:{digits(2)}", f"{word()}{digits(1)}", f"{digits(3)} {digits(3)}", f"@{word()}",
-                f"{digits(2)} {digits(2)} {digits(3)} {digits(2)}", f"{word(9, 9)}{word(9, 9)}", f"{digits(4)} to {digits(4)}"])
+                f"{digits(2)} {digits(2)} {digits(3)} {digits(2)}", f"secret {word(8, 12)}", f"key {word()}", f"{word()}: {word(8, 12)}", f"{word(9, 9)}{word(9, 9)}", f"{digits(4)} to {digits(4)}"])
         text += lead
         if kind != "none":
             spans.append((len(text), len(text) + len(value), kind))
@@ -275,9 +290,13 @@ def train(examples: int = 500, rounds: int = 6, seed: int = 5) -> tuple[np.ndarr
 
 
 def field_spans(text: str, weights: np.ndarray, follow: np.ndarray) -> list[Span]:
-    """Spans that the random field marks around digits and @ signs of a whole text."""
+    """Spans that the random field marks around digits, @ signs and values of cue words in a whole text.
+
+    Stretches without such places are passed over.  A stretch may be of any
+    length; its tokens are scored a block at a time.
+    """
     found: list[Span] = []
-    hint, free = _HINT.search(text), 0
+    hint, free = _OPENS.search(text), 0
     while hint:
         # from CONTEXT tokens in front of the hint, until as many tokens in a row have none
         start = hint.start()
@@ -289,17 +308,18 @@ def field_spans(text: str, weights: np.ndarray, follow: np.ndarray) -> list[Span
             stop = m.start() + len(m[0].rstrip(".:!?"))
             if m.start() < stop:
                 tokens.append((m.start(), stop))
-            if _HINT.search(m[0]):
+            if _OPENS.search(text, m.start(), m.end() + 1):
                 idle, free = 0, m.end()
             elif m.start() > hint.start():
                 idle += 1
-            if idle >= CONTEXT or idle and len(tokens) >= 2000:
+            if idle >= CONTEXT:
                 break
         if tokens:
-            for i, j, kind in _best(_scores(_candidates(text, tokens), weights), follow):
+            scores = (_scores(_candidates(text, tokens, at, at + BLOCK), weights) for at in range(0, len(tokens), BLOCK))
+            for i, j, kind in _best(scores, follow):
                 if kind:
                     found.append((tokens[i][0], tokens[j][1], KINDS[kind - 1]))
-        hint = _HINT.search(text, free)
+        hint = _OPENS.search(text, free)
     return found
 
 

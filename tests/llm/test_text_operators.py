@@ -280,3 +280,48 @@ def test_licenses_in_words_of_their_own(spark):
     lambda d: quality.score_quality(d, d.selectExpr("doc_id", "1 quality"))])
 def test_empty_tables_give_no_rows(docs, run):
     assert run(docs.limit(0)).count() == 0
+
+
+def contract_patterns(text):
+    """The fixed patterns of personal data, stated as plain expressions and checks."""
+    digits = lambda s: re.sub("[^0-9]", "", s)
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15)}
+    found = [(*m.span(), kind) for kind, (pattern, fine) in kinds.items() for m in re.finditer(pattern, text) if fine(m[0])]
+    return sorted(found, key=lambda s: (s[0], list(kinds).index(s[2])))
+
+
+def test_patterns_match_plain_expressions():
+    rng = random.Random(12)
+    parts = ["+", "@", ".", "-", " ", "(", "1", "42", "255", "256", "007", "4111 1111 1111 1111", "5500005555555559", "+1 (415) 555-0100",
+             "a.b@c.example", "x", "é", "%", "10.0.0.1", "\n"]
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert privacy.pattern_spans(text) == contract_patterns(text), text
+
+
+def test_secrets_without_digits_are_found():
+    weights, follow = privacy.train()
+    text = "set password=CorrectHorseBattery in the file, but a secret garden needs no key and tokens stay"  # made up for the test
+    assert [(text[a:b], k) for a, b, k in privacy.field_spans(text, weights, follow)] == [("CorrectHorseBattery", "secret")]
+
+
+def test_long_runs_of_numbers_give_the_same_spans_however_cut(monkeypatch):
+    import tracemalloc
+
+    weights, follow = privacy.train()
+    rng = random.Random(13)
+    text = " ".join(str(rng.randint(0, 10 ** rng.randint(1, 12))) for _ in range(6000))
+    found = privacy.field_spans(text, weights, follow)
+    for block in (7, 100_000):
+        monkeypatch.setattr(privacy, "BLOCK", block)
+        assert privacy.field_spans(text, weights, follow) == found
+    monkeypatch.undo()
+    tracemalloc.start()
+    privacy.field_spans(text * 5, weights, follow)
+    assert tracemalloc.get_traced_memory()[1] < 15e6  # 30,000 numbers: so a million stay below 500 MB
+    tracemalloc.stop()
