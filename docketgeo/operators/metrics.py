@@ -56,6 +56,21 @@ def filing_rate(profile_layer: DataFrame, filings: DataFrame, per: float = 1000.
             .select("id", "ef", "rhh", "efr"))
 
 
+def yearly_filings(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Located rows per layer, zone and year: ``layer``, ``key``, ``year`` and ``ef``."""
+    per_point = rows.groupBy("lon", "lat", F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("n"))
+    return (per_point.join(weights.filter(F.col("key").isNotNull()), ["lon", "lat"]).groupBy("layer", "key", "year")
+            .agg(F.sum(F.col("n") * F.col("w")).cast("long").alias("ef")))
+
+
+def yearly_rates(zones: DataFrame, filings: DataFrame, years: range, per: float = 1000.0) -> DataFrame:
+    """Filings per ``per`` renter households of every zone (``layer``, ``id``, ``rhh``) in every year, also where there are none."""
+    listed = zones.select("layer", "id", "rhh", F.explode(F.array(*map(F.lit, years))).alias("year"))
+    return listed.join(filings, ["layer", "id", "year"], "left").select(
+        "layer", "id", "year", F.coalesce("ef", F.lit(0)).cast("long").alias("ef"), "rhh",
+        F.try_divide(F.lit(per) * F.coalesce("ef", F.lit(0)), F.col("rhh")).alias("efr"))
+
+
 def daily_counts(rows: DataFrame, weights: DataFrame, key_col: str) -> DataFrame:
     """Located rows per zone and day."""
     per_point = rows.groupBy("lon", "lat", "date").agg(F.count(F.lit(1)).alias("n"))

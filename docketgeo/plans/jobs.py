@@ -8,6 +8,7 @@ a lazy DataFrame.  They are the entry points a scheduler or a notebook calls.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -465,6 +466,28 @@ def profile_margins_of_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PF.profile_margins(load_tables(spark, tables_dir), DEFAULT)
 
 
+def interpolation_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicators of zip areas and places interpolated from tracts, beside their published values."""
+    return PF.interpolation_accuracy(load_tables(spark, tables_dir), DEFAULT)
+
+
+def filing_rates_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly filings per thousand renter households for every zone of all layers.
+
+    Filings lie in the current tracts and renters were counted in earlier
+    ones, so the renters are carried over by area.
+    """
+    t = load_tables(spark, tables_dir)
+    by_id = tuple(replace(spec, key_col=spec.id_col) for spec in LY.LOCATED_LAYERS)
+    loc = LC.locate(t, DEFAULT)
+    filings = MT.yearly_filings(loc.rows, RU.match_weights(loc.matches, by_id))
+    names = F.create_map(*(F.lit(x) for pair in PF.PROFILE_LAYER_OF.items() for x in pair))
+    filings = filings.select(names[F.col("layer")].alias("layer"), F.col("key").alias("id"), "year", "ef")
+    zones = PF.profile_zones(t, DEFAULT).filter("layer <> 'tract'").select("layer", "id", F.col("rhh").cast("double").alias("rhh"))
+    tracts = PF.renters_in_current_tracts(t, DEFAULT).select(F.lit("tract").alias("layer"), "id", "rhh")
+    return MT.yearly_rates(zones.unionByName(tracts), filings, range(DEFAULT.start.year, DEFAULT.cutoff.year + 1))
+
+
 def _zip_rate(t, loc, profile: DataFrame | None = None) -> DataFrame:
     if profile is None:
         profile = PF.profile_zones(t, DEFAULT, layers=("zcta",))

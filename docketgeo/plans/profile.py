@@ -58,6 +58,58 @@ def area_weights(tables: Tables, settings: Settings) -> DataFrame:
                            settings.min_weight, settings.broadcast_max_bytes)
 
 
+def _weights_onto(zones: DataFrame, tables: Tables, settings: Settings, min_weight: float) -> DataFrame:
+    """Share of each source tract in each of ``zones`` (``layer``, ``id``, ``geometry`` in degrees)."""
+    targets = keep_small(zones.select("layer", "id", "geometry").withColumns(G.bbox(F.col("geometry"))))
+    return IP.area_weights(source_tracts(tables, settings), targets, settings.cell_deg, settings.strip_m, min_weight,
+                           settings.broadcast_max_bytes)
+
+
+def profile_layer(zones: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """Interpolated indicators of any layer that a caller brings.
+
+    ``zones`` has ``layer``, ``id`` and ``geometry`` in degrees, with closed
+    and oriented rings, and one row per zone.  Adds ``covered``, the share of
+    the zone's area that source tracts cover; figures of zones that reach
+    beyond the tracts lack what lies outside.
+    """
+    weights = cut_lineage(_weights_onto(zones, tables, settings, settings.min_weight))
+    area = F.sum(G.area_m2(F.col("geometry")))
+    tract_area = (source_tracts(tables, settings).dropDuplicates(["id", "geometry"])
+                  .groupBy(F.col("id").alias("tract_id")).agg(area.alias("tract_area")))
+    inside = weights.join(tract_area, "tract_id").groupBy("layer", "target_id").agg(F.sum(F.col("weight") * F.col("tract_area")).alias("inside"))
+    covered = (zones.select("layer", F.col("id").alias("target_id"), G.area_m2(F.col("geometry")).alias("whole"))
+               .join(inside, ["layer", "target_id"]).select("layer", "target_id", (F.col("inside") / F.col("whole")).alias("covered")))
+    figures = IP.interpolate(IP.apportion(weights, tract_estimates(tables, settings)))
+    return covered.join(figures, ["layer", "target_id"], "left").withColumnRenamed("target_id", "id")
+
+
+def interpolation_accuracy(tables: Tables, settings: Settings, layers: tuple[str, ...] = ("place", "zcta"),
+                           min_covered: float = 0.999) -> DataFrame:
+    """Interpolated beside published indicators, for zones that tracts cover."""
+    published = keep_small(direct_profile(tables, settings, layers))
+    zones = keep_small(profile_outlines(tables, settings).join(published.select("layer", "id"), ["layer", "id"], "left_semi"))
+    own = profile_layer(zones, tables, settings).filter(F.col("covered") >= min_covered)
+    both = F.array(*(F.struct(F.lit(i).alias("indicator"), F.col(f"p.{i}").cast("double").alias("published"),
+                              F.col(f"o.{i}").cast("double").alias("interpolated")) for i in INDICATORS))
+    joined = own.alias("o").join(published.alias("p"), ["layer", "id"])
+    return joined.select("layer", "id", F.inline(both)).withColumn("ratio", F.try_divide("interpolated", "published"))
+
+
+def renters_in_current_tracts(tables: Tables, settings: Settings) -> DataFrame:
+    """``id`` and ``rhh`` of the tracts that filings are placed in, carried over from the tracts of the survey.
+
+    Renter households are split by area.  A tract is null where one of those
+    it takes ground from has no estimate.
+    """
+    spec = next(s for s in LY.LOCATED_LAYERS if s.label == "tract")
+    current = LY.in_degrees(LY.normalize_layer(tables.boundaries, spec, settings)).filter(F.col("id").isNotNull())
+    renters = tract_estimates(tables, settings).select(F.col("geoid").alias("tract_id"), F.col("rohhE").alias("renters"))
+    carried = F.sum(F.col("weight") * F.col("renters"))
+    return (_weights_onto(current, tables, settings, 1e-9).join(renters, "tract_id", "left").groupBy(F.col("target_id").alias("id"))
+            .agg(F.when(F.count_if(F.col("renters").isNull()) == 0, carried).alias("rhh")))
+
+
 def outline_pieces(tables: Tables, settings: Settings) -> DataFrame:
     """What each interpolated zone shares with each tract, as trapezoids."""
     return TZ.outline_pieces(source_tracts(tables, settings), interpolation_targets(tables, settings),
