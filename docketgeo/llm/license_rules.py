@@ -20,7 +20,7 @@ class Rule(NamedTuple):
 
 
 #: Every match of every rule holds one of these.
-HINTS = ("licen", "cc", "creative commons", "public domain", "rights reserved", "copyright", "this software", "permission notice",
+HINTS = ("licen", "cc", "creative commons", "public domain", "copyright", "this software", "permission notice",
          "no attribution", "proprietary and")
 
 #: Phrases whose plain occurrence already names a licence.
@@ -31,6 +31,10 @@ PHRASES = {
     "mit license": "mit",
 }
 
+#: Labels whose first word is also an ordinary word or name; by themselves they only count in "licensed under ...".
+ORDINARY = {"apache", "artistic", "beerware", "elastic", "icu", "json", "latex", "proprietary", "public-domain", "python-2.0", "ruby",
+            "unicode", "vim"}
+
 #: Label, a word that every match holds, and the licence's title.  "version" may also be "v" or missing.
 TITLES = """
 0bsd              zero         (bsd zero clause|zero clause bsd) licen[cs]e
@@ -147,7 +151,6 @@ x11               x11          x11 licen[cs]e
 zlib              zlib         zlib( libpng)? licen[cs]e
 zpl-2.1           zope         zope public licen[cs]e( version 2 1)?
 public-domain     domain       (dedicated|released|placed) (to|into|in) the public domain
-all-rights        reserved     all rights reserved
 mit               merge        to use copy modify merge publish distribute sublicense and or sell copies
 bsd-2-clause      binary       redistributions in binary form must reproduce the above copyright notice
 bsd-3-clause      endorse      may be used to endorse or promote products derived from this software
@@ -158,21 +161,19 @@ proprietary       proprietary  proprietary and confidential
 
 
 def license_rules() -> list[Rule]:
-    """All signatures: base phrases, titles, and for each label its identifier tag and its short name.
-
-    "All rights reserved" names no licence, so it has neither tag nor short name.
-    """
+    """All signatures: base phrases, titles, and for each label its identifier tag and its short name."""
     rules = [Rule(label, phrase.split()[-1], phrase, 1, True) for phrase, label in PHRASES.items()]
     for line in TITLES.strip().splitlines():
         label, keyword, pattern = line.split(None, 2)
         rules.append(Rule(label, keyword, pattern.replace(" version ", " (?:version |v ?|ver )?"), 2, False))
     titles = [r for r in rules if not r.base]
-    for label in sorted({r.label for r in rules} - {"all-rights"}):
+    for label in sorted({r.label for r in rules}):
         words = label.replace("-", " ").replace(".", " ")
         rules.append(Rule(label, "spdx", f"spdx license identifier {words}", 3, False))
         # "licensed under the artistic license 2.0" names that version alone
         longer = "|".join(r.pattern for r in titles if r.label != label and r.pattern.startswith(f"{words} "))
         name = f"(?!(?:{longer}) ){words}" if longer else words
-        rules.append(Rule(label, words.split()[0], f"licen[cs]e[ds]?(?: under| is| the| a| terms| of)* {name}",
+        lead = "licen[cs]ed under(?: the| a| terms| of)*" if label in ORDINARY else "licen[cs]e[ds]?(?: under| is)?(?: the| terms| of)*"
+        rules.append(Rule(label, words.split()[0], f"{lead} {name}",
                           2 if any(c.isdigit() for c in label) else 1, False))
     return rules

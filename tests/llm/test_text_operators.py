@@ -227,7 +227,9 @@ def test_licenses_without_version_have_tags_and_short_names(spark):
         "SPDX-License-Identifier: MIT": (["mit"], 1.0), "License: MIT": (["mit"], 0.5), "SPDX-License-Identifier: ISC": (["isc"], 1.0),
         "# SPDX-License-Identifier: Zlib": (["zlib"], 1.0), "licensed under the GPL": (["gpl"], 0.5),
         "License: BSD-3-Clause": (["bsd-3-clause"], 0.8), "licensed under the Artistic License 2.0": (["artistic-2.0"], 0.8),
-        "licensed under the MIT No Attribution license": (["mit-0"], 0.8), "a license of all rights": ([], 0.0)}
+        "licensed under the MIT No Attribution license": (["mit-0"], 0.8), "a license of all rights": ([], 0.0),
+        "Copyright 2020, all rights reserved": ([], 0.0), "the driver's license is a Ruby red card": ([], 0.0),
+        "Licensed under the Ruby terms": (["ruby"], 0.5)}
     frame = spark.createDataFrame(list(enumerate(data)), "doc_id long, text string")
     got = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.scan_licenses(frame).collect()}
     assert got == dict(enumerate(data.values()))
