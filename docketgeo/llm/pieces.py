@@ -13,12 +13,13 @@ from pathlib import Path
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from docketgeo.llm.common import map_batches, read_table
+from docketgeo.session import ship_package
 
 SPACE = "▁"
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -193,16 +194,13 @@ class Pieces:
         words = _WORDS.findall(SPACE + first.replace(" ", SPACE))
         for part in rest:  # a written space sign would decode to a space, so its bytes are encoded instead
             words += ["", *_WORDS.findall(part.replace(" ", SPACE))]
-        gaps = np.empty(len(words))
-        parts = list(map(self._words.get, words))
+        parts, gaps = list(map(self._words.get, words)), list(map(self._gaps.get, words))
         if None in parts:
-            now: dict[str, tuple[bytes, float]] = {}  # what this text needs, remembered for later ones or not
-            for k, w in enumerate(words):
-                if w not in now:
-                    now[w] = (self._words[w], self._gaps[w]) if w in self._words else self._learn(w)
-                parts[k], gaps[k] = now[w]
-        elif n > 1:
-            gaps[:] = list(map(self._gaps.__getitem__, words))
+            new = {w: self._learn(w) for w in {w for w, known in zip(words, parts) if known is None}}
+            for k, known in enumerate(parts):
+                if known is None:
+                    parts[k], gaps[k] = new[words[k]]
+        gaps = np.array(gaps)
         ids = np.frombuffer(b"".join(parts), np.int32)
         loose = np.sort(np.argpartition(gaps, n - 2)[:n - 1] if len(words) > n - 1 > 0 else np.arange(len(words) * (n > 1)))
         loose = [int(k) for k in loose if gaps[k] < np.inf]
@@ -276,15 +274,14 @@ def encode_documents(docs: DataFrame, model: bytes, n_best: int = 4) -> DataFram
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with the ``text`` that its piece ids stand for; null ids give a null text."""
-    def run(batch: pa.RecordBatch) -> dict[str, object]:
+    ship_package(encoded.sparkSession)
+
+    @F.pandas_udf("string")
+    def text(ids: pd.Series) -> pd.Series:
         pieces = _pieces(model)
-        ids = batch.column("ids")
-        return {**{name: batch.column(name) for name in batch.schema.names}, "text": [
-            None if found is None else pieces.decode(found.tolist()) if len(found) else ""
-            for found in (x.values.to_numpy() if x.is_valid else None for x in ids)]}
+        return pd.Series([None if found is None else pieces.decode(found.tolist()) if len(found) else "" for found in ids], dtype=object)
 
-    kept = encoded.drop("text")
-    return map_batches(kept, run, StructType([*kept.schema, StructField("text", StringType())]).simpleString())
+    return encoded.withColumn("text", text("ids"))
 
 
 def read_model(path: str | None = None) -> bytes:
