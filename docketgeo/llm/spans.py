@@ -85,7 +85,8 @@ def window_runs(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray,
         cut, owner = cut[inside], owner[inside]
         keys = hashes[(least[cut] & _PLACE).astype(np.int64)].view(np.int64)
         # neighbours with one key are one run, but none reaches over a multiple of _LONGEST
-        block = cut // _LONGEST
+        # grams as long as windows stay apart, so that one key has one piece
+        block = cut // (_LONGEST if width > 1 else 1)
         new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]) | (block[1:] != block[:-1])]))
         numbers, offsets = (np.array([p[j] for p in part]) for j in (0, 1))
         out.append((numbers[owner[new]], keys[new], cut[new] - firsts[owner[new]] + offsets[owner[new]],
@@ -94,24 +95,35 @@ def window_runs(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray,
 
 
 def _runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """One row per run of windows of every text."""
+    """One row per run of windows of every text, with a hash of the bytes that they cover."""
     ship_package(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_64_intdigest
+
         for batch in batches:
             bodies = utf8(batch.column("text"))
             for at in range(0, len(bodies), 500):
                 rows, *columns = window_runs(bodies[at:at + 500], length, gram)
+                owners = rows + at
+                ends = columns[1] + columns[2] + length - 1
+                pieces = np.array([xxh3_64_intdigest(bodies[i][a:b]) for i, a, b in
+                                   zip(owners.tolist(), columns[1].tolist(), ends.tolist())], np.uint64).view(np.int64)
+                owners = pa.array(owners)
                 yield pa.RecordBatch.from_pydict({
-                    **{k: batch.column(k).take(pa.array(rows + at)) for k in KEY}, "key": columns[0],
-                    **{k: c.astype(np.int32) for k, c in zip(("start", "windows", "grams"), columns[1:])}})
+                    **{k: batch.column(k).take(owners) for k in KEY}, "key": columns[0], "piece_hash": pieces,
+                    **{k: c.astype(np.int32) for k, c in zip(("start", "windows", "grams"), columns[1:])},
+                    "copies": batch.column("copies").take(owners)})
 
-    return texts.mapInArrow(run, "doc_id long, text_hash long, key long, start int, windows int, grams int")
+    return texts.select(*KEY, "text", "copies").mapInArrow(
+        run, "doc_id long, text_hash long, key long, piece_hash long, start int, windows int, grams int, copies long")
 
 
-def _pieces(hits: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """``hits`` with the bytes that their windows cover."""
-    listed = hits.groupBy(*KEY).agg(F.collect_list(F.struct("key", "start", "windows", "grams")).alias("runs"))
+def _pieces(classes: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """``classes`` with their bytes, read from the one text that stands for each."""
+    fields = ["key", "piece_hash", "copies", "large"]
+    listed = classes.groupBy(*(F.col(f"first.{k}") for k in KEY)).agg(
+        F.collect_list(F.struct(*fields, "first.start", "windows")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,91 +135,74 @@ def _pieces(hits: DataFrame, texts: DataFrame, length: int) -> DataFrame:
                 start = runs.field("start").to_numpy(zero_copy_only=False)
                 end = start + runs.field("windows").to_numpy(zero_copy_only=False) + length - 1
                 yield pa.RecordBatch.from_pydict({
-                    **{k: batch.column(k).take(pa.array(rows)) for k in KEY},
-                    "key": runs.field("key"), "start": runs.field("start"), "grams": runs.field("grams"),
+                    **{k: runs.field(k) for k in fields},
                     "piece": pa.array([bodies[i][a:b] for i, a, b in zip(rows.tolist(), start.tolist(), end.tolist())], pa.binary())})
 
-    return texts.join(listed, KEY).select(*KEY, "text", "runs").mapInArrow(
-        run, "doc_id long, text_hash long, key long, start int, grams int, piece binary")
+    return texts.join(listed, KEY).select("text", "runs").mapInArrow(
+        run, "key long, piece_hash long, copies long, large boolean, piece binary")
 
 
 def _repeats(pieces: DataFrame, groups: int, length: int) -> DataFrame:
-    """Byte ranges (``a``, ``b``) of windows that occur twice or more among ``pieces``."""
+    """Byte ranges (``a``, ``b``) within ``pieces`` of windows that occur twice or more among them."""
 
     def run(table: pa.Table) -> pa.Table:
-        _, which, times = np.unique(table.column("key").to_numpy(), return_inverse=True, return_counts=True)
-        # a key whose other places were copies of one text is alone now
-        table = table.filter(pa.array((times[which] > 1) | (table.column("grams").to_numpy() > 1))).combine_chunks()
-        if not table.num_rows:
-            return pa.table({k: pa.array([], pa.int64()) for k in (*KEY, "a", "b")})
-        pieces = table.column("piece").to_pylist()
+        table = table.combine_chunks()
         numbers: dict[bytes, int] = {}
-        which = np.array([numbers.setdefault(p, len(numbers)) for p in pieces])
-        found = repeated_windows(list(numbers), np.bincount(which), length)
-        ranges = []
-        for flags in found:
-            edge = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
-            ranges.append((edge[::2], edge[1::2] + length - 1))
-        rows = np.repeat(np.arange(len(which)), [len(ranges[k][0]) for k in which])
-        start = table.column("start").to_numpy().astype(np.int64)[rows]
-        out = [np.concatenate([ranges[k][j] for k in which]).astype(np.int64) + start for j in (0, 1)]
-        return pa.table({**{k: table.column(k).take(pa.array(rows)) for k in KEY}, "a": out[0], "b": out[1]})
+        which = np.array([numbers.setdefault(p, len(numbers)) for p in table.column("piece").to_pylist()])
+        found = repeated_windows(list(numbers), np.bincount(which, table.column("copies").to_numpy()), length)
+        edges = [np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]]))) for flags in found]
+        rows = np.repeat(np.unique(which, return_index=True)[1], [len(e) // 2 for e in edges])
+        edges = np.concatenate(edges)
+        return pa.table({**{k: table.column(k).take(pa.array(rows)) for k in ("key", "piece_hash")},
+                         "a": edges[::2].astype(np.int64), "b": edges[1::2].astype(np.int64) + length - 1})
 
     dealt = pieces.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(groups)))
-    return dealt.groupBy("part").applyInArrow(run, "doc_id long, text_hash long, a long, b long")
-
+    return dealt.groupBy("part").applyInArrow(run, "key long, piece_hash long, a long, b long")
 
-def _equal_windows(texts: DataFrame, length: int) -> DataFrame:
-    """Ranges of windows with equal 128-bit hashes, counted one by one.
 
-    For texts full of passages that too many others share: counts are summed
-    before the shuffle, so no number of copies is too large.
-    """
-    import xxhash
-
-    def run(batch: pa.RecordBatch) -> dict[str, object]:
-        return {**{k: batch.column(k) for k in KEY}, "windows": [
-            [xxhash.xxh3_128_digest(t[i:i + length]) for i in range(len(t) - length + 1)] for t in utf8(batch.column("text"))]}
-
-    hashed = map_batches(texts, run, "doc_id long, text_hash long, windows array<binary>").select(
-        *KEY, F.posexplode("windows").alias("a", "window"))
-    often = hashed.groupBy("window").count().filter("count > 1").select("window")
-    return hashed.join(often, "window").select(*KEY, F.col("a").cast("long"), (F.col("a") + length).cast("long").alias("b"))
-
-
-def repeated_ranges(texts: DataFrame, looked_at: DataFrame, length: int = 200, grams: tuple[int, ...] = (64, 128), most: int = 10_000,
+def repeated_ranges(texts: DataFrame, looked_at: DataFrame | None = None, length: int = 200, grams: tuple[int, ...] = (64, 128),
                     group_bytes: int = 3 << 20) -> DataFrame:
-    """Byte ranges of the texts named by ``looked_at`` whose ``length`` bytes also start in another of them or elsewhere in it.
+    """Byte ranges of ``texts`` whose ``length`` bytes also start in another of them or elsewhere in the same.
+
+    ``texts`` has ``doc_id``, ``text_hash``, ``text`` and ``copies``, how often
+    the text counts; only rows named by ``looked_at`` are compared, if given.
 
     Windows are grouped by their smallest gram; a gram that occurs once needs
-    no further look.  The others' texts are dealt by gram into groups of about
-    ``group_bytes``, where shards' Burrows-Wheeler transforms are merged and
-    windows in one interval of the merged order are repeats.  Grams that occur
-    more than ``most`` times are left to the next, longer gram, and at last to
-    single windows, so no group grows with the number of copies.
+    no further look.  Runs of windows that cover equal bytes are one piece with
+    a count, however often they occur, and its bytes are read once.  Pieces are
+    dealt by gram into groups of about ``group_bytes``, where shards'
+    Burrows-Wheeler transforms are merged and windows in one interval of the
+    merged order are repeats.  Where different pieces around one gram exceed a
+    group, as at the edges of a passage that very many texts hold, those pieces
+    are texts of their own for the next, longer gram.  The last gram is a whole
+    window, which has one piece, so every group is bounded.
 
     Returns ``doc_id``, ``text_hash``, ``a`` and ``b`` (exclusive); ranges may
     overlap.
     """
-    found = None
-    for gram in grams:
-        runs = cut_lineage(_runs(texts, length, gram))
-        often = cut_lineage(runs.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("grams").alias("grams"))
-                            .filter("grams > 1").drop("grams"))
-        size = often.agg(F.sum(F.when(F.col("count") <= most, F.col("count"))), F.max("count")).first()
-        if size[0]:
-            hits = runs.join(often.filter(F.col("count") <= most).select("key"), "key")
-            groups = int(size[0] * (length + (length - gram) / 2) // group_bytes) + 1
-            hits = hits.join(looked_at, KEY)
-            ranges = _repeats(_pieces(hits, texts, length), groups, length)
-            found = ranges if found is None else found.union(ranges)
-        if not size[1] or size[1] <= most:
-            break
-        texts = texts.join(runs.join(often.filter(F.col("count") > most).select("key"), "key").select(*KEY).distinct(), KEY, "left_semi")
-    else:
-        ranges = _equal_windows(texts, length)
-        found = ranges if found is None else found.union(ranges)
-    return found if found is not None else texts.sparkSession.createDataFrame([], "doc_id long, text_hash long, a long, b long")
+    runs = cut_lineage(_runs(texts, length, grams[0] if grams else length))
+    places = F.sum(F.col("grams") * F.col("copies"))
+    hits = runs.join(runs.groupBy("key").agg(places.alias("places")).filter("places > 1").select("key"), "key")
+    if looked_at is not None:
+        hits = hits.join(looked_at, KEY)
+    classes = hits.groupBy("key", "piece_hash", "windows").agg(
+        F.sum("copies").alias("copies"), F.max("grams").alias("grams"), F.min(F.struct(*KEY, "start")).alias("first"))
+    size = F.sum(F.col("windows").cast("long") + length - 1)
+    # a gram whose other places were copies of one text is alone now
+    keys = classes.groupBy("key").agg(places.alias("places"), size.alias("bytes"), F.count(F.lit(1)).alias("pieces")).filter("places > 1")
+    large = (F.col("bytes") > group_bytes) & (F.col("pieces") > 1)
+    classes = cut_lineage(classes.join(keys.select("key", large.alias("large")), "key"))
+    total, any_large = classes.agg(F.coalesce(size, F.lit(0)), F.coalesce(F.max("large"), F.lit(False))).first()
+    pieces = _pieces(classes, texts, length)
+    if any_large:
+        pieces = cut_lineage(pieces)
+    found = _repeats(pieces.filter("not large"), int(total // group_bytes) + 1, length)
+    if any_large:
+        inner = pieces.filter("large").select(F.col("key").alias("doc_id"), F.col("piece_hash").alias("text_hash"),
+                                              F.col("piece").alias("text"), "copies")
+        found = found.union(repeated_ranges(inner, None, length, grams[1:], group_bytes))
+    return hits.join(found, ["key", "piece_hash"]).select(
+        *KEY, (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b"))
 
 
 def _kept(text: bytes, ranges: list[tuple[int, int]]) -> tuple[int, int, bytes]:
@@ -243,7 +238,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     known = materialise(docs.select(*key, F.col("doc_id").isNull().alias("no_id"), F.octet_length(body).cast("long").alias("n_bytes"), F.unhex(F.sha2(body, 256)).alias("digest")))
     # of texts that occur more than once one copy is looked at, and all of them go
     classes = materialise(known.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*KEY)).alias("first")))
-    texts = docs.select(*key, "text")
+    texts = docs.select(*key, "text", F.lit(1).cast("long").alias("copies"))
     ranges = repeated_ranges(texts, classes.select("first.*"), length)
 
     def run(batch: pa.RecordBatch) -> dict[str, object]:

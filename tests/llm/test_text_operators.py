@@ -65,12 +65,12 @@ def test_near_duplicates_go_whatever_their_ids(spark):
     assert rows(kept, "doc_id", "text") == sorted([(1, one), (1, two), (None, three), (5, four), (None, None)], key=repr)
 
 
-@pytest.mark.parametrize("grams, most", [((64, 128), 10_000), ((8, 12), 2)])
-def test_repeated_passages_match_every_window(spark, monkeypatch, grams, most):
+@pytest.mark.parametrize("grams, group_bytes", [((64, 128), 3 << 20), ((64, 128), 4000), ((8, 12), 100)])
+def test_repeated_passages_match_every_window(spark, monkeypatch, grams, group_bytes):
     length = 200 if grams[0] == 64 else 16
     data = texts(2, 15) + ["x" * 500, "y" * (length - 1), "alpha " * 50 + "z", "q" + "alpha " * 50]
     frame = spark.createDataFrame(list(enumerate(data)), "doc_id long, text string")
-    monkeypatch.setattr(spans.repeated_ranges, "__defaults__", (length, grams, most, 4000))
+    monkeypatch.setattr(spans.repeated_ranges, "__defaults__", (None, length, grams, group_bytes))
     seen = Counter(b[i:i + length] for t in data for b in [(t or "").encode()] for i in range(len(b) - length + 1))
     expected = []
     for i, t in enumerate(data):
@@ -85,6 +85,20 @@ def test_repeated_passages_match_every_window(spark, monkeypatch, grams, most):
     assert got == sorted(expected, key=repr)
 
 
+def test_passage_with_very_many_copies(spark, monkeypatch):
+    # one passage in 20,000 texts that differ around it, and 200 texts without it
+    passage = " ".join(random.Random(7).choices(WORDS, k=60))
+    frame = spark.range(20_200).selectExpr(
+        "id doc_id", f"concat(sha2(string(id), 256), if(id < 20000, '{passage}', sha2(string(-id), 512)), sha2(string(id + 1000000), 256)) text")
+    size = len(passage.encode())
+    for group_bytes in (3 << 20, 200_000):  # the second sends the edges on to longer grams
+        monkeypatch.setattr(spans.repeated_ranges, "__defaults__", (None, 200, (64, 128), group_bytes))
+        found = Counter((r["n_removed"], r["n_spans"]) for r in spans.remove_repeats(frame).select("n_removed", "n_spans").collect())
+        # a neighbouring hash digit is part of the passage where another text has the same one there
+        assert sum(n for (removed, runs), n in found.items() if size <= removed < size + 12 and runs == 1) == 20_000
+        assert found[0, 0] == 200
+
+
 def test_repeated_passages_count_in_rows_without_id(spark):
     one, two, three, shared, common = (" ".join(random.Random(i).choices(WORDS, k=80)) for i in range(5))
     data = [(1, one + shared), (None, two + shared), (None, common), (2, common), (3, three + common), (None, three[:150])]
