@@ -122,8 +122,7 @@ def _runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
 def _pieces(classes: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """``classes`` with their bytes, read from the one text that stands for each."""
     fields = ["key", "piece_hash", "copies", "large"]
-    listed = classes.groupBy(*(F.col(f"first.{k}") for k in KEY)).agg(
-        F.collect_list(F.struct(*fields, "first.start", "windows")).alias("runs"))
+    listed = classes.groupBy(*KEY).agg(F.collect_list(F.struct(*fields, "start", "windows")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,10 +182,9 @@ def repeated_ranges(texts: DataFrame, looked_at: DataFrame | None = None, length
     runs = cut_lineage(_runs(texts, length, grams[0] if grams else length))
     places = F.sum(F.col("grams") * F.col("copies"))
     hits = runs.join(runs.groupBy("key").agg(places.alias("places")).filter("places > 1").select("key"), "key")
-    if looked_at is not None:
-        hits = hits.join(looked_at, KEY)
+    hits = cut_lineage(hits if looked_at is None else hits.join(looked_at, KEY))
     classes = hits.groupBy("key", "piece_hash", "windows").agg(
-        F.sum("copies").alias("copies"), F.max("grams").alias("grams"), F.min(F.struct(*KEY, "start")).alias("first"))
+        F.sum("copies").alias("copies"), F.max("grams").alias("grams"), *(F.first(c).alias(c) for c in (*KEY, "start")))
     size = F.sum(F.col("windows").cast("long") + length - 1)
     # a gram whose other places were copies of one text is alone now
     keys = classes.groupBy("key").agg(places.alias("places"), size.alias("bytes"), F.count(F.lit(1)).alias("pieces")).filter("places > 1")
