@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ def signatures(x: np.ndarray, bits: int, tables: int, seed: int) -> np.ndarray:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding``, without vectors that have no direction.
+    """Rows of ``vectors`` that have a direction.
 
     Left out are null, empty and all-zero vectors and those that hold a null,
     NaN or infinite component.
@@ -33,7 +34,19 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     x = F.col("embedding").cast("array<double>")
     fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
     positive_zero = F.transform(x, lambda v: v + 0.0).cast(vectors.schema["embedding"].dataType)
-    return vectors.filter(F.coalesce(fine, F.lit(False))).select(F.col("vec_id").cast("long"), positive_zero.alias("embedding"))
+    return vectors.filter(F.coalesce(fine, F.lit(False))).withColumn("embedding", positive_zero)
+
+
+def table_sizes(classes: int, threshold: float, missed: float, bucket: int = 12) -> tuple[int, int]:
+    """Bits per table and number of tables for so many different vectors.
+
+    Bits grow with the logarithm of ``classes``, so that unrelated vectors fill
+    a bucket with about ``bucket`` of them at any size.  There are enough tables
+    that a pair at ``threshold`` shares none with a chance of ``missed``.
+    """
+    bits = min(31, max(12, round(math.log2(max(classes, 1) / bucket))))
+    shared = (1 - math.acos(threshold) / math.pi) ** bits
+    return bits, math.ceil(math.log(missed) / math.log1p(-shared)) if shared < 1 else 1
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -70,30 +83,36 @@ def _table_rows(classes: DataFrame, bits: int, tables: int, seed: int) -> DataFr
     return classes.mapInArrow(run, f"id long, n long, embedding {kind}, signs array<int>")
 
 
-def similar_vectors(vectors: DataFrame, threshold: float = 0.95, bits: int = 12, tables: int = 20,
-                    block: int = 512, seed: int = 3) -> DataFrame:
+def similar_vectors(vectors: DataFrame, threshold: float = 0.95, missed: float = 0.0015, bits: int | None = None,
+                    tables: int | None = None, block: int = 512, seed: int = 3) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold`` and group them by links.
 
     Equal vectors form a class, and classes are compared once.  Every table
     puts a class into the bucket of its projection signs; two classes are
     compared by exact cosine in the first table where they share a bucket.
-    At cosine 0.95 a pair shares none of 20 tables of 12 bits about once in
-    700 cases, and more seldom above.  A large bucket is dealt into blocks of
-    about ``block`` classes and each pair of blocks is a group of its own, so
-    that no task holds a whole bucket.  Groups return, for each linked class, a
-    count of links and the smallest class that it reaches within the group.
-
-    Returns ``vec_id``, ``n_links`` (other vectors linked directly),
-    ``component_id`` (smallest id reachable) and ``kept`` (whether the vector
-    has that id).  Vectors without a direction (null, zero, or with a null or
-    non-finite component) have no links, and vectors of different lengths are
-    never linked.  Rows that share a ``vec_id`` are compared each.  An empty
-    table gives no rows.
+    ``bits`` per table and the number of ``tables`` follow from the number of
+    classes unless they are given: a pair at the threshold shares no bucket with
+    a chance of ``missed``, closer ones more seldom, and a class meets about as
+    many unrelated ones in a bucket whatever the table's size.  A large bucket is
+    dealt into blocks of about ``block`` classes and each pair of blocks is a
+    group of its own, so that no task holds a whole bucket.  Groups return, for
+    each linked class, a count of links and the smallest class that it reaches
+    within the group.
+
+    Returns one row per row: ``vec_id``, ``n_links`` (other vectors linked
+    directly), ``component_id`` (smallest id reachable) and ``kept`` (whether the
+    vector has that id).  Vectors without a direction (null, zero, or with a null
+    or non-finite component) have no links, and vectors of different lengths are
+    never linked.  Rows that share a ``vec_id`` are compared each.  Rows without
+    one are too; a group in which no row has an id has a null ``component_id``,
+    and one of its rows is kept.  An empty table gives no rows.
     """
     ship_package(vectors.sparkSession)
-    ids = vectors.select(F.col("vec_id").cast("long"))
-    usable = materialise(usable_vectors(vectors))
-    classes = materialise(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n")))
+    rows = materialise(vectors.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"), "embedding"))
+    usable = usable_vectors(rows)
+    classes = materialise(usable.groupBy("embedding").agg(F.min("row").alias("id"), F.count(F.lit(1)).alias("n")))
+    if bits is None or tables is None:
+        bits, tables = table_sizes(classes.count(), threshold, missed)
     marked = materialise(_table_rows(classes, bits, tables, seed))
     bucket = [F.size("embedding").alias("d"), F.posexplode("signs").alias("t", "sign")]
     sizes = (marked.select(*bucket).groupBy("d", "t", "sign").count().filter("count > 1")
@@ -128,13 +147,15 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, bits: int = 12,
     found = materialise(dealt.groupBy("d", "sign", "t", "low", "high").applyInArrow(compare, "id long, links long, dst long"))
     groups = connected_components(found.select(F.col("id").alias("src"), "dst")).withColumnRenamed("id", "class")
     links = found.groupBy(F.col("id").alias("class")).agg(F.sum("links").alias("links"))
-    member = usable.join(classes.select("embedding", F.col("id").alias("class"), "n"), "embedding").select("vec_id", "class", "n")
-    known = (member.join(links, "class", "left").join(groups, "class", "left")
-             .select("vec_id", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                     F.coalesce("component", "class").alias("component_id")))
-    lone = ids.join(usable.select("vec_id"), "vec_id", "left_anti").select(
-        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return known.union(lone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    member = (usable.join(classes.select("embedding", F.col("id").alias("class"), "n"), "embedding").select("row", "class", "n")
+              .join(links, "class", "left").join(groups, "class", "left")
+              .select("row", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+                      F.coalesce("component", "class").alias("first")))
+    known = materialise(rows.select("row", "vec_id").join(member, "row", "left").select(
+        "row", "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("first", "row").alias("first")))
+    named = known.groupBy("first").agg(F.min("vec_id").alias("component_id"))
+    kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.col("component_id").isNull() & (F.col("row") == F.col("first")))
+    return known.join(named, "first").select("vec_id", "n_links", "component_id", kept.alias("kept"))
 
 
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

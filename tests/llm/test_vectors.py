@@ -7,7 +7,7 @@ import numpy as np
 
 from docketgeo.llm.bwt import repeated_windows
 from docketgeo.llm.components import connected_components
-from docketgeo.llm.vectors import similar_vectors
+from docketgeo.llm.vectors import similar_vectors, table_sizes
 
 
 def test_merged_transforms_find_repeated_windows():
@@ -62,5 +62,40 @@ def test_chains_stay_whole_when_inner_links_are_nobodys_smallest(spark):
     frame = spark.createDataFrame(data, "vec_id long, embedding array<double>")
     # few bits put a whole chain into one bucket
     for block in (2, 512):
-        got = similar_vectors(frame, bits=1, block=block).collect()
+        got = similar_vectors(frame, bits=1, tables=20, block=block).collect()
         assert {(r["vec_id"], r["component_id"]) for r in got} == {(i, i - i % 10) for i, _ in data}
+
+
+def test_vectors_with_repeated_and_missing_ids(spark):
+    east, north, up, west = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0], [-1.0, 0.0, 0.0]
+    data = [(5, east), (5, north), (5, None), (None, east), (None, [1.0, 0.01, 0.0]), (3, north),
+            (None, up), (None, up), (None, [0.0, 0.01, 1.0]), (None, None), (8, west), (8, west)]
+    got = similar_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()
+    assert Counter(map(tuple, got)) == Counter([
+        (5, 2, 5, True), (None, 2, 5, False), (None, 2, 5, False), (5, 1, 3, False), (3, 1, 3, True), (5, 0, 5, True),
+        (None, 2, None, True), (None, 2, None, False), (None, 2, None, False), (None, 0, None, True), (8, 1, 8, True), (8, 1, 8, True)])
+
+
+def test_compared_pairs_hardly_grow_and_few_links_are_missed():
+    per_vector = []
+    for n in (50_000, 500_000, 50_000_000):
+        bits, tables = table_sizes(n, 0.95, 0.0015)
+        per_vector.append(n / 2 ** bits * tables)
+        assert (1 - (1 - np.arccos(0.95) / np.pi) ** bits) ** tables <= 0.0015
+    assert per_vector[1] < 2 * per_vector[0] and per_vector[2] < 6 * per_vector[0]
+
+
+def test_recall_against_all_pairs_with_more_bits(spark):
+    # 1,500 pairs at cosines just above the threshold, found with the tables of a hundred times as many vectors
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((1500, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    side = rng.standard_normal(x.shape)
+    side -= (side * x).sum(axis=1, keepdims=True) * x
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    data = np.concatenate([x, 0.951 * x + np.sqrt(1 - 0.951 ** 2) * side])
+    bits, tables = table_sizes(300_000, 0.95, 0.0015)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = similar_vectors(frame, bits=bits, tables=tables).agg({"n_links": "sum"}).first()[0]
+    true = (data @ data.T >= 0.95).sum() - len(data)
+    assert bits > 12 and 0.99 * true <= found <= true
