@@ -80,3 +80,43 @@ def known_by_refresh(counts: DataFrame, first: dt.date, last: dt.date) -> DataFr
     n = F.coalesce(F.sum("new").over(so_far), F.lit(0)).cast("long")
     return (spine.join(new, ["month", "refresh"], "left")
             .select("month", "refresh", n.alias("n"), "total", (n / F.col("total")).alias("share")))
+
+
+def growth_to_come(known: DataFrame) -> DataFrame:
+    """How much the count of a month of each age still grows, from how earlier months filled up.
+
+    ``known`` is the result of :func:`known_by_refresh`.  A month's ``age`` is
+    the number of calendar months up to a refresh.  Growth from one age to the
+    next is taken over all months that reached the next one, and is 1 where
+    nothing was known yet; ``factor`` multiplies it from ``age`` on.
+    """
+    age = F.months_between(F.trunc("refresh", "month"), "month").cast("int")
+    after = F.lead("n").over(Window.partitionBy("month").orderBy("refresh"))
+    growth = (known.select(age.alias("age"), "n", after.alias("after")).filter("after is not null").groupBy("age")
+              .agg(F.when(F.sum("n") == 0, 1.0).otherwise(F.sum("after") / F.sum("n")).alias("growth")))
+    return (growth.select(F.explode(F.sequence(F.lit(1), "age")).alias("age"), "growth")
+            .groupBy("age").agg(F.product("growth").alias("factor")))
+
+
+def points_from_neighbours(cases: DataFrame, geocodes: DataFrame, located: DataFrame) -> DataFrame:
+    """Points for cases without a usable geocode, from other cases at their address.
+
+    ``cases`` has ``id``; ``geocodes`` has all rows with ``case_ref`` and
+    ``address_line``, and ``located`` those that are usable, with ``lat`` and
+    ``lon``.  An address stands at the point that most of its located cases
+    have (``n_agree`` of ``n_cases``), ties going to the lower latitude, then
+    longitude.  A case with several such addresses takes the one with the most
+    located cases, then the first in code point order.  Every address is
+    reduced to one row before cases are joined to it, so a large complex makes
+    no pairs of cases.
+    """
+    address = plain_address(F.col("address_line")).alias("address")
+    votes = located.select(address, "case_ref", "lat", "lon").filter("address is not null").distinct()
+    points = votes.groupBy("address", "lat", "lon").agg(F.count(F.lit(1)).alias("n_agree"))
+    places = points.groupBy("address").agg(F.min(F.struct((-F.col("n_agree")).alias("order"), "lat", "lon", "n_agree")).alias("point"))
+    sizes = votes.select("address", "case_ref").distinct().groupBy("address").agg(F.count(F.lit(1)).alias("n_cases"))
+    lost = cases.select("id").distinct().join(located.select(F.col("case_ref").alias("id")), "id", "left_anti")
+    homes = lost.join(geocodes.select(F.col("case_ref").alias("id"), address).distinct(), "id")
+    best = F.min(F.struct((-F.col("n_cases")).alias("order"), "address", "point", "n_cases")).alias("best")
+    return (homes.join(places.join(sizes, "address"), "address").groupBy("id").agg(best)
+            .select("id", "best.address", "best.point.lat", "best.point.lon", "best.n_cases", "best.point.n_agree"))

@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketgeo.config import DEFAULT
+from docketgeo.config import DEFAULT, Settings
 from docketgeo.operators import filings as FL
 from docketgeo.operators import history as HI
 from docketgeo.operators import layers as LY
@@ -34,7 +34,7 @@ from docketgeo.session import keep_small, publish_dir, work_dir
 from docketgeo.sources.publication import Publication
 from docketgeo.streaming import continuous as SC
 from docketgeo.streaming import incremental as IR
-from docketgeo.sources.tables import load_tables
+from docketgeo.sources.tables import Tables, load_tables
 
 
 # -- stage one -----------------------------------------------------------------
@@ -718,11 +718,37 @@ FROM r GROUP BY address, unit HAVING bool_or(again)
 """
 
 
+def recovered_filing_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points for eviction cases without a usable geocode, taken from other cases at
+    the same address, so that they aren't lost from the counts."""
+    t = load_tables(spark, tables_dir)
+    found = HI.points_from_neighbours(LC.extract_filings(t, DEFAULT), t.geocodes, LC.screened(t.geocodes, DEFAULT))
+    return FL.pseudonymize_ids(found, "id", "case_number").select(
+        "case_number", "address", "lat", "lon", "n_cases", "n_agree")
+
+
+RECOVERED_FILING_LOCATIONS_SQL = "WITH " + ST.EXTRACT_CTE + """,
+g AS (SELECT case_ref, nullif(trim(regexp_replace(upper(address_line), ' +', ' ', 'g')), '') AS address, lat, lon,
+             lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)
+             AND coalesce(geo_accuracy >= 0.85 AND NOT isnan(geo_accuracy), false) AS usable
+      FROM address_geocodes),
+p AS (SELECT address, lat, lon, count(DISTINCT case_ref) AS n_agree FROM g WHERE usable GROUP BY ALL),
+a AS (SELECT address, count(DISTINCT case_ref) AS n_cases FROM g WHERE usable GROUP BY ALL),
+lost AS (SELECT DISTINCT id FROM extract WHERE NOT EXISTS (SELECT 1 FROM g WHERE usable AND case_ref = id)),
+r AS (SELECT id, address, lat, lon, n_cases, n_agree,
+             row_number() OVER (PARTITION BY id ORDER BY n_cases DESC, address, n_agree DESC, lat, lon) AS place
+      FROM lost JOIN (SELECT DISTINCT case_ref AS id, address FROM g) USING (id) JOIN a USING (address) JOIN p USING (address))
+SELECT md5(id) AS case_number, address, lat, lon, n_cases, n_agree FROM r WHERE place = 1
+"""
+
+
 def filings_known_by_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How complete each month's filing count was at every monthly refresh, as
     claims and geocodes arrive late."""
-    t = load_tables(spark, tables_dir)
-    s = DEFAULT
+    return _known_by_refresh(load_tables(spark, tables_dir), DEFAULT)
+
+
+def _known_by_refresh(t: Tables, s: Settings) -> DataFrame:
     cases = FL.filter_cases(t.cases, s.district, s.case_type, s.start, s.as_of)
     rows = FL.usable_points(cases, t.issues, t.geocodes, s.min_accuracy)
     known = HI.first_refresh_after(F.greatest("loaded_at", "geocoded_at"), s.as_of.day)
@@ -748,6 +774,37 @@ FROM r JOIN f ON date_trunc('month', f.refresh) > r.month GROUP BY r.month, f.re
 """
 
 
+def expected_monthly_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly counts of every layer as the last refresh knew them, and what they
+    will come to once late claims and geocodes are in, judging by earlier months."""
+    s = DEFAULT
+    t = load_tables(spark, tables_dir)
+    t = replace(t, issues=t.issues.filter(F.col("loaded_at") < F.lit(s.as_of)),
+                geocodes=t.geocodes.filter(F.col("geocoded_at") < F.lit(s.as_of)))
+    loc = LC.locate(t, s)
+    counts = RU.monthly_counts_all_layers(loc.rows, loc.weights())
+    age = (s.as_of.year - F.col("year")) * 12 + s.as_of.month - F.col("month")
+    factor = F.coalesce("factor", F.lit(1.0))  # the oldest month has nothing to be judged by
+    return (counts.withColumn("age", age).join(HI.growth_to_come(_known_by_refresh(t, s)), "age", "left")
+            .select("NAME", "Geography", "year", "month", "tot_evic", factor.alias("factor"),
+                    (F.col("tot_evic") * factor).alias("expected")))
+
+
+EXPECTED_MONTHLY_FILINGS_SQL = """
+WITH case_issues AS (SELECT * FROM main.case_issues WHERE loaded_at < TIMESTAMP '2024-07-15'),
+address_geocodes AS (SELECT * FROM main.address_geocodes WHERE geocoded_at < TIMESTAMP '2024-07-15'),
+""" + ST.LOCATED_CTE.removeprefix("WITH ") + ", d AS (" + ST.download_rows() + """),
+c AS (SELECT NAME, Geography, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS tot_evic
+      FROM d WHERE NAME IS NOT NULL GROUP BY ALL),
+k AS (SELECT month, n, datediff('month', month, refresh) AS age FROM (""" + FILINGS_KNOWN_BY_REFRESH_SQL + """)),
+g AS (SELECT a.age, CASE WHEN sum(a.n) = 0 THEN 1 ELSE sum(b.n) / sum(a.n) END AS growth
+      FROM k a JOIN k b ON b.month = a.month AND b.age = a.age + 1 GROUP BY a.age),
+m AS (SELECT DISTINCT year, month, datediff('month', make_date(year, month, 1), DATE '2024-07-01') AS age FROM c),
+f AS (SELECT m.year, m.month, coalesce(product(g.growth), 1) AS factor FROM m LEFT JOIN g ON g.age >= m.age GROUP BY ALL)
+SELECT NAME, Geography, year, month, tot_evic, factor, tot_evic * factor AS expected FROM c JOIN f USING (year, month)
+"""
+
+
 def statewide_monthly_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly located rows of every county of the state, each with its own
     court, precincts and schools, also written as CSV."""

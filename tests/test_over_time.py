@@ -58,3 +58,21 @@ def test_refreshes_see_rows_that_arrived_before_midnight(spark):
     found = HI.known_by_refresh(counts, dt.date(2019, 2, 15), dt.date(2020, 4, 15)).orderBy("month", "refresh").collect()
     assert [(r["month"].month, r["refresh"].month, r["n"], r["total"], r["share"]) for r in found] == [
         (1, 2, 2, 4, 0.5), (1, 3, 3, 4, 0.75), (1, 4, 3, 4, 0.75), (3, 4, 0, 5, 0.0)]
+
+
+def test_growth_to_come_multiplies_from_each_age_on(spark):
+    counts = {1: [0, 4, 6, 6], 2: [2, 6, 9], 3: [0, 2], 4: [5]}  # by month of filing, at each refresh
+    rows = [(dt.date(2020, m, 1), dt.date(2020, m + 1 + i, 15), n) for m, ns in counts.items() for i, n in enumerate(ns)]
+    found = HI.growth_to_come(spark.createDataFrame(rows, "month date, refresh date, n long")).collect()
+    assert {r["age"]: r["factor"] for r in found} == {1: 6 * 1.5, 2: 1.5, 3: 1.0}  # 12/2, 15/10, 6/6
+
+
+def test_cases_without_a_point_take_that_of_their_address(spark):
+    usable = [("a", "1 elm ST", 2.0, 9.0), ("a", "1 elm ST", 2.0, 9.0), ("b", "1 Elm  St ", 1.0, 9.0), ("b", "1 Elm St", 2.0, 9.0),
+              ("c", "1 ELM ST", 1.0, 9.0), ("d", "2 OAK ST", 5.0, 5.0), ("e", None, 7.0, 7.0), ("f", "3 ASH ST", 4.0, 4.0)]
+    others = [("x", "1 ELM ST"), ("x", "2 OAK ST"), ("y", "2 oak st"), ("y", "3 ash st"), ("z", None), ("w", "9 FIR ST"), ("d", "1 ELM ST")]
+    located = spark.createDataFrame(usable, "case_ref string, address_line string, lat double, lon double")
+    every = located.select("case_ref", "address_line").union(spark.createDataFrame(others, "case_ref string, address_line string"))
+    cases = spark.createDataFrame([(c,) for c in "xxyzwdv"], "id string")
+    found = {r["id"]: tuple(r)[1:] for r in HI.points_from_neighbours(cases, every, located).collect()}
+    assert found == {"x": ("1 ELM ST", 1.0, 9.0, 3, 2), "y": ("2 OAK ST", 5.0, 5.0, 1, 1)}
