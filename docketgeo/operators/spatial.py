@@ -170,18 +170,21 @@ def segments_intersect(a: Column, b: Column) -> Column:
     return proper | collinear
 
 
-def zones_intersecting(zones_deg: DataFrame, areas_deg: DataFrame, cell: float,
-                       max_broadcast_bytes: int) -> DataFrame:
-    """Zones that share at least one point with an area, contact included.
+def zone_contacts(zones_deg: DataFrame, areas_deg: DataFrame, cell: float,
+                  max_broadcast_bytes: int) -> DataFrame:
+    """Pairs of a zone and an area that share at least one point, contact included.
 
     Two polygons meet when an edge of one meets an edge of the other, or when
     one lies wholly inside the other; the first is found by pairing edges in
     shared grid cells, the second by testing one vertex of every part of each
-    side against the other with the point index.  Zones come back whole.
+    side against the other with the point index.  Returns ``z_layer``,
+    ``z_zkey``, ``a_layer`` and ``a_zkey``, each pair once.
     """
+    pair = ["z_layer", "z_zkey", "a_layer", "a_zkey"]
+    named = lambda tag: (F.col("layer").alias(f"{tag}_layer"), F.col("zkey").alias(f"{tag}_zkey"))
+
     def edge_cells(df: DataFrame, tag: str) -> DataFrame:
-        e = df.select(F.col("layer").alias(f"{tag}_layer"), F.col("zkey").alias(f"{tag}_zkey"),
-                      F.explode(G.edges(F.col("geometry"))).alias(f"{tag}_e"))
+        e = df.select(*named(tag), F.explode(G.edges(F.col("geometry"))).alias(f"{tag}_e"))
         ex = F.col(f"{tag}_e")
         return (e.withColumn("cx", F.explode(F.sequence(G.cell_of(F.least(ex["x1"], ex["x2"]), cell),
                                                          G.cell_of(F.greatest(ex["x1"], ex["x2"]), cell))))
@@ -191,20 +194,24 @@ def zones_intersecting(zones_deg: DataFrame, areas_deg: DataFrame, cell: float,
     ze = edge_cells(zones_deg, "z")
     ae = checked_broadcast(edge_cells(areas_deg, "a"), max_broadcast_bytes)
     by_edges = (ze.join(ae, ["cx", "cy"], "inner")
-                .filter(segments_intersect(F.col("z_e"), F.col("a_e")))
-                .select(F.col("z_layer").alias("layer"), F.col("z_zkey").alias("zkey")).distinct())
+                .filter(segments_intersect(F.col("z_e"), F.col("a_e"))).select(*pair))
 
-    def first_vertices(df: DataFrame) -> DataFrame:
-        parts = df.select("layer", "zkey", F.explode("geometry").alias("part"))
+    def held(inner: DataFrame, inner_tag: str, outer: DataFrame, outer_tag: str) -> DataFrame:
+        """Pairs where a part of ``inner`` starts in ``outer``."""
+        parts = inner.select(*named(inner_tag), F.explode("geometry").alias("part"))
         v = F.element_at(F.element_at(F.col("part"), 1), 1)
-        return parts.select("layer", "zkey", v["x"].alias("lon"), v["y"].alias("lat"))
-
-    zone_in_area = (classify_points(first_vertices(zones_deg).select("lon", "lat").distinct(),
-                                    zone_index(areas_deg, cell), cell, max_broadcast_bytes)
-                    .select("lon", "lat").distinct()
-                    .join(first_vertices(zones_deg), ["lon", "lat"]).select("layer", "zkey"))
-    area_in_zone = (classify_points(first_vertices(areas_deg).select("lon", "lat").distinct(),
-                                    zone_index(zones_deg, cell), cell, max_broadcast_bytes)
-                    .select("layer", "zkey"))
-    hits = by_edges.unionByName(zone_in_area).unionByName(area_in_zone).distinct()
+        starts = parts.select(f"{inner_tag}_layer", f"{inner_tag}_zkey", v["x"].alias("lon"), v["y"].alias("lat"))
+        holders = classify_points(starts.select("lon", "lat").distinct(), zone_index(outer, cell), cell,
+                                  max_broadcast_bytes).select("lon", "lat", *named(outer_tag))
+        return starts.join(holders, ["lon", "lat"]).select(*pair)
+
+    return (by_edges.unionByName(held(zones_deg, "z", areas_deg, "a"))
+            .unionByName(held(areas_deg, "a", zones_deg, "z")).distinct())
+
+
+def zones_intersecting(zones_deg: DataFrame, areas_deg: DataFrame, cell: float,
+                       max_broadcast_bytes: int) -> DataFrame:
+    """Zones that share at least one point with an area, contact included.  They come back whole."""
+    hits = zone_contacts(zones_deg, areas_deg, cell, max_broadcast_bytes).select(
+        F.col("z_layer").alias("layer"), F.col("z_zkey").alias("zkey"))
     return zones_deg.join(hits, ["layer", "zkey"], "left_semi")

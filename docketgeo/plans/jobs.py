@@ -17,9 +17,11 @@ from docketgeo.config import DEFAULT, Settings
 from docketgeo.operators import filings as FL
 from docketgeo.operators import history as HI
 from docketgeo.operators import layers as LY
+from docketgeo.operators import release as RE
 from docketgeo.operators import rollups as RU
 from docketgeo.operators import spatial as SP
 from docketgeo.operators import census as CE
+from docketgeo.operators import clusters as CL
 from docketgeo.operators import interpolate as IP
 from docketgeo.operators import metrics as MT
 from docketgeo.operators import simplify as SI
@@ -742,6 +744,42 @@ SELECT md5(id) AS case_number, address, lat, lon, n_cases, n_agree FROM r WHERE
 """
 
 
+def anonymous_case_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single eviction cases with their status, each under an area and period that it
+    shares with at least nine others, so that none points to a home."""
+    return RE.release_cases(cut_lineage(LC.cases_by_area(load_tables(spark, tables_dir), DEFAULT)))
+
+
+ANONYMOUS_CASE_RELEASE_SQL = ST.LOCATED_CTE + """,
+g AS (SELECT e.id, e.date_filed, e.status, a.lon, a.lat,
+             row_number() OVER (PARTITION BY e.id ORDER BY a.geo_accuracy DESC, a.geocoded_at DESC, a.lat, a.lon) AS place
+      FROM (SELECT DISTINCT id, date_filed, status FROM extract) e JOIN address_geocodes a ON a.case_ref = e.id
+      JOIN (SELECT DISTINCT px, py FROM inside) i ON i.px = a.lon AND i.py = a.lat
+      WHERE a.geo_accuracy >= 0.85 AND NOT isnan(a.geo_accuracy)),
+a AS (SELECT px, py, min(id) FILTER (layer = 'tract') AS tract, min(id) FILTER (layer = 'zip') AS zip FROM zm GROUP BY ALL),
+c AS (SELECT g.id, status, strftime(date_filed, '%Y-%m') AS month, strftime(date_filed, '%Y') AS year, tract, zip
+      FROM g JOIN a ON a.px = g.lon AND a.py = g.lat WHERE place = 1),
+r1 AS (SELECT *, count(*) OVER (PARTITION BY tract, month) AS n FROM c WHERE tract IS NOT NULL QUALIFY n >= 10),
+c2 AS (SELECT * FROM c WHERE id NOT IN (SELECT id FROM r1)),
+r2 AS (SELECT *, count(*) OVER (PARTITION BY tract, year) AS n FROM c2 WHERE tract IS NOT NULL QUALIFY n >= 10),
+c3 AS (SELECT * FROM c2 WHERE id NOT IN (SELECT id FROM r2)),
+r3 AS (SELECT *, count(*) OVER (PARTITION BY zip, year) AS n FROM c3 WHERE zip IS NOT NULL QUALIFY n >= 10),
+c4 AS (SELECT * FROM c3 WHERE id NOT IN (SELECT id FROM r3)),
+r4 AS (SELECT *, count(*) OVER (PARTITION BY year) AS n FROM c4 QUALIFY n >= 10)
+SELECT 'tract' AS area_type, tract AS area_id, month AS period, status, n AS group_size FROM r1
+UNION ALL SELECT 'tract', tract, year, status, n FROM r2
+UNION ALL SELECT 'zip', zip, year, status, n FROM r3
+UNION ALL SELECT 'county', '91027', year, status, n FROM r4
+"""
+
+
+def tract_rate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracts where filing rates of the whole neighbourhood are high or low, beyond what chance would give, by year."""
+    t = load_tables(spark, tables_dir)
+    rates = cut_lineage(filing_rates_all_layers(spark, tables_dir).filter("layer = 'tract'").select("id", "year", "efr"))
+    return CL.local_clusters(rates, PF.touching_tracts(t, DEFAULT))
+
+
 def filings_known_by_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How complete each month's filing count was at every monthly refresh, as
     claims and geocodes arrive late."""

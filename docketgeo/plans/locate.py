@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from docketgeo.config import Settings
 from docketgeo.operators import filings as FL
 from docketgeo.operators import layers as LY
+from docketgeo.operators import release as RE
 from docketgeo.operators import rollups as RU
 from docketgeo.operators import spatial as SP
 from docketgeo.session import cut_lineage, keep_small
@@ -93,3 +94,17 @@ def locate_rows(rows: DataFrame, zones_deg: DataFrame, settings: Settings,
     if materialize:
         matches = cut_lineage(matches)
     return Location(rows=rows, matches=matches, zones=zones_deg)
+
+
+def cases_by_area(tables: Tables, settings: Settings) -> DataFrame:
+    """One row per located case: ``status``, the ``month`` and ``year`` it was filed in, and the ``tract``,
+    ``zip`` and ``county`` of its best geocode, the lowest id where several areas meet."""
+    cases = extract_filings(tables, settings).select("id", "date_filed", "status").distinct()
+    points = screened(tables.geocodes, settings).select(F.col("case_ref").alias("id"), "lat", "lon", "geo_accuracy", "geocoded_at")
+    rows = cut_lineage(cases.join(points, "id"))
+    matches = locate_rows(rows, zones_in_degrees(tables, settings), settings, written=True).matches
+    areas = matches.groupBy("lon", "lat").agg(*(F.min(F.when(F.col("layer") == a, F.col("id"))).alias(a) for a in ("tract", "zip", "county")))
+    best = RE.best_points(rows.join(areas, ["lon", "lat"], "left_semi"))
+    return (rows.select("id", "date_filed", "status").distinct().join(best, "id").join(areas, ["lon", "lat"])
+            .select("status", F.date_format("date_filed", "yyyy-MM").alias("month"), F.date_format("date_filed", "yyyy").alias("year"),
+                    "tract", "zip", "county"))

@@ -110,6 +110,16 @@ def renters_in_current_tracts(tables: Tables, settings: Settings) -> DataFrame:
             .agg(F.when(F.count_if(F.col("renters").isNull()) == 0, carried).alias("rhh")))
 
 
+def touching_tracts(tables: Tables, settings: Settings) -> DataFrame:
+    """Pairs ``id``, ``other`` of current tracts that share at least one point; each pair comes in both directions."""
+    spec = next(s for s in LY.LOCATED_LAYERS if s.label == "tract")
+    tracts = keep_small(LY.in_degrees(LY.normalize_layer(tables.boundaries, spec, settings)).filter("id is not null"))
+    names = tracts.select("zkey", "id")
+    return (SP.zone_contacts(tracts, tracts, settings.cell_deg, settings.broadcast_max_bytes)
+            .join(names.toDF("z_zkey", "id"), "z_zkey").join(names.toDF("a_zkey", "other"), "a_zkey")
+            .select("id", "other").distinct())
+
+
 def outline_pieces(tables: Tables, settings: Settings) -> DataFrame:
     """What each interpolated zone shares with each tract, as trapezoids."""
     return TZ.outline_pieces(source_tracts(tables, settings), interpolation_targets(tables, settings),
