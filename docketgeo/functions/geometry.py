@@ -201,6 +201,13 @@ def area_m2(geometry_deg: Column) -> Column:
     return F.aggregate(ring_areas, F.lit(0.0), lambda acc, a: acc + a)
 
 
+def outline_m(geometry_deg: Column) -> Column:
+    """Length in metres of all rings, holes included."""
+    north = lambda e: F.radians(e["y2"] - e["y1"])
+    east = lambda e: F.radians(e["x2"] - e["x1"]) * F.cos(F.radians((e["y1"] + e["y2"]) / 2))
+    return F.lit(EARTH_RADIUS_M) * F.aggregate(edges(geometry_deg), F.lit(0.0), lambda acc, e: acc + F.hypot(east(e), north(e)))
+
+
 def cell_of(coord: Column, cell: float) -> Column:
     """Grid cell index of a coordinate; one rule for points, edges and zones."""
     return F.floor(coord / F.lit(cell)).cast("long")

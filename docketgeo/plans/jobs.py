@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketgeo.config import DEFAULT, Settings
+from docketgeo.operators import faults as FT
 from docketgeo.operators import filings as FL
 from docketgeo.operators import history as HI
 from docketgeo.operators import layers as LY
@@ -967,3 +968,10 @@ def repaired_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     deg = b.select("layer", "vintage", LY.zone_id_any().alias("zone"),
                    G.to_degrees(F.col("geometry"), F.col("srid")).alias("geometry"))
     return SI.repair_report(deg, ["layer", "vintage", "zone"], DEFAULT.cell_deg)
+
+
+def boundary_layer_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where zones of one layer overlap, and where they leave ground of the study county uncovered."""
+    zones = LC.zones_in_degrees(load_tables(spark, tables_dir), DEFAULT).filter("id is not null").dropDuplicates(["layer", "id", "geometry"])
+    whole = keep_small(SI.mended_zones(zones, ["zkey"], DEFAULT.cell_deg))
+    return FT.layer_faults(whole, LC.study_area(whole), [spec.label for spec in LY.LOCATED_LAYERS], DEFAULT.cell_deg, DEFAULT.broadcast_max_bytes)
