@@ -60,7 +60,7 @@ def stream_eviction_extract(spark: SparkSession, claims_source: str, tables: Tab
     extract = FL.join_issues(cases, FL.filter_eviction_issues(claims), "inner")
     _run(extract.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).option("path", sink))
-    return spark.read.parquet(sink)
+    return spark.read.schema(extract.schema).parquet(sink)  # without claims the sink has no file to tell its columns
 
 
 def _foreach_partial(partial_fn, state: str):

@@ -1,6 +1,7 @@
 """Round trips of the file formats, stream restarts and the incremental
 refresh, on inputs the tests build from the smallest tables."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -12,7 +13,7 @@ from docketgeo.plans import jobs
 from docketgeo.plans import locate as LC
 from docketgeo.plans import refresh as RF
 from docketgeo.sources import files as IO
-from docketgeo.sources.tables import load_tables, table_path
+from docketgeo.sources.tables import SCHEMAS, load_tables, table_path
 from docketgeo.streaming import continuous as SC
 from docketgeo.streaming import incremental as IR
 import oracle
@@ -95,6 +96,30 @@ def test_extract_stream_restart(spark):
     assert _same(got, LC.extract_filings(t, DEFAULT))
 
 
+def test_streams_read_tables_of_one_file_and_of_many(spark, tmp_path):
+    day, loaded = dt.date(2020, 3, 2), dt.datetime(2020, 3, 9)
+    rows = {  # cases made up for the test
+        "court_cases": [(f"c{i}", DEFAULT.district, DEFAULT.case_type, day, None, "OPEN", loaded) for i in range(6)],
+        "case_issues": [(i, f"c{i}", 1, "RENT" if i else "DEBT", None, loaded) for i in range(6)],
+        "address_geocodes": [(f"c{i}", "1 A ST", None, 34.0 + i, -98.0, 0.5 + i / 10, "x", loaded) for i in range(5)],
+        "boundary_zones": [], "census_estimates": []}
+    for name, parts, issues in (("file", 1, 6), ("folder", 3, 6), ("none", 1, 0)):
+        tables = str(tmp_path / name)
+        for table, found in rows.items():
+            df = spark.createDataFrame(found[:issues] if table == "case_issues" else found, SCHEMAS[table])
+            df.repartition(parts).write.parquet(table_path(tables, table))
+        if name == "file":
+            for table in ("case_issues", "address_geocodes"):
+                (part,) = (tmp_path / name / f"{table}.parquet").glob("part-*.parquet")
+                part.rename(tmp_path / name / "moved")
+                (tmp_path / name / f"{table}.parquet").rename(tmp_path / name / f"{table}-written")
+                (tmp_path / name / "moved").rename(tmp_path / name / f"{table}.parquet")
+        extract = jobs.streaming_eviction_extract(spark, tables)
+        assert extract.count() == max(issues - 1, 0)
+        assert _same(extract, jobs.extract_eviction_filings(spark, tables))
+        assert _same(jobs.streaming_geocode_quality(spark, tables), jobs.geocode_quality_report(spark, tables))
+
+
 def test_incremental_refresh_equals_rebuild_and_survives_a_lost_commit(spark):
     tables_dir = oracle.data_dir("odd")
     t = load_tables(spark, tables_dir)
