@@ -194,20 +194,14 @@ def multi_matches(points: DataFrame, matches: DataFrame, specs=LOCATED_LAYERS) -
     """Per layer: point rows, those with no zone and those with several.
 
     Points are the rows of ``points`` whose location lies inside the study
-    area (it has matches); the count of zones is taken once per location and
-    weighted by the number of rows there.  Rows with no zone in a layer are
-    the inside rows less those with at least one, so no point is paired with
-    a layer it does not touch.
+    area (it has matches); the zones of every layer are counted once per
+    location, in one pass, and weighted by the number of rows there.
     """
     per_point = points.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("n"))
-    k = matches.groupBy("lon", "lat", "layer").agg(F.count(F.lit(1)).alias("k"))
-    inside = per_point.join(matches.select("lon", "lat").distinct(), ["lon", "lat"], "left_semi")
-    total = inside.select(F.coalesce(F.sum("n"), F.lit(0)).cast("long")).scalar()
-    per_layer = (inside.join(k, ["lon", "lat"]).groupBy("layer")
-                 .agg(F.sum("n").alias("n_any"),
-                      F.sum(F.when(F.col("k") >= 2, F.col("n")).otherwise(0)).alias("n_multi")))
-    labels = F.broadcast(layer_frame(points.sparkSession, specs).select("layer"))
-    return (labels.join(per_layer, "layer", "left")
-            .select("layer", total.alias("n_points"),
-                    (total - F.coalesce(F.col("n_any"), F.lit(0))).cast("long").alias("n_none"),
-                    F.coalesce(F.col("n_multi"), F.lit(0)).cast("long").alias("n_multi")))
+    zones = matches.groupBy("lon", "lat").agg(*(F.count_if(F.col("layer") == s.label).alias(s.label) for s in specs))
+    rows = lambda where: F.coalesce(F.sum(F.when(where, F.col("n"))), F.lit(0)).cast("long")
+    totals = per_point.join(zones, ["lon", "lat"]).agg(F.array(*(
+        F.struct(F.lit(s.label).alias("layer"), rows(F.lit(True)).alias("n_points"),
+                 rows(F.col(s.label) == 0).alias("n_none"), rows(F.col(s.label) >= 2).alias("n_multi"))
+        for s in specs)).alias("layers"))
+    return totals.select(F.inline("layers"))

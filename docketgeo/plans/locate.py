@@ -69,12 +69,15 @@ class Location:
 
 
 def point_matches(points: DataFrame, zones_deg: DataFrame, settings: Settings) -> DataFrame:
-    """Zone matches of distinct points strictly inside the study area."""
+    """Zone matches of distinct points strictly inside the study area.
+
+    The study area is tested first, so other points never meet the remaining layers.
+    """
     index = keep_small(SP.zone_index(zones_deg, settings.cell_deg))
-    classified = SP.classify_points(points, index, settings.cell_deg, settings.broadcast_max_bytes)
-    inside = (classified.filter((F.col("layer") == "county") & F.col("interior"))
-              .select("lon", "lat"))
-    return RU.zone_matches(classified.join(inside, ["lon", "lat"], "left_semi"), zones_deg)
+    inside = (SP.classify_points(points, study_area(index), settings.cell_deg, settings.broadcast_max_bytes)
+              .filter("interior").select("lon", "lat").distinct())
+    classified = SP.classify_points(inside, index, settings.cell_deg, settings.broadcast_max_bytes)
+    return RU.zone_matches(classified, zones_deg)
 
 
 def locate(tables: Tables, settings: Settings, materialize: bool = True) -> Location:

@@ -1,5 +1,7 @@
 """Point-in-polygon, area weights and overlay on hand-built shapes."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from docketgeo.functions import geometry as G
@@ -72,3 +74,25 @@ def test_zone_area_of_holes_and_islands(spark):
     assert abs(planar - (16 - 1 + 0.36)) < 1e-9
     sphere = zones.select(G.area_m2(F.col("geometry")).alias("a")).first()["a"]
     assert sphere > 0
+
+
+def test_cells_carry_only_their_own_edges(spark):
+    """A comb whose 300 teeth end far east of its straight western side: western cells hold a few values, not every tooth."""
+    teeth = [(x, y / 1000) for i in range(300) for x, y in ((0.9, 2 * i), (0.5 + i / 1000, 2 * i + 1))]
+    ring = [(0.0, 0.0), *teeth, (0.9, 0.6), (0.0, 0.6), (0.0, 0.0)]
+    index = SP.zone_index(zones_df(spark, [("a", "1", [[ring]])]), 0.1)
+    west = index.filter("cx = 0").agg(F.max(F.size("edges") + F.size("turns"))).first()[0]
+    assert west <= 6
+
+    rng = random.Random(5)
+    points = list({(rng.randrange(-100, 1000) / 1000, rng.randrange(-50, 650) / 1000 + d) for d in (0.0, 0.0003) for _ in range(1500)})
+    inside = set()
+    for px, py in points:
+        odd = False
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+            odd ^= (y1 > py) != (y2 > py) and px < x1 + (py - y1) * (x2 - x1) / (y2 - y1)
+        if odd:
+            inside.add((px, py))
+    got = SP.classify_points(spark.createDataFrame(points, "lon double, lat double"), index, 0.1, 10**8).collect()
+    border = {(r.lon, r.lat) for r in got if r.boundary}
+    assert {(r.lon, r.lat) for r in got if r.interior} == inside - border and len(inside - border) > 500
