@@ -29,8 +29,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, object]], schema: str) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch of ``df``; it returns the columns of ``schema``."""
+def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, object]], schema: str,
+                rows: int | None = None) -> DataFrame:
+    """Apply ``fn`` to every Arrow batch of ``df``; it returns the columns of ``schema``.
+
+    ``rows`` cuts larger batches, for results that take much more memory as Python objects than as columns.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
@@ -39,8 +43,8 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, object]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                out = fn(batch)
+            for start in range(0, batch.num_rows, rows or batch.num_rows or 1):
+                out = fn(batch.slice(start, rows))
                 yield pa.RecordBatch.from_arrays(
                     [x if isinstance(x := out[f.name], pa.Array) else pa.array(x, type=f.type) for f in arrow],
                     schema=arrow)

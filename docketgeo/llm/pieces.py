@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketgeo.llm.common import map_batches, read_table
-from docketgeo.session import ship_package
+from docketgeo.session import cut_lineage, ship_package
 
 SPACE = "▁"
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -28,6 +28,8 @@ _WORDS = re.compile(rf"{SPACE}*(?:[{_LETTER}]+|[^{SPACE}{_LETTER}]+)|{SPACE}+")
 _NONE = float("-inf")
 #: Words that a worker remembers, searches for further segmentations, and characters of the longest of either.
 CACHED_WORDS, CACHED_SEARCHES, CACHED_LENGTH = 600_000, 20_000, 60
+#: Documents whose segmentations a worker holds as Python objects at a time.
+BATCH_ROWS = 500
 
 
 class Pieces:
@@ -269,7 +271,7 @@ def encode_documents(docs: DataFrame, model: bytes, n_best: int = 4) -> DataFram
     return map_batches(
         docs.select(F.col("doc_id").cast("long"), "text"), run,
         "doc_id long, ids array<int>, others array<struct<behind: double, "
-        "changes: array<struct<at: int, length: int, ids: array<int>>>>>")
+        "changes: array<struct<at: int, length: int, ids: array<int>>>>>", rows=BATCH_ROWS)
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -290,7 +292,12 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of every document with its four best segmentations, and a checksum of the text decoded from them."""
+    """Piece ids of every document with its four best segmentations, and a checksum of the text decoded from them.
+
+    The ids are written before they are decoded.  In one stage every task
+    would keep two Python workers, which swap roles between tasks, and each
+    would come to remember all words.
+    """
     model = read_model()
-    encoded = encode_documents(read_table(spark, tables_dir, "documents"), model)
+    encoded = cut_lineage(encode_documents(read_table(spark, tables_dir, "documents"), model))
     return decode_documents(encoded, model).withColumn("text_crc32", F.crc32(F.col("text").cast("binary"))).drop("text")

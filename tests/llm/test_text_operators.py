@@ -5,12 +5,15 @@ import itertools
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from docketgeo.llm import licenses, mixing, pieces, privacy, quality, rules, sharding, simhash, spans
+from docketgeo.llm.common import map_batches
 from docketgeo.llm.license_rules import HINTS, license_rules
 
 WORDS = ["alpha", "Beta", "gamma", "delta", "éta", "theta", "iota", "kappa", "lambda", "mu", "nu", "xi"]
@@ -341,3 +344,19 @@ def test_long_runs_of_numbers_give_the_same_spans_however_cut(monkeypatch):
     privacy.field_spans(text * 5, weights, follow)
     assert tracemalloc.get_traced_memory()[1] < 15e6  # 30,000 numbers: so a million stay below 500 MB
     tracemalloc.stop()
+
+
+def test_large_batches_are_cut(spark):
+    docs = spark.range(0, 2500, 1, 1)
+    sizes = map_batches(docs, lambda b: {"id": b.column("id"), "held": [b.num_rows] * b.num_rows}, "id long, held long", rows=1000)
+    assert [(r.held, r.n) for r in sizes.groupBy("held").agg(F.count("id").alias("n")).orderBy("held").collect()] == [(500, 500), (1000, 2000)]
+    encoded = pieces.encode_documents(docs.select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text")), pieces.read_model())
+    assert encoded.select("doc_id").distinct().count() == encoded.count() == 2500
+
+
+def test_encoding_and_decoding_take_turns(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = pieces.encoded_documents(spark, str(tmp_path))
+    encoded.explain()
+    assert "ArrowEvalPython" in (plan := capsys.readouterr().out) and "MapInArrow" not in plan
+    assert {r.doc_id: r.text_crc32 for r in encoded.collect()} == {1: zlib.crc32(b"some text"), 2: None}
