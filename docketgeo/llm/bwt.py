@@ -26,11 +26,18 @@ def join_texts(texts: list[bytes]) -> np.ndarray:
     return joined
 
 
+def _number(n: int) -> type:
+    """The smallest type that numbers ``n`` places; a merge holds several arrays of them at once."""
+    return np.int32 if n < 1 << 31 else np.int64
+
+
 def _ranks(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Dense ranks of ``keys``, which ``order`` sorts."""
     along = keys[order]
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.concatenate([[0], np.cumsum(along[1:] != along[:-1])])
+    change = np.zeros(len(keys), bool)
+    np.not_equal(along[1:], along[:-1], out=change[1:])
+    ranks = np.empty(len(keys), _number(len(keys)))
+    ranks[order] = np.cumsum(change, dtype=ranks.dtype)
     return ranks
 
 
@@ -55,7 +62,7 @@ def build(symbols: np.ndarray, depth: int) -> Shard:
         ranks = np.empty(n, np.int64)
         ranks[order] = np.concatenate([[0], np.cumsum(packed[1:] != packed[:-1])])
         if known >= depth or ranks[order[-1]] == n - 1:
-            return Shard(np.roll(symbols, 1)[order], order)
+            return Shard(np.roll(symbols, 1)[order], order.astype(np.int32))
         step = min(known, depth - known)
         keys = ranks << bits | np.roll(ranks, -step)
         known += step
@@ -78,23 +85,24 @@ def merge(shards: list[Shard], depth: int) -> list[np.ndarray]:
     """
     cuts = np.cumsum([0, *(len(s.bwt) for s in shards)])
     n = int(cuts[-1])
-    ahead = np.concatenate([np.argsort(s.bwt, kind="stable") + c for s, c in zip(shards, cuts)])
-    ranks = np.concatenate([np.sort(s.bwt, kind="stable") for s in shards]).astype(np.int64)
-    known, step, onward = 1, 1, ahead
-    jumps = {1: ahead}
+    jump = np.empty(n, _number(n))  # from each suffix to the one ``known`` symbols on
+    ranks = np.empty(n, _number(n))
+    for s, a, b in zip(shards, cuts, cuts[1:]):
+        jump[a:b] = np.argsort(s.bwt, kind="stable") + a
+        ranks[a:b] = np.sort(s.bwt, kind="stable")
+    # doubling ends at a power of two; the jump over the symbols beyond it is made of jumps on the way there
+    known, beyond, last = 1, depth - (1 << depth.bit_length() - 1), None
     while known < depth:
-        step = min(known, depth - known)
-        onward, left = None, step  # a jump of any length is made of jumps by powers of two
-        for size in sorted(jumps, reverse=True):
-            if size <= left:
-                onward = jumps[size] if onward is None else jumps[size][onward]
-                left -= size
-        keys = ranks * n + ranks[onward]
-        order = np.argsort(keys, kind="stable")  # merges the shards' sorted runs
-        ranks = _ranks(keys, order)
-        known += step
-        if known * 2 <= depth:
-            jumps[known] = jumps[known // 2][jumps[known // 2]]
+        if beyond & known:
+            last = jump if last is None else jump[last]
+        doubles = known * 2 <= depth
+        keys = ranks.astype(np.int64)
+        keys *= n
+        keys += ranks[jump if doubles else last]
+        ranks = _ranks(keys, np.argsort(keys, kind="stable"))  # merges the shards' sorted runs
+        if doubles:
+            jump = jump[jump]
+        known = known * 2 if doubles else depth
     return [ranks[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
@@ -116,7 +124,7 @@ def repeated_windows(texts: list[bytes], weights: np.ndarray, length: int, shard
     shards = [build(s, length) for s in joined]
     places = []
     for shard, ranks in zip(shards, merge(shards, length)):
-        back = np.empty(len(ranks), np.int64)
+        back = np.empty(len(ranks), ranks.dtype)
         back[shard.order] = ranks
         places.append(back)
     # starts of whole windows, and how often each of them occurs
@@ -130,4 +138,4 @@ def repeated_windows(texts: list[bytes], weights: np.ndarray, length: int, shard
     sizes = [len(f) for f in found]
     numbers = np.concatenate(found)
     times = np.bincount(numbers, weights=np.repeat(weights[owner], sizes), minlength=1)
-    return np.split(times[numbers] > 1, np.cumsum(sizes)[:-1])
+    return np.split((times > 1)[numbers], np.cumsum(sizes)[:-1])

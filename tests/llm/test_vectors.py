@@ -1,6 +1,7 @@
 """Merged transforms and embedding links, against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -24,6 +25,17 @@ def test_merged_transforms_find_repeated_windows():
         assert [g.tolist() for g in got] == [[seen[t[i:i + length]] > 1 for i in range(len(t) - length + 1)] for t in texts]
 
 
+def test_merged_transforms_take_little_memory():
+    texts = [np.random.default_rng(k).bytes(50_000) for k in range(40)]
+    tracemalloc.start()
+    try:
+        repeated_windows(texts, np.ones(40, np.int64), 200)
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert most < 64 * sum(map(len, texts))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(7, 7), (300, 299), (299, 300)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
