@@ -6,15 +6,16 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from heapq import heappop, heappush
 from itertools import chain
 from pathlib import Path
+from struct import Struct
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +27,39 @@ _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Latin letters or other characters with the spaces in front of them; no piece reaches from one into the next.
 _WORDS = re.compile(rf"{SPACE}*(?:[{_LETTER}]+|[^{SPACE}{_LETTER}]+)|{SPACE}+")
 _NONE = float("-inf")
+_GAP = Struct("d").pack
 #: Words that a worker remembers, searches for further segmentations, and characters of the longest of either.
 CACHED_WORDS, CACHED_SEARCHES, CACHED_LENGTH = 600_000, 20_000, 60
 #: Documents whose segmentations a worker holds as Python objects at a time.
 BATCH_ROWS = 500
 
 
+class _Words(dict):
+    """What is known of words, each learnt when it is first looked up.
+
+    Long words are forgotten after each text, and all when there are too many.
+    """
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__()
+        self._learn = learn
+        self._long: list[str] = []
+
+    def __missing__(self, word: str) -> bytes:
+        if len(word) > CACHED_LENGTH:
+            self._long.append(word)
+        elif len(self) >= CACHED_WORDS:
+            self.clear()
+        known = self[word] = self._learn(word)
+        return known
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        known = list(map(self.__getitem__, words))
+        while self._long:
+            self.pop(self._long.pop(), None)
+        return known
+
+
 class Pieces:
     """Vocabulary of a SentencePiece model as a lattice over text.
 
@@ -63,31 +91,31 @@ class Pieces:
         self.longest = max(map(len, self.score))
         self._single = {p for p in self.score if len(p) == 1}
         self._finder = ahocorasick.Automaton()
-        for piece, (score, _) in self.score.items():
-            self._finder.add_word(piece, (len(piece), score))
+        for piece, (score, i) in self.score.items():
+            self._finder.add_word(piece, (len(piece), score, i))
         self._finder.make_automaton()
         self.unknown = min(s for s, _ in self.score.values()) - 10
         for piece in self.score:
             if not _WORDS.fullmatch(piece):
                 raise ValueError(f"the piece {piece!r} reaches from letters into other characters")
-        self._words: dict[str, bytes] = {}  # little-endian ids, which keep the garbage collector idle
-        self._gaps: dict[str, float] = {}
+        self._words = _Words(self._learn)
+        self._vocabulary = pa.array(map(self.text.get, range(len(proto.pieces))), pa.binary())
         self._searches: dict[tuple, list[tuple[float, list[tuple[int, ...]]]]] = {}
 
     def _byte_pieces(self, char: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in char.encode("utf-8", "surrogatepass"))
 
-    def forward(self, word: str) -> tuple[list[float], list[int], float]:
+    def forward(self, word: str) -> tuple[list[float], list[int], list[int], float]:
         """Viterbi over the lattice of ``word``.
 
         Returns the best score up to each place, where the last piece of that
-        path begins, and how far the second best path of the whole word is
-        behind the best one.
+        path begins and its id (-1: a character's bytes), and how far the
+        second best path of the whole word is behind the best one.
         """
         n = len(word)
-        best, second, begin = [0.0] + [_NONE] * n, [_NONE] * (n + 1), [0] * (n + 1)
+        best, second, begin, piece = [0.0] + [_NONE] * n, [_NONE] * (n + 1), [0] * (n + 1), [-1] * (n + 1)
         if self._single.issuperset(word):  # no byte pieces are needed
-            for last, (length, score) in self._finder.iter(word):
+            for last, (length, score, found) in self._finder.iter(word):
                 j = last + 1
                 i = j - length
                 s = best[i] + score
@@ -97,53 +125,47 @@ class Pieces:
                     second[j] = b if b > t else t
                     best[j] = s
                     begin[j] = i
+                    piece[j] = found
                 elif s > second[j]:
                     second[j] = s
-            return best, begin, best[n] - second[n]
+            return best, begin, piece, best[n] - second[n]
         j, single = 0, True  # the place that pieces end at, and whether one of them is its last character
         for last, hit in chain(self._finder.iter(word), [(n, None)]):
             while j <= last:
                 if not single and (s := best[j - 1] + self.unknown) > best[j]:
                     second[j] = max(best[j], second[j - 1] + self.unknown)
-                    best[j], begin[j] = s, j - 1
+                    best[j], begin[j], piece[j] = s, j - 1, -1
                 elif not single and s > second[j]:
                     second[j] = s
                 j += 1
                 single = False
             if hit:
-                length, score = hit
+                length, score, found = hit
                 i = j - length
                 s = best[i] + score
                 if s > best[j]:
                     second[j] = max(best[j], second[i] + score)
-                    best[j], begin[j] = s, i
+                    best[j], begin[j], piece[j] = s, i, found
                 elif s > second[j]:
                     second[j] = s
                 single = length == 1
-        return best, begin, best[n] - second[n]
-
-    def _ids(self, piece: str) -> tuple[int, ...]:
-        found = self.score.get(piece)
-        return (found[1],) if found else self._byte_pieces(piece)
+        return best, begin, piece, best[n] - second[n]
 
-    def _learn(self, word: str) -> tuple[bytes, float]:
-        """The best pieces of ``word`` and the second best path's distance, remembered for short words."""
-        _, begin, gap = self.forward(word)
+    def _learn(self, word: str) -> bytes:
+        """The best pieces of ``word`` as 32-bit ids, and the second best path's distance behind them as a double."""
+        _, begin, piece, gap = self.forward(word)
         ids: list[int] = []
         j = len(word)
         while j:
-            ids += reversed(self._ids(word[begin[j]:j]))
+            if piece[j] < 0:
+                ids += reversed(self._byte_pieces(word[j - 1]))
+            else:
+                ids.append(piece[j])
             j = begin[j]
         if not word:
             ids += reversed(self._byte_pieces(SPACE))
         ids.reverse()
-        known = array("i", ids).tobytes()
-        if len(word) <= CACHED_LENGTH:
-            if len(self._words) >= CACHED_WORDS:
-                self._words.clear()
-                self._gaps.clear()
-            self._words[word], self._gaps[word] = known, gap
-        return known, gap
+        return array("i", ids).tobytes() + _GAP(gap)
 
     def n_best(self, words: list[str], n: int) -> list[tuple[float, list[tuple[int, ...]]]]:
         """The ``n`` best segmentations of ``words``, best first, by A* from the end.
@@ -161,7 +183,7 @@ class Pieces:
         # negative whole score, place, order of arrival, score behind it, pieces from here on;
         # of equal paths the one nearest its end goes first, so ties do not fan out
         queue: list[tuple[float, int, int, float, tuple | None]] = [(-ahead[-1], len(text), 0, 0.0, None)]
-        found, made = [], 0
+        found, made, taken = [], 0, [0] * (len(text) + 1)
         while queue and len(found) < n:
             whole, j, _, behind, path = heappop(queue)
             if j == 0:
@@ -171,6 +193,9 @@ class Pieces:
                     parts[owner[at]] += ids
                 found.append((-whole, [tuple(p) for p in parts]))
                 continue
+            taken[j] += 1
+            if taken[j] > n:  # the n best paths from a place are enough, however many are equal
+                continue
             for i in range(max(starts[owner[j - 1]], j - self.longest), j):
                 if hit := self.score.get(text[i:j]):
                     score, ids = hit[0], (hit[1],)
@@ -196,19 +221,18 @@ class Pieces:
         words = _WORDS.findall(SPACE + first.replace(" ", SPACE))
         for part in rest:  # a written space sign would decode to a space, so its bytes are encoded instead
             words += ["", *_WORDS.findall(part.replace(" ", SPACE))]
-        parts, gaps = list(map(self._words.get, words)), list(map(self._gaps.get, words))
-        if None in parts:
-            new = {w: self._learn(w) for w in {w for w, known in zip(words, parts) if known is None}}
-            for k, known in enumerate(parts):
-                if known is None:
-                    parts[k], gaps[k] = new[words[k]]
-        gaps = np.array(gaps)
-        ids = np.frombuffer(b"".join(parts), np.int32)
+        parts = self._words.look_up(words)
+        joined = np.frombuffer(b"".join(parts), np.int32)
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) // 4
+        behind = np.column_stack([ends - 2, ends - 1])  # the places of the distances
+        chosen = np.ones(len(joined), bool)
+        chosen[behind] = False
+        ids, gaps = joined[chosen], joined[behind].view(np.float64)[:, 0]
         loose = np.sort(np.argpartition(gaps, n - 2)[:n - 1] if len(words) > n - 1 > 0 else np.arange(len(words) * (n > 1)))
         loose = [int(k) for k in loose if gaps[k] < np.inf]
         if not loose:
             return ids, []
-        starts = np.cumsum([0, *map(len, parts)]) // 4
+        starts = np.concatenate([[0], ends - 2 * np.arange(1, len(ends) + 1)])
         close = (n, *(words[k] for k in loose))
         ways = self._searches.get(close)
         if ways is None:
@@ -222,7 +246,7 @@ class Pieces:
             changes = []
             for k, new in zip(loose, found):
                 if new != tuple(ids[starts[k]:starts[k + 1]].tolist()):
-                    changes.append((int(starts[k]), len(parts[k]) // 4, new))
+                    changes.append((int(starts[k]), len(parts[k]) // 4 - 2, new))
             others.append((ways[0][0] - score, changes))
         return ids, others
 
@@ -230,6 +254,14 @@ class Pieces:
         """The text that ``ids`` stand for, without the space put in front of every text."""
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
+    def decode_lists(self, ids: pa.ListArray) -> pa.Array:
+        """The text of every list of ids, as by :meth:`decode`; a null list gives a null text."""
+        pieces = self._vocabulary.take(ids.values)
+        if pieces.null_count:
+            raise ValueError("some ids stand for no text")
+        texts = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces), b"").cast(pa.string())
+        return pc.if_else(ids.is_valid(), pc.utf8_slice_codeunits(texts, 1), None)
+
 
 _LOADED: dict[int, Pieces] = {}
 
@@ -278,10 +310,9 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with the ``text`` that its piece ids stand for; null ids give a null text."""
     ship_package(encoded.sparkSession)
 
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
-        pieces = _pieces(model)
-        return pd.Series([None if found is None else pieces.decode(found.tolist()) if len(found) else "" for found in ids], dtype=object)
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        return _pieces(model).decode_lists(ids)
 
     return encoded.withColumn("text", text("ids"))
 

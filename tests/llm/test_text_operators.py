@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -146,6 +147,22 @@ def test_encoding_round_trips_and_is_best(docs):
             assert p.decode(pieces.with_changes(ids, changes)) == text
 
 
+def test_lists_of_ids_are_decoded_at_once(monkeypatch):
+    p = pieces.Pieces(pieces.read_model())
+    texts = ["the cat", None, "", "é 漢a", "▁x  y\n", " ", "x" * 200 + " " + "x" * 200]
+    encoded = [None if t is None else p.encode(t, 4) for t in texts]
+    ids = pa.array([e and e[0] for e in encoded], pa.list_(pa.int32()))
+    assert p.decode_lists(ids).to_pylist() == texts and p.decode_lists(ids[3:]).to_pylist() == texts[3:]
+    with pytest.raises(ValueError):
+        p.decode_lists(pa.array([[0]], pa.list_(pa.int32())))
+    assert max(map(len, p._words)) <= pieces.CACHED_LENGTH
+    monkeypatch.setattr(pieces, "CACHED_WORDS", 2)  # words are forgotten within a text
+    for text, known in zip(texts, encoded):
+        if text is not None:
+            again = pieces.Pieces.encode(p, text, 4)
+            assert again[0].tolist() == known[0].tolist() and again[1] == known[1]
+
+
 def test_words_stay_whole_and_agree_with_the_library():
     from sentencepiece import SentencePieceProcessor
 
