@@ -68,16 +68,57 @@ class Location:
         return self.rows.join(wide, ["lon", "lat"], "inner").select(*cols)
 
 
-def point_matches(points: DataFrame, zones_deg: DataFrame, settings: Settings) -> DataFrame:
-    """Zone matches of distinct points strictly inside the study area.
+@dataclass
+class Places:
+    """Located rows, each with its place: all points that lie in the same zones.
+
+    The layers' boundaries bound the number of places, however many points
+    there are.  One point of each place stands for it.
+    """
+
+    rows: DataFrame        # screened filing rows inside the county, with ``place``, the point that stands for theirs
+    matches: DataFrame     # the zones of every place, with attributes
+
+    def counted(self) -> DataFrame:
+        """The rows' dates at the points that stand for their places."""
+        return self.rows.select("date", "place.lon", "place.lat")
+
+    def weights(self) -> DataFrame:
+        return RU.match_weights(self.matches)
+
+    def wide(self) -> DataFrame:
+        """The located filings table, as by :meth:`Location.wide`."""
+        wide = RU.located_wide(self.matches).withColumn("place", F.struct("lon", "lat")).drop("lon", "lat")
+        return self.rows.join(wide, "place").select("case_number", "date", "lat", "lon", *LY.located_columns())
+
+
+def classified_points(points: DataFrame, zones_deg: DataFrame, settings: Settings) -> DataFrame:
+    """Zones of distinct points strictly inside the study area.
 
     The study area is tested first, so other points never meet the remaining layers.
     """
     index = keep_small(SP.zone_index(zones_deg, settings.cell_deg))
     inside = (SP.classify_points(points, study_area(index), settings.cell_deg, settings.broadcast_max_bytes)
               .filter("interior").select("lon", "lat").distinct())
-    classified = SP.classify_points(inside, index, settings.cell_deg, settings.broadcast_max_bytes)
-    return RU.zone_matches(classified, zones_deg)
+    return SP.classify_points(inside, index, settings.cell_deg, settings.broadcast_max_bytes)
+
+
+def point_matches(points: DataFrame, zones_deg: DataFrame, settings: Settings) -> DataFrame:
+    """Zone matches of distinct points strictly inside the study area, with attributes."""
+    return RU.zone_matches(classified_points(points, zones_deg, settings), zones_deg)
+
+
+def locate_places(rows: DataFrame, zones_deg: DataFrame, settings: Settings) -> Places:
+    """Zone assignment of screened filing rows by place, for tables and counts of all layers.
+
+    ``rows`` are read twice, so they should come from a table.
+    """
+    zones = F.array_sort(F.collect_list(F.struct("layer", "id", "zkey"))).alias("zones")
+    sites = cut_lineage(classified_points(SP.distinct_points(rows), zones_deg, settings).groupBy("lon", "lat").agg(zones))
+    places = cut_lineage(sites.groupBy("zones").agg(F.min(F.struct("lon", "lat")).alias("place")))
+    placed = cut_lineage(rows.join(sites.join(places, "zones").drop("zones"), ["lon", "lat"])
+                         .select("case_number", "date", "lat", "lon", "place"))
+    return Places(placed, cut_lineage(RU.zone_matches(places.select("place.*", F.inline("zones")), zones_deg)))
 
 
 def locate(tables: Tables, settings: Settings, materialize: bool = True) -> Location:

@@ -74,26 +74,22 @@ def write_extract(tables: Tables, settings: Settings, folder: str) -> DataFrame:
     return extract
 
 
-def write_located(extract: DataFrame, tables: Tables, settings: Settings, folder: str) -> tuple[LC.Location, DataFrame]:
-    """Stage two: write the screening reports and the located filings.
-
-    Returns the location and the located rows.
-    """
+def write_located(extract: DataFrame, tables: Tables, settings: Settings, folder: str) -> LC.Places:
+    """Stage two: write the screening reports and the located filings, and return their places."""
     joined = cut_lineage(FL.filings_with_geocodes(extract, tables.geocodes).drop("issue_id", "description"))
     IO.write_csv(FL.geocode_quality(joined, settings.min_accuracy), f"{folder}/geocode_quality")
     rows = LC.screened(joined, settings)
     zones_deg = LC.zones_in_degrees(tables, settings)
     IO.write_csv(SP.county_screen_counts(rows, LC.study_area(zones_deg), settings.cell_deg,
                                          settings.broadcast_max_bytes), f"{folder}/outside_county")
-    loc = LC.locate_rows(rows, zones_deg, settings, written=True)
-    wide = cut_lineage(loc.wide())
-    IO.write_csv(wide, f"{folder}/located")
-    return loc, wide
+    loc = LC.locate_places(rows, zones_deg, settings)
+    IO.write_csv(loc.wide(), f"{folder}/located")
+    return loc
 
 
-def write_download(loc: LC.Location, folder: str) -> DataFrame:
+def write_download(loc: LC.Places, folder: str) -> DataFrame:
     """Write the monthly counts of every layer to ``download`` in published order and return them."""
-    counts = cut_lineage(RU.monthly_counts_all_layers(loc.rows, loc.weights()))
+    counts = cut_lineage(RU.monthly_counts_all_layers(loc.counted(), loc.weights()))
     IO.write_csv(RU.order_download(counts), f"{folder}/download")
     return RU.order_download(counts)
 
@@ -120,7 +116,7 @@ def refresh_all(spark: SparkSession, tables: Tables, settings: Settings, folder:
     """
     with Publication(spark, folder) as run:
         extract = write_extract(tables, settings, run.aside)
-        loc, _ = write_located(extract, tables, settings, run.aside)
+        loc = write_located(extract, tables, settings, run.aside)
         write_download(loc, run.aside)
         published = publish_zone_files(tables, settings, run.aside, prefix)
     counts = None

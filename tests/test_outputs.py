@@ -3,6 +3,7 @@
 import glob
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from docketgeo.operators import interpolate as IP
 from docketgeo.operators import overlay as OV
 from docketgeo.operators import spatial as SP
 from docketgeo.plans import jobs
+from docketgeo.plans import locate as LC
 from docketgeo.session import publish_dir
 from docketgeo.sources import files as IO
 from docketgeo.sources import publication
 from docketgeo.sources.publication import Publication
+from docketgeo.sources.tables import load_tables
 import oracle
 
 
@@ -155,3 +158,15 @@ def test_ring_with_two_roundings_of_one_corner_closes():
     ring = [(0, 0, 100, 0), (101, 0, 100, 100), (100, 100, 0, 0)]
     (part,), = [OV.chain_rings(ring)]
     assert len(part[0]) == 4
+
+
+def test_filings_are_located_by_place(spark):
+    tables = load_tables(spark, oracle.data_dir("sf0.001"))
+    rows = LC.screened(LC.filings_with_geocodes(tables, DEFAULT), DEFAULT)
+    # made up: every filing again, a hair's breadth further north
+    rows = rows.unionByName(rows.withColumn("lat", F.col("lat") + 1e-9)).localCheckpoint()
+    zones = LC.zones_in_degrees(tables, DEFAULT)
+    by_point, by_place = LC.locate_rows(rows, zones, DEFAULT), LC.locate_places(rows, zones, DEFAULT)
+    assert Counter(by_place.wide().collect()) == Counter(by_point.wide().collect())
+    points, places = (x.matches.select("lon", "lat").distinct().count() for x in (by_point, by_place))
+    assert 0 < places <= points / 2
