@@ -6,7 +6,7 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import chain
 from pathlib import Path
@@ -29,8 +29,8 @@ _WORDS = re.compile(rf"{SPACE}*(?:[{_LETTER}]+|[^{SPACE}{_LETTER}]+)|{SPACE}+")
 _NONE = float("-inf")
 _GAP = Struct("d").pack
 #: Words that a worker remembers, searches for further segmentations, and characters of the longest of either.
-CACHED_WORDS, CACHED_SEARCHES, CACHED_LENGTH = 600_000, 20_000, 60
-#: Documents whose segmentations a worker holds as Python objects at a time.
+CACHED_WORDS, CACHED_SEARCHES, CACHED_LENGTH = 600_000, 2_000, 60
+#: Documents whose segmentations or decoded texts a worker holds at a time.
 BATCH_ROWS = 500
 
 
@@ -256,12 +256,24 @@ class Pieces:
 
     def decode_lists(self, ids: pa.ListArray) -> pa.Array:
         """The text of every list of ids, as by :meth:`decode`; a null list gives a null text."""
-        pieces = self._vocabulary.take(ids.values)
+        first, last = ids.offsets[0].as_py(), ids.offsets[-1].as_py()  # a slice keeps the ids of the whole array
+        pieces = self._vocabulary.take(ids.values.slice(first, last - first))
         if pieces.null_count:
             raise ValueError("some ids stand for no text")
-        texts = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces), b"").cast(pa.string())
+        texts = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, first), pieces), b"").cast(pa.string())
         return pc.if_else(ids.is_valid(), pc.utf8_slice_codeunits(texts, 1), None)
 
+    def decode_batches(self, batches: Iterable[pa.ListArray]) -> Iterator[pa.Array]:
+        """As :meth:`decode_lists`, a part at a time, since decoding takes several times the memory of the texts.
+
+        What was remembered for encoding is forgotten first, to make room.
+        """
+        self._words.clear()
+        self._searches.clear()
+        for ids in batches:
+            for start in range(0, len(ids), BATCH_ROWS):
+                yield self.decode_lists(ids.slice(start, BATCH_ROWS))
+
 
 _LOADED: dict[int, Pieces] = {}
 
@@ -311,8 +323,8 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     ship_package(encoded.sparkSession)
 
     @F.arrow_udf("string")
-    def text(ids: pa.Array) -> pa.Array:
-        return _pieces(model).decode_lists(ids)
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _pieces(model).decode_batches(batches)
 
     return encoded.withColumn("text", text("ids"))
 
@@ -326,8 +338,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document with its four best segmentations, and a checksum of the text decoded from them.
 
     The ids are written before they are decoded.  In one stage every task
-    would keep two Python workers, which swap roles between tasks, and each
-    would come to remember all words.
+    would keep two Python workers, which swap roles between tasks, and words
+    would be learnt anew after each.
     """
     model = read_model()
     encoded = cut_lineage(encode_documents(read_table(spark, tables_dir, "documents"), model))

@@ -163,6 +163,23 @@ def test_lists_of_ids_are_decoded_at_once(monkeypatch):
             assert again[0].tolist() == known[0].tolist() and again[1] == known[1]
 
 
+def test_large_batches_are_decoded_in_parts(spark):
+    model = pieces.read_model()
+    p = pieces.Pieces(model)
+    text = "some words " * 200
+    ids = pa.array([p.encode(text)[0]] * 6000, pa.list_(pa.int32()))
+    usual, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    try:
+        assert sum(part.to_pylist().count(text) for part in p.decode_batches([ids])) == 6000
+    finally:
+        pa.set_memory_pool(usual)
+    assert 0 < pool.max_memory() < 6000 * len(text)  # the texts alone would take as much at once
+    assert not p._words  # nor do words stay that only encoding needs
+    docs = spark.range(0, 1200, 1, 1).selectExpr("id doc_id", "if(id % 7 = 0, null, concat('text ', id)) text")
+    assert rows(pieces.decode_documents(pieces.encode_documents(docs, model), model), "doc_id", "text") == rows(docs, "doc_id", "text")
+
+
 def test_words_stay_whole_and_agree_with_the_library():
     from sentencepiece import SentencePieceProcessor
 
