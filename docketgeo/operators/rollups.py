statewide_monthly_filings: count filings by place instead of by point

Symptom: statewide_monthly_filings spilled to disk when it grouped and joined every zone match of every filing point.
Evidence: On a copy of the court tables with 4.5 million cases and a 3 GB heap, 1,907 MB were spilled, 1,700 MB of them where lists of matches were collected per point.
Fix: Points in the same zones are one place. Zone weights are made once per place, and filings are summed per point and month before they are joined to places.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1178 -> 531 s, shuffle 2.74 -> 0.76 GB, spill 1.14 -> 0.00 GB, read 1.01 -> 0.80 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 412 -> 201 MB; at 6 GB of input CPU 4448 -> 1900 s, shuffle 16.35 -> 4.32 GB, spill 16.49 -> 0.00 GB, read 6.01 -> 4.67 GB, longest task 105 -> 74 s, peak JVM execution memory of a task 513 -> 537 MB; with hot keys, at 1 GB of input CPU 1124 -> 584 s, shuffle 2.74 -> 0.76 GB, spill 1.14 -> 0.00 GB, read 1.01 -> 0.80 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 412 -> 201 MB.

@@ -24,6 +24,17 @@ def zone_matches(classified: DataFrame, zones: DataFrame) -> DataFrame:
     return classified.select("lon", "lat", "layer", "id", "zkey").join(attrs, ["layer", "zkey"], "inner")
 
 
+def sites(classified: DataFrame) -> DataFrame:
+    """Classified points with ``zones``, which is equal for points inside, or on the border of, the same zones.
+
+    Two 64-bit hashes stand for the zones, so a point takes a few bytes of a
+    task's memory, however many zones it matches.
+    """
+    return classified.groupBy("lon", "lat").agg(F.bit_xor(F.xxhash64("zkey", "interior")).alias("a"),
+                                                F.bit_xor(F.xxhash64("interior", "zkey")).alias("b")).select(
+        "lon", "lat", F.struct("a", "b").alias("zones"))
+
+
 def _layer_is(label: str):
     return lambda z: z["layer"] == F.lit(label)
 
@@ -87,15 +98,21 @@ def layer_frame(spark, specs=LOCATED_LAYERS) -> DataFrame:
 
 
 def monthly_counts_all_layers(rows: DataFrame, weights: DataFrame, specs=LOCATED_LAYERS,
-                              by_month: bool = True, scope: tuple[str, ...] = ()) -> DataFrame:
+                              by_month: bool = True, scope: tuple[str, ...] = (),
+                              places: DataFrame | None = None) -> DataFrame:
     """Located rows per layer key, year and month (or year), as published.
 
     ``rows`` are screened filing rows (``lon``, ``lat``, ``date``);
     ``weights`` come from :func:`match_weights` with the same ``scope``.
+    ``places`` gives for each point (``lon``, ``lat``) the ``place``, another
+    point, whose weights count for it.
     """
     time_cols = ["year", "month"] if by_month else ["year"]
     per_point = (rows.withColumns({"year": F.year("date"), "month": F.month("date")})
                  .groupBy(*scope, "lon", "lat", *time_cols).agg(F.count(F.lit(1)).alias("n")))
+    if places is not None:
+        per_point = (per_point.join(places, ["lon", "lat"]).select(*scope, "place.lon", "place.lat", *time_cols, "n")
+                     .groupBy(*scope, "lon", "lat", *time_cols).agg(F.sum("n").alias("n")))
     counts = (per_point.join(weights.filter(F.col("key").isNotNull()), [*scope, "lon", "lat"])
               .groupBy(*scope, "layer", "key", *time_cols)
               .agg(F.sum(F.col("n") * F.col("w")).cast("long").alias("tot_evic")))

@@ -39,7 +39,10 @@ def monthly_counts(tables: Tables, settings: Settings) -> DataFrame:
 
     zones = LC.zones_in_degrees(tables, settings, STATE_SPECS)
     index = keep_small(SP.zone_index(zones, settings.cell_deg))
-    placed = cut_lineage(SP.classify_points(SP.distinct_points(rows), index, settings.cell_deg,
+    classified = SP.classify_points(SP.distinct_points(rows), index, settings.cell_deg, settings.broadcast_max_bytes)
+    sites = cut_lineage(RU.sites(classified))
+    places = cut_lineage(sites.groupBy("zones").agg(F.min(F.struct("lon", "lat")).alias("place")))
+    placed = cut_lineage(SP.classify_points(places.select("place.*"), index, settings.cell_deg,
                                             settings.broadcast_max_bytes))
     inside = (placed.filter("layer = 'county' and interior").select("lon", "lat", F.col("id").alias("county_id"))
               .distinct().join(counties, "county_id"))
@@ -50,4 +53,4 @@ def monthly_counts(tables: Tables, settings: Settings) -> DataFrame:
            .otherwise(True))
     matches = RU.zone_matches(placed, zones).join(owners, "zkey").join(inside, ["lon", "lat"]).filter(own)
     weights = RU.match_weights(matches, scope=("county_id",))
-    return RU.monthly_counts_all_layers(rows, weights, scope=("county_id",))
+    return RU.monthly_counts_all_layers(rows, weights, scope=("county_id",), places=sites.join(places, "zones"))

@@ -39,6 +39,35 @@ def test_each_county_counts_as_in_a_run_of_its_own(spark):
     assert len(got) == 3
 
 
+def test_statewide_weights_are_made_per_place(spark, monkeypatch):
+    tables, seen, weigh = load_tables(spark, oracle.data_dir("sf0.001")), [], RU.match_weights
+    monkeypatch.setattr(RU, "match_weights", lambda matches, **scope: seen.append(matches) or weigh(matches, **scope))
+    SW.monthly_counts(tables, DEFAULT)
+    zones = F.array_sort(F.collect_list("zkey")).alias("zones")
+    places = seen[0].groupBy("county_id", "lon", "lat").agg(zones)
+    assert places.count() == places.select("county_id", "zones").distinct().count() > 0
+
+
+def test_points_in_the_same_zones_are_one_place(spark):
+    # points 1 and 2 lie in both zones, 3 lies on the border of one, 4 in one and 5 in two features of one id
+    found = spark.createDataFrame([(1.0, "a", 7, True), (1.0, "b", 8, True), (2.0, "b", 8, True), (2.0, "a", 7, True), (3.0, "a", 7, False),
+                                   (3.0, "b", 8, True), (4.0, "a", 7, True), (5.0, "a", 7, True), (5.0, "a", 9, True)],
+                                  "lon double, id string, zkey long, interior boolean").withColumn("lat", F.lit(0.0))
+    sites = {r["lon"]: r["zones"] for r in RU.sites(found).collect()}
+    assert sites[1.0] == sites[2.0]
+    assert len(set(sites.values())) == 4
+
+
+def test_places_count_as_their_points_do(spark):
+    day = dt.date(2020, 5, 1)
+    rows = spark.createDataFrame([(1.0, day), (1.0, day), (2.0, day), (2.0, None), (3.0, day), (None, day)], "lon double, date date").withColumn("lat", F.lit(0.0))
+    weights = spark.createDataFrame([(1.0, "tract", "t", 2), (1.0, "tract", "u", 2), (2.0, "tract", "t", 2), (2.0, "tract", "u", 2), (1.0, "zip", None, 1)],
+                                    "lon double, layer string, key string, w long").withColumn("lat", F.lit(0.0))
+    places = spark.createDataFrame([(1.0, 0.0, (1.0, 0.0)), (2.0, 0.0, (1.0, 0.0))], "lon double, lat double, place struct<lon: double, lat: double>")
+    count = lambda **how: sorted(map(str, RU.monthly_counts_all_layers(rows, weights, **how).collect()))
+    assert count() == count(places=places) and len(count()) == 4
+
+
 def test_repeats_follow_an_earlier_date_within_a_year(spark):
     day = dt.date(2020, 1, 1)
     filed = {"a": 0, "b": 0, "c": 365, "d": 731, "e": 5}
