@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from docketgeo.config import Settings
 from docketgeo.plans import locate as LC
+from docketgeo.session import cut_lineage
 from docketgeo.sources.tables import Tables
 
 STORED_COLUMNS = ("case_number", "date", "lat", "lon", "tract_id", "zip_id", "council_id")
@@ -50,15 +51,16 @@ def high_water(tables: Tables) -> DataFrame:
             .agg(F.max("t").alias("t")))
 
 
-def changed_cases(tables: Tables, mark: dt.datetime) -> DataFrame:
-    """Ids of cases with a change after ``mark``, distinct."""
-    m = F.lit(mark).cast("timestamp_ntz")
-    return (tables.cases.filter(F.col("updated_at") > m).select(F.col("case_id").alias("id"))
-            .unionByName(tables.issues.filter(F.col("loaded_at") > m)
-                         .select(F.col("case_id").alias("id")))
-            .unionByName(tables.geocodes.filter(F.col("geocoded_at") > m)
-                         .select(F.col("case_ref").alias("id")))
-            .distinct())
+def changed_cases(tables: Tables, mark: dt.datetime | None) -> DataFrame:
+    """Ids of cases with a change after ``mark``, distinct, and the time ``t`` of their newest change.
+
+    Without a mark no row is known yet, so all cases count as changed.
+    """
+    rows = (tables.cases.select(F.col("case_id").alias("id"), F.col("updated_at").alias("t"))
+            .unionByName(tables.issues.select(F.col("case_id").alias("id"), F.col("loaded_at").alias("t")))
+            .unionByName(tables.geocodes.select(F.col("case_ref").alias("id"), F.col("geocoded_at").alias("t"))))
+    new = rows if mark is None else rows.filter(F.col("t") > F.lit(mark).cast("timestamp_ntz"))
+    return new.groupBy("id").agg(F.max("t").alias("t"))
 
 
 def located_rows(tables: Tables, settings: Settings, only: DataFrame | None = None) -> DataFrame:
@@ -104,16 +106,19 @@ def refresh(spark: SparkSession, tables: Tables, settings: Settings, store: str,
     cases changed since the last mark are located again.
     """
     current = current_version(spark, store)
-    view = as_of(tables, snapshot) if current is None else tables
-    mark = high_water(view).first()["t"]
     if current is None:
+        view = as_of(tables, snapshot)
+        mark = high_water(view).first()["t"]
         version, path = 0, f"{store}/v=0"
         located_rows(view, settings).write.mode("overwrite").parquet(path)
     else:
         old_version, old_mark, old_path = current
-        if mark is None or (old_mark is not None and mark <= old_mark):
+        # written once: the new mark, the kept rows and the fresh ones all depend on it
+        changed = cut_lineage(changed_cases(tables, old_mark))
+        mark = changed.agg(F.max("t").alias("t")).first()["t"]
+        if mark is None:
             return spark.read.parquet(old_path)
-        changed = changed_cases(tables, old_mark).withColumn("case_number", F.md5(F.col("id")))
+        changed = changed.withColumn("case_number", F.md5(F.col("id")))
         kept = spark.read.parquet(old_path).join(changed.select("case_number"), "case_number",
                                                   "left_anti")
         fresh = located_rows(tables, settings, only=changed.select("id"))

@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from docketgeo.plans import jobs
 from docketgeo.plans import locate as LC
 from docketgeo.plans import refresh as RF
 from docketgeo.sources import files as IO
-from docketgeo.sources.tables import SCHEMAS, load_tables, table_path
+from docketgeo.sources.tables import SCHEMAS, Tables, load_tables, table_path
 from docketgeo.streaming import continuous as SC
 from docketgeo.streaming import incremental as IR
 import oracle
@@ -133,3 +134,27 @@ def test_incremental_refresh_equals_rebuild_and_survives_a_lost_commit(spark):
     assert _same(got, full)
     again = IR.refresh(spark, t, DEFAULT, store)
     assert _same(again, full)
+
+
+def test_incremental_refresh_finds_changed_cases_once(spark, monkeypatch):
+    tables, seen, locate = load_tables(spark, oracle.data_dir("odd")), [], IR.located_rows
+    monkeypatch.setattr(IR, "located_rows", lambda t, s, only=None: seen.append(only) or locate(t, s, only))
+    store = tempfile.mkdtemp(prefix="store-")
+    none = {name: getattr(tables, name).limit(0) for name in ("cases", "issues", "geocodes")}
+    IR.refresh(spark, replace(tables, **none), DEFAULT, store)
+    got = IR.refresh(spark, tables, DEFAULT, store)
+    # the ids come from a table of their own, not from the court and geocode tables again
+    assert len(seen[1].inputFiles()) > 0 and not any(name in f for f in seen[1].inputFiles() for name in SCHEMAS)
+    # a version built before any row arrived has no mark, and all rows are new to it
+    assert got.count() > 0 and _same(got, locate(tables, DEFAULT))
+
+
+def test_changed_cases_are_those_with_a_newer_row(spark):
+    # made-up rows: a null time is never newer, and a null id stays one case
+    early, late = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    rows = lambda key, time, *found: spark.createDataFrame(found, f"{key} string, {time} timestamp_ntz")
+    tables = Tables(rows("case_id", "updated_at", ("a", early), ("b", late), ("c", None)),
+                    rows("case_id", "loaded_at", ("a", late), ("a", late), ("d", early)),
+                    rows("case_ref", "geocoded_at", (None, late), (None, late), ("b", early)), None, None)
+    assert sorted(map(str, [r["id"] for r in IR.changed_cases(tables, early).collect()])) == ["None", "a", "b"]
+    assert IR.changed_cases(tables, late).count() == 0
