zone_metrics: weigh zone matches by numbers instead of lists

Symptom: zone_metrics spilled to disk while it worked out how often each zone match of a filing point counts.
Evidence: In local runs on a copy of the court tables with 4.5 million cases and a 3 GB heap, all 1,332 MB were spilled in one stage, which collected every match of every point into lists.
Fix: Only the number of zones per layer is kept for each point and joined back to the matches. A count of one layer now shuffles that layer's matches alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1135 -> 954 s, shuffle 1.17 -> 0.86 GB, spill 0.28 -> 0.00 GB, read 0.83 -> 0.91 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 3144 -> 2363 s, shuffle 6.96 -> 5.14 GB, spill 11.11 -> 0.00 GB, read 4.88 -> 5.38 GB, longest task 77 -> 82 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 1265 -> 976 s, shuffle 1.17 -> 0.86 GB, spill 0.32 -> 0.00 GB, read 0.83 -> 0.91 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -78,17 +78,19 @@ def match_weights(matches: DataFrame, specs=LOCATED_LAYERS, scope: tuple[str, ..
     """Per point and matched zone: its download key and multiplicity weight.
 
     ``scope`` names columns that keep runs apart, such as a county: a point
-    then has matches of its own in each.  One shuffle by point serves both
-    groupings, and a point's group holds only its own few matches.
+    then has matches of its own in each.  Only numbers are gathered per point,
+    and a filter on the layer reaches the matches before they are shuffled.
     """
     point = [*scope, "lon", "lat"]
-    per_layer = (keyed_matches(matches, specs, scope).repartition(*point).groupBy(*point, "layer")
-                 .agg(F.collect_list(F.struct("key")).alias("zones")))
-    per_point = per_layer.groupBy(*point).agg(F.collect_list(F.struct("layer", "zones")).alias("layers"))
-    product = F.aggregate("layers", F.lit(1).cast("long"), lambda a, x: a * F.size(x["zones"]))
-    return (per_point.select(*point, product.alias("prod"), F.inline("layers"))
-            .select(*point, "layer", (F.col("prod") / F.size("zones")).cast("long").alias("w"), F.inline("zones"))
-            .select(*point, "layer", "key", "w"))
+    keyed = keyed_matches(matches, specs, scope)
+    layer, prod, weight = F.col("layer"), F.lit(1).cast("long"), F.lit(None)
+    for spec in specs:
+        prod = prod * F.greatest(F.col(f"n_{spec.label}"), F.lit(1))
+    for spec in specs:
+        weight = F.when(layer == spec.label, F.col("prod") / F.col(f"n_{spec.label}")).otherwise(weight)
+    zones = (keyed.groupBy(*point).agg(*(F.count_if(layer == spec.label).alias(f"n_{spec.label}") for spec in specs))
+             .withColumn("prod", prod))
+    return keyed.join(zones, point).select(*point, "layer", "key", weight.cast("long").alias("w"))
 
 
 def layer_frame(spark, specs=LOCATED_LAYERS) -> DataFrame:

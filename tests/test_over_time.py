@@ -68,6 +68,19 @@ def test_places_count_as_their_points_do(spark):
     assert count() == count(places=places) and len(count()) == 4
 
 
+def test_weights_share_a_point_among_its_zones(spark, capsys):
+    # point 1 lies in two tracts, one of them without an id, two zips that share theirs, and one city; point 2 in one tract
+    found = [(1.0, "tract", "t"), (1.0, "tract", None), (1.0, "zip", "z"), (1.0, "zip", "z"), (1.0, "city", "c"), (2.0, "tract", "t")]
+    matches = (spark.createDataFrame(found, "lon double, layer string, id string")
+               .withColumns({"lat": F.lit(0.0), "name": F.col("id"), "tribal": F.lit(None), "municipal_designation": F.lit(None)}))
+    weights = RU.match_weights(matches)
+    got = sorted((r["lon"], r["layer"], str(r["key"]), r["w"]) for r in weights.collect())
+    assert got == [(1.0, "city", "c", 4), (1.0, "tract", "None", 2), (1.0, "tract", "t", 2), (1.0, "zip", "z", 2), (1.0, "zip", "z", 2), (2.0, "tract", "t", 1)]
+    # no list of matches is held per point
+    weights.explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
 def test_repeats_follow_an_earlier_date_within_a_year(spark):
     day = dt.date(2020, 1, 1)
     filed = {"a": 0, "b": 0, "c": 365, "d": 731, "e": 5}
